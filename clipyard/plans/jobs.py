@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from clipyard.functions.ids import point_id as point_id_col
 from clipyard.operators import transcripts as tr
+from clipyard.functions.dates import parse_iso_utc, parse_upload_date
+from clipyard.operators import routing
 from clipyard.operators import worklists as wl
+from clipyard.sources import channels as ch
+from clipyard.sources import media as md
+from clipyard.sources import playlists as pl
+from clipyard.sources import videos as vi
 from clipyard.sources.tables import Tables
 
 
@@ -108,3 +114,104 @@ def expire_media(spark: SparkSession, folder: str) -> DataFrame:
     """Deletion plan for media whose video has frames and a transcript."""
     t = Tables(spark, folder)
     return wl.expire_media(t.media_files, t.video_store, t.transcriptions)
+
+
+# Sources -----------------------------------------------------------------------------------
+
+def scan_channel_handles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the handle list with its line number, repeats and blanks included."""
+    return ch.scan_channel_handles(Tables(spark, folder).channel_handles)
+
+
+def flatten_channel_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed channel rows of every valid landed response."""
+    return ch.flatten_channel_responses(Tables(spark, folder).channel_responses)
+
+
+def validate_channel_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed channel response that fails validation, with all reasons."""
+    return ch.validate_channel_records(Tables(spark, folder).channel_responses)
+
+
+def resolve_uploads_playlist(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads playlist of each listed handle, looked up among stored channels."""
+    t = Tables(spark, folder)
+    return ch.resolve_uploads_playlist(t.channel_handles, t.channel_store)
+
+
+def explode_playlist_items(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per listed item of each playlist's latest fetch."""
+    return pl.explode_playlist_items(Tables(spark, folder).playlist_pages)
+
+
+def limit_playlist_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole pages of each playlist's latest fetch until at least 5 items are held."""
+    return pl.limit_playlist_pages(Tables(spark, folder).playlist_pages, 5)
+
+
+def latest_channel_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """First 20 entries of each uploads listing, then only listed videos that have media."""
+    t = Tables(spark, folder)
+    items = pl.first_listed_items(t.playlist_pages, 20).where(F.col("video_id").isNotNull())
+    files = md.preferred_media(t.media_files).select("video_id", "uri")
+    return items.join(files, "video_id").select("playlist_id", "position", "video_id", "uri")
+
+
+def normalize_video_info(spark: SparkSession, folder: str) -> DataFrame:
+    """Video rows of every landed video-info document, with the ingest fallbacks."""
+    return vi.normalize_video_info(Tables(spark, folder).video_infos).drop("fetched_at")
+
+
+def validate_video_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every video-info document with fields that normalization has to default."""
+    return vi.validate_video_records(Tables(spark, folder).video_infos)
+
+
+def select_media_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Download format of each video's latest fetch by the three-tier preference."""
+    return vi.select_media_format(Tables(spark, folder).video_infos)
+
+
+def dedup_first_wins(spark: SparkSession, folder: str) -> DataFrame:
+    """First arrival kept per video id in a batch of documents, and how many rows lose."""
+    return vi.dedup_first_wins(Tables(spark, folder).video_infos)
+
+
+def parse_source_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Upload dates and channel publish times parsed from their source text."""
+    t = Tables(spark, folder)
+    uploads = t.video_infos.select(
+        F.lit("upload_date").alias("kind"), F.col("id").alias("ref"), F.col("fetched_at").alias("seen_at"),
+        F.col("upload_date").alias("raw"), parse_upload_date(F.col("upload_date")).cast("timestamp").alias("parsed"))
+    published = (t.channel_responses.where(F.size("items") > 0)
+                 .select(F.lit("published_at").alias("kind"), F.col("handle").alias("ref"),
+                         F.col("fetched_at").alias("seen_at"),
+                         F.try_element_at("items", F.lit(1))["snippet"]["publishedAt"].alias("raw"))
+                 .withColumn("parsed", parse_iso_utc(F.col("raw"))))
+    return uploads.unionByName(published)
+
+
+def scan_media(spark: SparkSession, folder: str) -> DataFrame:
+    """The media manifest keyed by video and extension, with storage kind and empty flag."""
+    return md.scan_media(Tables(spark, folder).media_files)
+
+
+def media_locators(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch URL, local path and object-store URI of each stored video."""
+    return md.media_locators(Tables(spark, folder).video_store)
+
+
+# Routing -----------------------------------------------------------------------------------
+
+def previously_processed(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each listed URL already belongs to a stored video with frames and a transcript."""
+    t = Tables(spark, folder)
+    urls = pl.explode_playlist_items(t.playlist_pages).select("url")
+    return wl.previously_processed(urls, t.video_store, t.transcriptions)
+
+
+def route_ingestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingestion action of each of the 5 newest listed videos of each stale channel."""
+    t = Tables(spark, folder)
+    return routing.route_ingestion(t.channel_store, t.playlist_pages, t.video_infos, t.video_store,
+                                   t.transcriptions, t.media_files)
