@@ -25,13 +25,24 @@ def divide(v: Column, divisor: Column) -> Column:
     return F.transform(v, lambda x: (x.cast("double") / divisor).cast("float"))
 
 
-def l2_normalize(v: Column, norm: Column | None = None) -> Column:
-    """Unit vector of ``v``; a zero or null norm gives a null vector.
+def with_norm(v: Column, fn) -> Column:
+    """Apply ``fn(vector, norm)`` with the norm computed once per row.
 
-    Pass a precomputed ``norm`` column to avoid computing it twice.
+    A norm used inside a ``transform`` lambda would otherwise be re-evaluated for every
+    component; binding it through a one-element array keeps the cost linear.
     """
-    n = l2_norm(v) if norm is None else norm
-    return F.when(n > 0, divide(v, n))
+    bound = F.array(F.struct(v.alias("v"), l2_norm(v).alias("n")))
+    return F.transform(bound, lambda p: fn(p["v"], p["n"]))[0]
+
+
+def l2_normalize(v: Column) -> Column:
+    """Unit vector of ``v`` (floats, divided in double); a zero or null norm gives null."""
+    return with_norm(v, lambda vec, n: F.when(n > 0, divide(vec, n)))
+
+
+def unit_double(v: Column) -> Column:
+    """Unit vector of ``v`` kept in double; a zero or null norm gives null."""
+    return with_norm(v, lambda vec, n: F.when(n > 0, F.transform(vec, lambda x: x.cast("double") / n)))
 
 
 def dot(a: Column, b: Column) -> Column:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from clipyard.functions.ids import point_id as point_id_col
 from clipyard.operators import transcripts as tr
 from clipyard.functions.dates import parse_iso_utc, parse_upload_date
-from clipyard.operators import routing
+from clipyard.operators import merge, routing
+from clipyard.operators import models as ml
+from clipyard.operators import vectors as vx
 from clipyard.operators import worklists as wl
 from clipyard.sources import channels as ch
 from clipyard.sources import media as md
@@ -215,3 +217,128 @@ def route_ingestion(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return routing.route_ingestion(t.channel_store, t.playlist_pages, t.video_infos, t.video_store,
                                    t.transcriptions, t.media_files)
+
+
+# Keyed writes ------------------------------------------------------------------------------
+
+def upsert_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel table after upserting every valid landed response (latest fetch wins)."""
+    t = Tables(spark, folder)
+    return merge.upsert_channels(t.channel_store, ch.flatten_channel_responses(t.channel_responses))
+
+
+def video_batch(t: Tables) -> DataFrame:
+    """Normalized documents whose storage URI is the stored mp4, else the stored URI, else ''."""
+    files = wl.mp4_media(t.media_files).select("video_id", F.col("uri").alias("__file_uri"))
+    stored = t.video_store.select("video_id", F.col("storage_uri").alias("__stored_uri"))
+    docs = vi.normalize_video_info(t.video_infos.where(F.col("id").isNotNull()))
+    return (docs.join(files, "video_id", "left").join(stored, "video_id", "left")
+            .withColumn("storage_uri", F.coalesce("__file_uri", "__stored_uri", F.lit("")))
+            .drop("__file_uri", "__stored_uri"))
+
+
+def upsert_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Video table after upserting every landed document (latest fetch wins)."""
+    t = Tables(spark, folder)
+    return merge.upsert_videos(t.video_store, video_batch(t))
+
+
+def insert_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Transcript rows inserted into an empty table: first result per stored video."""
+    t = Tables(spark, folder)
+    empty = spark.createDataFrame([], merge.schemas.TRANSCRIPTS)
+    inserted, _ = merge.insert_transcripts(empty, t.transcriptions, t.video_store)
+    return inserted
+
+
+def mark_channels_processed(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel table with every stale channel stamped processed at 2024-02-01."""
+    t = Tables(spark, folder)
+    marked = merge.mark_channels_processed(t.channel_store, wl.stale_channels(t.channel_store), wl.AS_OF)
+    return marked.select("id", "videos_last_processed")
+
+
+def mark_frames_processed(spark: SparkSession, folder: str) -> DataFrame:
+    """Video table with every frame-pending video that succeeds stamped at 2024-02-01."""
+    t = Tables(spark, folder)
+    ok = wl.isolate_failures(t.video_store, t.media_files, t.frame_features).where(F.col("reason") == "ok")
+    marked = merge.mark_frames_processed(t.video_store, ok, wl.AS_OF)
+    return marked.select("video_id", "frames_processed_at")
+
+
+def upsert_frame_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The frame collection after upserting a unit-vector point for every valid frame row."""
+    t = Tables(spark, folder)
+    points, _ = merge.frame_points(t.frame_features, t.video_store)
+    existing = spark.createDataFrame([], merge.schemas.FRAME_POINTS)
+    return merge.upsert_points(existing, points, "id", [F.col("frame_index").desc()])
+
+
+def embedded_chunks(t: Tables, spec: ml.ModelSpec = ml.TEXT_STAND_IN) -> tuple[DataFrame, DataFrame]:
+    """Chunks of every latest transcript with a model vector; and videos whose output failed."""
+    chunks = tr.chunk_transcript(tr.latest_transcripts(t.transcriptions))
+    scored = ml.apply_model(chunks, "text", spec, "vector")
+    return ml.reject_groups(scored, "video_id")
+
+
+def upsert_chunk_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The chunk collection after upserting a point per chunk (text, times, model vector)."""
+    good, _ = embedded_chunks(Tables(spark, folder))
+    existing = spark.createDataFrame([], merge.schemas.CHUNK_POINTS)
+    return merge.upsert_points(existing, good.select(*merge.schemas.CHUNK_POINTS.fieldNames(), "chunk_no"),
+                               "id", [F.col("chunk_no").desc()])
+
+
+# Vectors and models ------------------------------------------------------------------------
+
+def l2_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit vector of every frame feature row (null for a zero vector)."""
+    return vx.normalized_frames(Tables(spark, folder).frame_features)
+
+
+def quantize_int8(spark: SparkSession, folder: str) -> DataFrame:
+    """Int8 codes of unit frame vectors between the exact 0.5% and 99.5% component quantiles."""
+    return vx.quantize_int8(Tables(spark, folder).frame_features)
+
+
+def quantize_int8_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Int8 codes of unit frame vectors with the bounding quantiles from a one-pass sketch."""
+    return vx.quantize_int8(Tables(spark, folder).frame_features, approximate=True)
+
+
+def vector_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """Settings of the two vector collections and how many offered frame vectors are refused."""
+    return vx.vector_collections(None, Tables(spark, folder).frame_features)
+
+
+def similarity_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact cosine top-k frame points of every frame search request."""
+    t = Tables(spark, folder)
+    return vx.similarity_search(t.search_requests, t.frame_features, t.video_store)
+
+
+def related_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 most similar other videos of each video, by mean unit frame vector."""
+    return vx.related_videos(Tables(spark, folder).frame_features, 5)
+
+
+def embed_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit model vectors of every frame, from a stand-in image model run in batches of 32."""
+    ff = Tables(spark, folder).frame_features
+    scored = ml.apply_model(ff.select("video_id", "frame_index", "timestamp", "features"), "features",
+                            ml.FRAME_STAND_IN, "vector", batch_size=32, normalize=True)
+    bad_len = scored.where(F.col("error") == "bad_dimension")
+    good = scored.join(bad_len.select("video_id").dropDuplicates(), "video_id", "left_anti")
+    return good.select("video_id", "frame_index", "timestamp", "vector")
+
+
+def embed_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Model vector (384 values, stand-in text model) of every transcript chunk."""
+    good, _ = embedded_chunks(Tables(spark, folder))
+    return good.select("video_id", "chunk_no", "id", "vector")
+
+
+def chunk_text_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-k transcript chunks of every text search request, under the stand-in text model."""
+    t = Tables(spark, folder)
+    return vx.chunk_text_search(t.search_requests, embedded_chunks(t)[0], t.video_store, ml.TEXT_STAND_IN)

@@ -54,3 +54,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint location for an intermediate table."""
     base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``clipyard`` importable in Python workers (as ``--py-files`` would).
+
+    Pandas and Arrow UDFs defined in this package are pickled by reference, so workers must
+    import it. Once per application the package is zipped on the driver and added with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="clipyard-pyfiles-"), "clipyard.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(out)
+    _SHIPPED.add(app)
