@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from clipyard.functions.ids import point_id as point_id_col
 from clipyard.operators import transcripts as tr
 from clipyard.functions.dates import parse_iso_utc, parse_upload_date
-from clipyard.operators import merge, routing
+from clipyard.operators import frames as fr
+from clipyard.operators import merge, reports, routing
 from clipyard.operators import models as ml
 from clipyard.operators import vectors as vx
 from clipyard.operators import worklists as wl
@@ -22,7 +23,9 @@ from clipyard.sources import channels as ch
 from clipyard.sources import media as md
 from clipyard.sources import playlists as pl
 from clipyard.sources import videos as vi
-from clipyard.sources.tables import Tables
+from clipyard.plans import catalog, flows
+from clipyard.session import scratch_path
+from clipyard.sources.tables import Tables, table_path
 
 
 # Transcripts -------------------------------------------------------------------------------
@@ -342,3 +345,102 @@ def chunk_text_search(spark: SparkSession, folder: str) -> DataFrame:
     """Top-k transcript chunks of every text search request, under the stand-in text model."""
     t = Tables(spark, folder)
     return vx.chunk_text_search(t.search_requests, embedded_chunks(t)[0], t.video_store, ml.TEXT_STAND_IN)
+
+
+# Reports -----------------------------------------------------------------------------------
+
+def run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts a run reports: pending transcripts and frames, stored videos, frame rows and videos."""
+    t = Tables(spark, folder)
+    return reports.run_counts(t.video_store, t.transcriptions, t.frame_features)
+
+
+def pending_work_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel counts of stored videos still waiting for transcripts and for frames."""
+    t = Tables(spark, folder)
+    return reports.pending_work_summary(t.video_store, t.transcriptions)
+
+
+def reconcile_media_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Disagreements between stored video rows and the media manifest."""
+    t = Tables(spark, folder)
+    return reports.reconcile_media_manifest(t.video_store, t.media_files)
+
+
+def rejects_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected channel responses and video documents per source and reason."""
+    t = Tables(spark, folder)
+    return reports.rejects_summary(t.channel_responses, t.video_infos)
+
+
+def channel_engagement_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel engagement totals and median views of stored videos, with channel attributes."""
+    t = Tables(spark, folder)
+    return reports.channel_engagement_summary(t.video_store, t.channel_store)
+
+
+def channel_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each channel's public counts between its first and latest valid fetch."""
+    return reports.channel_growth(Tables(spark, folder).channel_responses)
+
+
+def virality_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Engagement, reach and velocity percent ranks of stored videos within their upload month."""
+    t = Tables(spark, folder)
+    return reports.virality_score(t.video_store, t.channel_store)
+
+
+def video_refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields of stored videos that differ from their latest fetched document."""
+    t = Tables(spark, folder)
+    return reports.video_refresh_changes(t.video_store, t.video_infos)
+
+
+# Catalog and flows -------------------------------------------------------------------------
+
+def catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the channel, video and transcript tables (creating the missing transcript table)."""
+    root = scratch_path(spark, "catalog")
+    locations = {"channels": table_path(folder, "channel_store"),
+                 "video_metadata": table_path(folder, "video_store"),
+                 "transcripts": f"{root}/transcripts"}
+    database = "clipyard_" + root.rstrip("/").rsplit("-", 1)[-1]
+    return catalog.catalog_tables(spark, locations, database, f"{root}/warehouse")
+
+
+def download_videos_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The video table after a whole ingest run at 2024-02-01 (7 days, 5 videos, 120 s)."""
+    return flows.download_videos_run(Tables(spark, folder)).tables["videos"]
+
+
+def extract_transcripts_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunk points written by a whole transcript run over an empty transcript table."""
+    return flows.extract_transcripts_run(Tables(spark, folder)).tables["transcript_chunks"]
+
+
+def extract_frames_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Frame points written by a whole frame run over the stored video table."""
+    return flows.extract_frames_run(Tables(spark, folder)).tables["video_frames"]
+
+
+def backfill_until_complete(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos still pending after repeating the frame run to its fixed point, with reasons."""
+    return flows.backfill_until_complete(Tables(spark, folder))
+
+
+def transcribe_media(spark: SparkSession, folder: str) -> DataFrame:
+    """Speech-to-text output of each video without a transcript that has stored media.
+
+    The landed ``transcriptions`` stand in for the speech model; see
+    :func:`clipyard.plans.media.transcribe_with_model` for the model job.
+    """
+    from clipyard.plans import media as mj
+
+    t = Tables(spark, folder)
+    return mj.transcribe_media(t.video_store, t.media_files, t.transcriptions)
+
+
+def sample_frame_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Frame indices every 3 s below each mp4's frame count, with timestamps."""
+    grid, _ = fr.sample_frame_grid(Tables(spark, folder).media_files)
+    return grid
