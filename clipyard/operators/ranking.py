@@ -1,14 +1,20 @@
 """Exact percent rank within groups without putting a whole group in one task.
 
 ``percent_rank() OVER (PARTITION BY g ORDER BY v)`` sorts each group inside a single task,
-so one large group (a busy month, a hot channel) becomes one straggler. Here the rows are
-range-partitioned on ``(g, v)`` instead, which splits big groups across many tasks while
-keeping equal keys together. Each row's rank inside its own partition comes from a window
-over ``(partition, g)``, which is never larger than one range partition; the number of rows
-of the same group in earlier partitions is added from a small per-partition count table.
-
-rank = 1 + number of rows of the group with a smaller value (ties share the lowest rank);
-percent rank = (rank - 1) / (n - 1), and 0 when the group has one row.
+so one large group (a busy month, a hot channel) becomes one straggler. Here each group is
+cut into value buckets first:
+
+1. per group, ``percentile_approx`` gives up to ``buckets - 1`` cut points (a mergeable
+   sketch, combined map-side); the small cut table is checkpointed so every later step
+   sees the same cuts;
+2. a row's bucket is the number of its group's cut points strictly below its value, so
+   buckets are ordered by value and equal values always share a bucket;
+3. the rank inside ``(group, bucket)`` comes from a window over that bucket only, and the
+   rows of earlier buckets of the group are added from a small per-bucket count table.
+
+The cut points only decide how the work is split, never the answer: ranks are exact
+whatever the sketch's error. rank = 1 + number of rows of the group with a smaller value
+(ties share the lowest rank); percent rank = (rank - 1) / (n - 1), and 0 for one row.
 """
 
 from __future__ import annotations
@@ -18,26 +24,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipyard.session import checkpoint_dir
+
+DEFAULT_BUCKETS = 256
+
 
 def percent_rank_within(df: DataFrame, groups: Sequence[str], value: str, out: str,
-                        partitions: int | None = None) -> DataFrame:
+                        buckets: int = DEFAULT_BUCKETS, accuracy: int = 10_000) -> DataFrame:
     """Add ``out`` = percent rank of ``value`` within ``groups``; rows with null ``value`` get null."""
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    groups = list(groups)
     has = df.where(F.col(value).isNotNull())
-    ranged = has.repartitionByRange(n_parts, *groups, value).withColumn("__pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "__local_rank", F.rank().over(Window.partitionBy("__pid", *groups).orderBy(value)))
-    counts = ranged.groupBy("__pid", *groups).agg(F.count(F.lit(1)).alias("__cnt"))
-    before = Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    total = Window.partitionBy(*groups)
+    fractions = [i / buckets for i in range(1, buckets)]
+    checkpoint_dir(df.sparkSession)
+    cuts = (has.groupBy(*groups)
+            .agg(F.array_distinct(F.percentile_approx(F.col(value).cast("double"), fractions, accuracy)).alias("__cuts"))
+            .checkpoint(eager=True))
+    bucketed = has.join(cuts, groups).withColumn(
+        "__b", F.size(F.filter("__cuts", lambda c: c < F.col(value).cast("double")))).drop("__cuts")
+    local = bucketed.withColumn("__local_rank", F.rank().over(Window.partitionBy(*groups, "__b").orderBy(value)))
+    counts = bucketed.groupBy(*groups, "__b").agg(F.count(F.lit(1)).alias("__cnt"))
+    before = Window.partitionBy(*groups).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "__pid", *groups,
+        *groups, "__b",
         F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__offset"),
-        F.sum("__cnt").over(total).alias("__n"))
-    ranked = local.join(offsets, ["__pid", *groups])
+        F.sum("__cnt").over(Window.partitionBy(*groups)).alias("__n"))
+    ranked = local.join(offsets, [*groups, "__b"])
     rank = F.col("__offset") + F.col("__local_rank")
     pr = F.when(F.col("__n") <= 1, F.lit(0.0)).otherwise((rank - 1) / (F.col("__n") - 1))
-    result = ranked.withColumn(out, pr.cast("double")).drop("__pid", "__local_rank", "__offset", "__n")
+    result = ranked.withColumn(out, pr.cast("double")).drop("__b", "__local_rank", "__offset", "__n")
     nulls = df.where(F.col(value).isNull()).withColumn(out, F.lit(None).cast("double"))
     return result.unionByName(nulls)
