@@ -12,6 +12,7 @@ callers reject the whole video, which then stays pending for the next run.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clipyard.session import ship_package
+from clipyard.session import checkpoint_dir, ship_package
 
 _LOADED: dict[str, Callable] = {}
 
@@ -109,7 +110,11 @@ def reject_groups(scored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 
     Failed keys are found with a grouped aggregate (map-side combined) and removed with an
     anti join, so one bad row rejects its whole video without gathering the video's rows.
+    Model output is checkpointed first, so the model runs once even though both results
+    read it.
     """
+    checkpoint_dir(scored.sparkSession)
+    scored = scored.checkpoint(eager=True)
     failed = (scored.where(F.col("error").isNotNull())
               .groupBy(key).agg(F.min("error").alias("reason")))
     good = scored.join(failed.select(key), key, "left_anti").drop("error")
@@ -125,13 +130,16 @@ def hashing_text_model(dim: int = 384) -> Callable[[list], np.ndarray]:
     Equal texts give equal vectors, texts sharing words get positive cosine, and an empty
     text gives a zero vector.
     """
+    @functools.lru_cache(maxsize=1 << 16)
+    def slot(word: str) -> tuple[int, float]:
+        h = hashlib.blake2b(word.encode("utf-8"), digest_size=8).digest()
+        return int.from_bytes(h[:4], "little") % dim, (1.0 if h[4] & 1 else -1.0)
+
     def encode(texts: list) -> np.ndarray:
         out = np.zeros((len(texts), dim), dtype=np.float64)
         for i, text in enumerate(texts):
             for word in (text or "").lower().split():
-                h = hashlib.blake2b(word.encode("utf-8"), digest_size=8).digest()
-                bucket = int.from_bytes(h[:4], "little") % dim
-                sign = 1.0 if h[4] & 1 else -1.0
+                bucket, sign = slot(word)
                 out[i, bucket] += sign
             norm = np.linalg.norm(out[i])
             if norm > 0:
