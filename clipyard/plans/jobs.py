@@ -320,6 +320,12 @@ def similarity_search(spark: SparkSession, folder: str) -> DataFrame:
     return vx.similarity_search(t.search_requests, t.frame_features, t.video_store)
 
 
+def similarity_search_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate cosine top-k frame points of every frame search request (IVF index)."""
+    t = Tables(spark, folder)
+    return vx.similarity_search(t.search_requests, t.frame_features, t.video_store, approximate=True)
+
+
 def related_videos(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 most similar other videos of each video, by mean unit frame vector."""
     return vx.related_videos(Tables(spark, folder).frame_features, 5)
