@@ -4,17 +4,20 @@
 so one large group (a busy month, a hot channel) becomes one straggler. Here each group is
 cut into value buckets first:
 
-1. per group, ``percentile_approx`` gives up to ``buckets - 1`` cut points (a mergeable
-   sketch, combined map-side); the small cut table is checkpointed so every later step
-   sees the same cuts;
+1. per group, ``percentile_approx`` gives up to ``buckets - 1`` cut points for every ranked
+   column in one pass (mergeable sketches, combined map-side); the small cut table is
+   checkpointed so every later step sees the same cuts;
 2. a row's bucket is the number of its group's cut points strictly below its value, so
    buckets are ordered by value and equal values always share a bucket;
 3. the rank inside ``(group, bucket)`` comes from a window over that bucket only, and the
    rows of earlier buckets of the group are added from a small per-bucket count table.
 
-The cut points only decide how the work is split, never the answer: ranks are exact
-whatever the sketch's error. rank = 1 + number of rows of the group with a smaller value
-(ties share the lowest rank); percent rank = (rank - 1) / (n - 1), and 0 for one row.
+The cut table is joined to the rows by broadcast when its row count is within
+``broadcast_groups`` (checked), and otherwise through a salted join, so a large group is
+never hashed into a single task. The cut points only decide how the work is split, never
+the answer: ranks are exact whatever the sketch's error. rank = 1 + number of rows of the
+group with a smaller value (ties share the lowest rank); percent rank = (rank - 1) / (n - 1),
+and 0 for a single row.
 """
 
 from __future__ import annotations
@@ -27,30 +30,61 @@ from pyspark.sql import functions as F
 from clipyard.session import checkpoint_dir
 
 DEFAULT_BUCKETS = 256
+BROADCAST_GROUPS = 20_000
+SALT = 64
 
 
-def percent_rank_within(df: DataFrame, groups: Sequence[str], value: str, out: str,
-                        buckets: int = DEFAULT_BUCKETS, accuracy: int = 10_000) -> DataFrame:
-    """Add ``out`` = percent rank of ``value`` within ``groups``; rows with null ``value`` get null."""
+def _attach_cuts(df: DataFrame, cuts: DataFrame, groups: list[str], broadcast_groups: int) -> DataFrame:
+    n_groups = cuts.count()
+    if n_groups <= broadcast_groups:
+        return df.join(F.broadcast(cuts), groups)
+    salted_rows = df.withColumn("__salt", F.pmod(F.xxhash64(*df.columns), F.lit(SALT)))
+    salted_cuts = cuts.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALT - 1).cast("bigint"))))
+    return salted_rows.join(salted_cuts, [*groups, "__salt"]).drop("__salt")
+
+
+def _bucket(v: str):
+    """Number of the group's cut points strictly below the row's value (null for null)."""
+    value = F.col(v).cast("double")
+    cuts = F.coalesce(F.col(f"__cuts_{v}"), F.array().cast("array<double>"))
+    return F.when(value.isNotNull(), F.size(F.filter(cuts, lambda c: c < value)))
+
+
+def percent_ranks_within(df: DataFrame, groups: Sequence[str], values: dict[str, str],
+                         buckets: int = DEFAULT_BUCKETS, accuracy: int = 10_000,
+                         broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
+    """Add, for each ``value -> out`` pair, the percent rank of ``value`` within ``groups``.
+
+    Rows whose value is null get a null rank for that value.
+    """
     groups = list(groups)
-    has = df.where(F.col(value).isNotNull())
     fractions = [i / buckets for i in range(1, buckets)]
     checkpoint_dir(df.sparkSession)
-    cuts = (has.groupBy(*groups)
-            .agg(F.array_distinct(F.percentile_approx(F.col(value).cast("double"), fractions, accuracy)).alias("__cuts"))
+    cuts = (df.groupBy(*groups)
+            .agg(*[F.array_distinct(F.percentile_approx(F.col(v).cast("double"), fractions, accuracy))
+                   .alias(f"__cuts_{v}") for v in values])
             .checkpoint(eager=True))
-    bucketed = has.join(cuts, groups).withColumn(
-        "__b", F.size(F.filter("__cuts", lambda c: c < F.col(value).cast("double")))).drop("__cuts")
-    local = bucketed.withColumn("__local_rank", F.rank().over(Window.partitionBy(*groups, "__b").orderBy(value)))
-    counts = bucketed.groupBy(*groups, "__b").agg(F.count(F.lit(1)).alias("__cnt"))
-    before = Window.partitionBy(*groups).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *groups, "__b",
-        F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__offset"),
-        F.sum("__cnt").over(Window.partitionBy(*groups)).alias("__n"))
-    ranked = local.join(offsets, [*groups, "__b"])
-    rank = F.col("__offset") + F.col("__local_rank")
-    pr = F.when(F.col("__n") <= 1, F.lit(0.0)).otherwise((rank - 1) / (F.col("__n") - 1))
-    result = ranked.withColumn(out, pr.cast("double")).drop("__b", "__local_rank", "__offset", "__n")
-    nulls = df.where(F.col(value).isNull()).withColumn(out, F.lit(None).cast("double"))
-    return result.unionByName(nulls)
+    base = _attach_cuts(df, cuts, groups, broadcast_groups)
+    for v in values:
+        base = base.withColumn(f"__b_{v}", _bucket(v))
+    result = base.drop(*[f"__cuts_{v}" for v in values]).checkpoint(eager=True)
+    for v, out in values.items():
+        b = f"__b_{v}"
+        counts = result.where(F.col(v).isNotNull()).groupBy(*groups, b).agg(F.count(F.lit(1)).alias("__cnt"))
+        before = Window.partitionBy(*groups).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.select(*groups, b, F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__offset"),
+                                F.sum("__cnt").over(Window.partitionBy(*groups)).alias("__n"))
+        local = F.rank().over(Window.partitionBy(*groups, b).orderBy(v))
+        rank = F.col("__offset") + F.col("__local")
+        result = (result.withColumn("__local", local)
+                  .join(offsets, [*groups, b], "left")
+                  .withColumn(out, F.when(F.col(v).isNull(), F.lit(None))
+                              .when(F.col("__n") <= 1, F.lit(0.0))
+                              .otherwise((rank - 1) / (F.col("__n") - 1)).cast("double"))
+                  .drop("__local", "__offset", "__n"))
+    return result.drop(*[f"__b_{v}" for v in values])
+
+
+def percent_rank_within(df: DataFrame, groups: Sequence[str], value: str, out: str, **kwargs) -> DataFrame:
+    """Add ``out`` = percent rank of ``value`` within ``groups`` (null values get null)."""
+    return percent_ranks_within(df, groups, {value: out}, **kwargs)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clipyard.operators import worklists as wl
 from clipyard.operators.common import exists_flag
-from clipyard.operators.ranking import percent_rank_within
+from clipyard.operators.ranking import percent_ranks_within
 from clipyard.sources import channels as ch
 from clipyard.sources import videos as vi
 
@@ -137,9 +137,7 @@ def virality_score(videos: DataFrame, channels: DataFrame, as_of: dt.date = AS_O
                            (F.col("like_count") + F.col("comment_count")) / F.col("view_count")).alias("engagement"),
                     F.when(F.col("subs") > 0, F.col("view_count") / F.col("subs")).alias("reach"),
                     F.when(days > 0, F.col("view_count") / days).alias("velocity")))
-    ranked = base
-    for m in ["engagement", "reach", "velocity"]:
-        ranked = percent_rank_within(ranked, ["upload_month"], m, f"pr_{m}")
+    ranked = percent_ranks_within(base, ["upload_month"], {m: f"pr_{m}" for m in ["engagement", "reach", "velocity"]})
     prs = [F.col(f"pr_{m}") for m in ["engagement", "reach", "velocity"]]
     n = sum(F.when(p.isNotNull(), 1).otherwise(0) for p in prs)
     total = sum(F.coalesce(p, F.lit(0.0)) for p in prs)

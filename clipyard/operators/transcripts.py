@@ -16,6 +16,9 @@ from clipyard.functions.text import strip_ws, word_count
 from clipyard.operators.common import latest_per_key
 
 CHUNK_BUDGET_WORDS = 200
+# Above this many segments, chunk starts are found by a linear scan in an Arrow batch
+# instead of the in-row fold, whose array appends grow with the square of the chunk count.
+LONG_TRANSCRIPT_SEGMENTS = 4096
 
 CHUNK_COLUMNS = ["video_id", "chunk_no", "id", "text", "start_time", "end_time", "segment_ids", "n_words"]
 
@@ -63,6 +66,36 @@ def chunk_starts(segments: Column, budget: int = CHUNK_BUDGET_WORDS) -> Column:
     return F.aggregate(counts, init, step, lambda acc: acc["starts"])
 
 
+def greedy_starts(word_counts, budget: int = CHUNK_BUDGET_WORDS) -> list[int]:
+    """Chunk start positions of a list of segment word counts (the same rule as the fold)."""
+    starts, running = [], 0
+    for i, w in enumerate(word_counts):
+        if i == 0 or running + w > budget:
+            starts.append(i)
+            running = w
+        else:
+            running += w
+    return starts
+
+
+def _long_chunk_starts(rows: DataFrame, budget: int) -> DataFrame:
+    """``__starts`` of very long transcripts by a linear scan over native word counts."""
+    from pyspark.sql import types as T
+
+    from clipyard.session import ship_package
+
+    ship_package(rows.sparkSession)
+    counted = rows.withColumn("__counts", F.transform("__segs", lambda s: word_count(s["text"])))
+    schema = T.StructType(list(counted.schema.fields) + [T.StructField("__starts", T.ArrayType(T.IntegerType()))])
+
+    def run(batches):
+        for pdf in batches:
+            pdf["__starts"] = [greedy_starts(list(c), budget) for c in pdf["__counts"]]
+            yield pdf
+
+    return counted.mapInPandas(run, schema).drop("__counts")
+
+
 def chunk_transcript(transcripts: DataFrame, budget: int = CHUNK_BUDGET_WORDS,
                      extra: list[str] | None = None) -> DataFrame:
     """Pack each transcript's segments greedily into chunks of at most ``budget`` words.
@@ -76,8 +109,10 @@ def chunk_transcript(transcripts: DataFrame, budget: int = CHUNK_BUDGET_WORDS,
     """
     extra = list(extra or [])
     segs = F.coalesce(F.col("segments"), F.array().cast(schemas.SEGMENTS))
-    staged = transcripts.select("video_id", *extra, segs.alias("__segs")).withColumn(
+    rows = transcripts.select("video_id", *extra, segs.alias("__segs"))
+    short = rows.where(F.size("__segs") <= LONG_TRANSCRIPT_SEGMENTS).withColumn(
         "__starts", chunk_starts(F.col("__segs"), budget))
+    staged = short.unionByName(_long_chunk_starts(rows.where(F.size("__segs") > LONG_TRANSCRIPT_SEGMENTS), budget))
     n_segs = F.size("__segs")
 
     def chunk_of(start: Column, j: Column) -> Column:

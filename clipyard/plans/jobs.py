@@ -44,7 +44,8 @@ def pending_frame_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = Tables(spark, folder)
     pending = t.video_store.where(F.col("frames_processed_at").isNull()).select("video_id", "channel_id")
-    docs = tr.latest_transcripts(t.transcriptions).join(pending, "video_id")
+    wanted = t.transcriptions.join(pending.select("video_id"), "video_id", "left_semi")
+    docs = tr.latest_transcripts(wanted).join(pending, "video_id")
     chunks = tr.chunk_transcript(docs, extra=["channel_id"])
     return chunks.select("video_id", "channel_id", "chunk_no", "id", "text", "start_time", "end_time",
                          "segment_ids")

@@ -208,3 +208,35 @@ def test_l2_normalize_and_zero_vector(spark):
     df = spark.createDataFrame([([3.0, 4.0],), ([0.0, 0.0],)], "v array<float>")
     got = [r[0] for r in df.select(l2_normalize(F.col("v"))).collect()]
     assert got[0] == pytest.approx([0.6, 0.8]) and got[1] is None
+
+
+def test_long_transcripts_take_the_linear_path(spark, monkeypatch):
+    from clipyard.operators import transcripts as trm
+
+    words = [150, 60, 0, 250, 10, 199, 1, 1] * 5
+    df = spark.createDataFrame([("vid", _segments(words))], f"video_id string, segments {schemas.SEGMENTS.simpleString()}")
+    folded = [tuple(r) for r in chunk_transcript(df).orderBy("chunk_no").collect()]
+    monkeypatch.setattr(trm, "LONG_TRANSCRIPT_SEGMENTS", 3)
+    scanned = [tuple(r) for r in trm.chunk_transcript(df).orderBy("chunk_no").collect()]
+    assert folded == scanned
+
+
+def test_percent_ranks_salted_and_bucketed_match_pandas(spark):
+    import numpy as np
+    import pandas as pd
+
+    from clipyard.operators.ranking import percent_ranks_within
+
+    rng = np.random.default_rng(3)
+    n = 400
+    pdf = pd.DataFrame({"id": range(n), "g": rng.choice(["a", "b", "c"], n, p=[0.8, 0.15, 0.05]),
+                        "x": rng.integers(0, 40, n).astype(float)})
+    pdf.loc[::17, "x"] = np.nan
+    df = spark.createDataFrame(pdf).withColumn("x", F.when(~F.isnan("x"), F.col("x")))
+    got = {r.id: r.pr for r in percent_ranks_within(df, ["g"], {"x": "pr"}, buckets=4, broadcast_groups=0).collect()}
+    for g, part in pdf.dropna().groupby("g"):
+        ranks = part["x"].rank(method="min")
+        expected = (ranks - 1) / max(len(part) - 1, 1)
+        for i, e in zip(part["id"], expected):
+            assert got[i] == pytest.approx(e)
+    assert all(got[i] is None for i in pdf[pdf["x"].isna()]["id"])
