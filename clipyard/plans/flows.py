@@ -7,7 +7,7 @@
 * :func:`extract_frames_run`: videos with frames pending to unit-vector frame points, the
   frame marker, and optionally a media expiry plan; points are written before the marker.
 
-Each flow works on a :class:`FlowInputs` and writes every table it changes as a new version
+Each flow reads its tables through :class:`~clipyard.sources.tables.Tables` and writes every table it changes as a new version
 under the run root. Each selects only unfinished work, so a rerun after a stop completes
 what is left and a rerun after success changes nothing. Every flow body also works inside
 ``foreachBatch`` of a Structured Streaming query over a landing folder.
@@ -73,10 +73,14 @@ def download_videos_run(t: Tables, root: str | None = None, as_of: dt.datetime =
     """
     spark = t.spark
     out = FlowResult(run_root(spark, "download_videos_run", root))
-    responses = t.channel_responses
+    # Responses count only for lines of the current handle list (fetches are per line).
+    listed = ch.scan_channel_handles(t.channel_handles).select("seq")
+    responses = t.channel_responses.join(listed, "seq", "left_semi")
     out.rejects["channel_responses"] = write_version(ch.channel_rejects(responses), f"{out.root}/rejects/channel_responses")
     out.rejects["video_infos"] = write_version(vi.video_rejects(t.video_infos), f"{out.root}/rejects/video_infos")
     flat = ch.flatten_channel_responses(responses)
+    out.rejects["channel_duplicates"] = write_version(merge.batch_duplicates(flat, "id", merge.channel_batch_order()),
+                                                     f"{out.root}/reports/channel_duplicates")
     channels = write_version(merge.upsert_channels(t.channel_store, flat), f"{out.root}/channels_upserted",
                              schemas.CHANNELS)
     routes = routing.route_ingestion(channels, t.playlist_pages, t.video_infos, t.video_store,
@@ -90,6 +94,11 @@ def download_videos_run(t: Tables, root: str | None = None, as_of: dt.datetime =
         media = media.unionByName(fetched, allowMissingColumns=True)
     batch, missing = _routed_video_batch(routes, t.video_infos, media, t.video_store, fetched)
     out.rejects["routed_without_document"] = write_version(missing, f"{out.root}/rejects/routed_without_document")
+    out.rejects["video_duplicates"] = write_version(
+        merge.batch_duplicates(t.video_infos.withColumnRenamed("id", "video_id"), "video_id", merge.video_batch_order()),
+        f"{out.root}/reports/video_duplicates")
+    out.rejects["video_document_defects"] = write_version(vi.validate_video_records(t.video_infos),
+                                                         f"{out.root}/reports/video_document_defects")
     videos = write_version(merge.upsert_videos(t.video_store, batch), f"{out.root}/videos", schemas.VIDEOS)
     stale = wl.stale_channels(channels, as_of, days)
     marked = write_version(merge.mark_channels_processed(channels, stale, as_of), f"{out.root}/channels",

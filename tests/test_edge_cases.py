@@ -240,3 +240,16 @@ def test_percent_ranks_salted_and_bucketed_match_pandas(spark):
         for i, e in zip(part["id"], expected):
             assert got[i] == pytest.approx(e)
     assert all(got[i] is None for i in pdf[pdf["x"].isna()]["id"])
+
+
+def test_resolve_uploads_playlist_by_handle_and_id(spark):
+    from clipyard.sources import channels as chs
+
+    stored = spark.createDataFrame([("UC1", "@Name", "UU1"), ("UC2", "@other", "UU2")],
+                                   "id string, handle string, uploads_playlist_id string")
+    handles = spark.createDataFrame([(1, "  name "), (2, "@NAME"), (3, ""), (4, None), (5, "@missing")],
+                                    "seq bigint, channel_handle string")
+    got = {r.seq: r.uploads_playlist_id for r in chs.resolve_uploads_playlist(handles, stored).collect()}
+    assert got == {1: "UU1", 2: "UU1", 5: None}
+    by_id = chs.resolve_uploads_playlist_by_id(spark.createDataFrame([("UC2",), ("UC9",)], "channel_id string"), stored)
+    assert {r.channel_id: r.uploads_playlist_id for r in by_id.collect()} == {"UC2": "UU2", "UC9": None}
