@@ -155,3 +155,38 @@ def video_refresh_changes(videos: DataFrame, video_infos: DataFrame) -> DataFram
         "video_id",
         F.array_sort(F.filter(F.array(*diffs), lambda x: x.isNotNull())).alias("changed"),
         (F.col("n_view_count") - F.col("view_count")).alias("view_delta"))
+
+
+def frame_coverage(media: DataFrame, frame_features: DataFrame, interval: float = 3.0) -> DataFrame:
+    """Per stored mp4 with a usable probe: grid frames expected, frame rows present, coverage.
+
+    The expected count is arithmetic (``(total_frames - 1) // step + 1``), so no grid is
+    materialized; frame rows are counted per video with a map-side combined aggregate.
+    Frames below the expected count point at decode failures.
+    """
+    step = F.floor(F.col("fps") * F.lit(float(interval))).cast("bigint")
+    files = (wl.mp4_media(media).where((F.col("fps") > 0) & (F.col("total_frames") > 0) & (step > 0))
+             .select("video_id", ((F.col("total_frames") - 1) / step).cast("bigint").alias("__k"))
+             .select("video_id", (F.col("__k") + 1).alias("expected_frames")))
+    present = frame_features.groupBy("video_id").agg(F.count(F.lit(1)).alias("decoded_frames"))
+    joined = files.join(present, "video_id", "left").fillna(0, ["decoded_frames"])
+    return joined.select(
+        "video_id", "expected_frames", "decoded_frames",
+        F.greatest(F.col("expected_frames") - F.col("decoded_frames"), F.lit(0)).alias("missing_frames"),
+        (F.col("decoded_frames") / F.col("expected_frames")).alias("coverage"))
+
+
+def channel_media_footprint(videos: DataFrame, media: DataFrame, transcriptions: DataFrame) -> DataFrame:
+    """Per channel: stored media files and bytes, and what the expiry plan would free.
+
+    Files whose video is not stored count under a null channel.
+    """
+    channels = videos.select("video_id", "channel_id").dropDuplicates(["video_id"])
+    plan = wl.expire_media(media, videos, transcriptions).select("video_id", "ext", F.lit(True).alias("__expire"))
+    files = (media.dropDuplicates(["video_id", "ext"]).join(channels, "video_id", "left")
+             .join(plan, ["video_id", "ext"], "left"))
+    return files.groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum("length").alias("stored_bytes"),
+        F.count(F.when(F.col("__expire"), 1)).alias("n_expirable"),
+        F.coalesce(F.sum(F.when(F.col("__expire"), F.col("length"))), F.lit(0)).cast("bigint").alias("expirable_bytes"))

@@ -16,9 +16,6 @@ from clipyard.functions.text import strip_ws, word_count
 from clipyard.operators.common import latest_per_key
 
 CHUNK_BUDGET_WORDS = 200
-# Above this many segments, chunk starts are found by a linear scan in an Arrow batch
-# instead of the in-row fold, whose array appends grow with the square of the chunk count.
-LONG_TRANSCRIPT_SEGMENTS = 4096
 
 CHUNK_COLUMNS = ["video_id", "chunk_no", "id", "text", "start_time", "end_time", "segment_ids", "n_words"]
 
@@ -97,7 +94,7 @@ def _long_chunk_starts(rows: DataFrame, budget: int) -> DataFrame:
 
 
 def chunk_transcript(transcripts: DataFrame, budget: int = CHUNK_BUDGET_WORDS,
-                     extra: list[str] | None = None) -> DataFrame:
+                     extra: list[str] | None = None, linear_above: int | None = None) -> DataFrame:
     """Pack each transcript's segments greedily into chunks of at most ``budget`` words.
 
     Input: one row per video with ``video_id`` and ``segments`` (pick the transcript first,
@@ -106,13 +103,21 @@ def chunk_transcript(transcripts: DataFrame, budget: int = CHUNK_BUDGET_WORDS,
     joined by one space, the first segment's start and the last segment's end, the segment
     ids in order, the word count and the point id of ``(video_id, start_time)``.
     ``extra`` columns are carried through unchanged.
+
+    The native fold appends one start per chunk, so its cost grows with the square of the
+    chunks in one transcript; speech bounds that (about 1,100 chunks per day of audio). For
+    inputs without such a bound pass ``linear_above``: transcripts with more segments than
+    that get their chunk starts from a linear scan in Arrow batches instead.
     """
     extra = list(extra or [])
     segs = F.coalesce(F.col("segments"), F.array().cast(schemas.SEGMENTS))
     rows = transcripts.select("video_id", *extra, segs.alias("__segs"))
-    short = rows.where(F.size("__segs") <= LONG_TRANSCRIPT_SEGMENTS).withColumn(
-        "__starts", chunk_starts(F.col("__segs"), budget))
-    staged = short.unionByName(_long_chunk_starts(rows.where(F.size("__segs") > LONG_TRANSCRIPT_SEGMENTS), budget))
+    if linear_above is None:
+        staged = rows.withColumn("__starts", chunk_starts(F.col("__segs"), budget))
+    else:
+        short = rows.where(F.size("__segs") <= linear_above).withColumn(
+            "__starts", chunk_starts(F.col("__segs"), budget))
+        staged = short.unionByName(_long_chunk_starts(rows.where(F.size("__segs") > linear_above), budget))
     n_segs = F.size("__segs")
 
     def chunk_of(start: Column, j: Column) -> Column:

@@ -397,6 +397,18 @@ def virality_score(spark: SparkSession, folder: str) -> DataFrame:
     return reports.virality_score(t.video_store, t.channel_store)
 
 
+def frame_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grid frames versus frame rows present for every usable stored mp4."""
+    t = Tables(spark, folder)
+    return reports.frame_coverage(t.media_files, t.frame_features)
+
+
+def channel_media_footprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored media files and bytes per channel, and the share an expiry run would free."""
+    t = Tables(spark, folder)
+    return reports.channel_media_footprint(t.video_store, t.media_files, t.transcriptions)
+
+
 def video_refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Fields of stored videos that differ from their latest fetched document."""
     t = Tables(spark, folder)

@@ -210,14 +210,11 @@ def test_l2_normalize_and_zero_vector(spark):
     assert got[0] == pytest.approx([0.6, 0.8]) and got[1] is None
 
 
-def test_long_transcripts_take_the_linear_path(spark, monkeypatch):
-    from clipyard.operators import transcripts as trm
-
+def test_long_transcripts_take_the_linear_path(spark):
     words = [150, 60, 0, 250, 10, 199, 1, 1] * 5
     df = spark.createDataFrame([("vid", _segments(words))], f"video_id string, segments {schemas.SEGMENTS.simpleString()}")
     folded = [tuple(r) for r in chunk_transcript(df).orderBy("chunk_no").collect()]
-    monkeypatch.setattr(trm, "LONG_TRANSCRIPT_SEGMENTS", 3)
-    scanned = [tuple(r) for r in trm.chunk_transcript(df).orderBy("chunk_no").collect()]
+    scanned = [tuple(r) for r in chunk_transcript(df, linear_above=3).orderBy("chunk_no").collect()]
     assert folded == scanned
 
 
