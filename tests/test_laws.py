@@ -143,3 +143,32 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b))
+
+
+def test_block_scoring_is_independent_of_chunk_size(monkeypatch):
+    import pandas as pd
+
+    from clipyard.operators import search
+
+    rng = np.random.default_rng(0)
+    queries = pd.DataFrame({"q_id": ["a", "b"], "q_vec": list(rng.normal(size=(2, 8))), "k": [5, 3],
+                            "q_filter": [None, "x"]})
+    points = pd.DataFrame({"p_key": [f"p{i:02d}" for i in range(40)], "p_vec": list(rng.normal(size=(40, 8))),
+                           "p_filter": ["x" if i % 3 else "y" for i in range(40)]})
+    whole = search._score_block(False)(queries, points)
+    monkeypatch.setattr(search, "SCORE_CHUNK", 7)
+    assert search._score_block(False)(queries, points).equals(whole)
+
+
+def test_related_videos_approximate_recall(spark, sf001):
+    from clipyard.operators import vectors as vx
+    from clipyard.sources.tables import Tables
+
+    ff = Tables(spark, sf001).frame_features
+    exact, approx = {}, {}
+    for r in vx.related_videos(ff).collect():
+        exact.setdefault(r.video_id, set()).add(r.other_video_id)
+    for r in vx.related_videos(ff, approximate=True).collect():
+        approx.setdefault(r.video_id, set()).add(r.other_video_id)
+    recalls = [len(exact[v] & approx.get(v, set())) / len(exact[v]) for v in exact]
+    assert sum(recalls) / len(recalls) >= 0.9
