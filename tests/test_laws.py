@@ -172,3 +172,29 @@ def test_related_videos_approximate_recall(spark, sf001):
         approx.setdefault(r.video_id, set()).add(r.other_video_id)
     recalls = [len(exact[v] & approx.get(v, set())) / len(exact[v]) for v in exact]
     assert sum(recalls) / len(recalls) >= 0.9
+
+
+def test_chunk_text_search_brute_force(spark, odd_dir):
+    model = ml.hashing_text_model(384)
+    chunks = jobs.chunk_transcript(spark, odd_dir).collect()
+    videos = {r["video_id"]: r["channel_id"] for r in pq.read_table(f"{odd_dir}/video_store.parquet").to_pylist()}
+    requests = [r for r in pq.read_table(f"{odd_dir}/search_requests.parquet").to_pylist()
+                if r["collection"] == "transcript_chunks" and r["query_text"] is not None]
+    vecs = model([c.text for c in chunks]).astype(np.float64)
+    got = {}
+    for r in jobs.chunk_text_search(spark, odd_dir).collect():
+        got.setdefault(r.request_id, []).append((r.rank, r.video_id, r.chunk_id))
+    for q in requests:
+        qv = model([q["query_text"]])[0].astype(np.float64)
+        if not np.linalg.norm(qv):
+            assert q["request_id"] not in got
+            continue
+        cands = []
+        for c, v in zip(chunks, vecs):
+            n = np.linalg.norm(v)
+            if not n or (q["channel_id"] is not None and videos.get(c.video_id) != q["channel_id"]):
+                continue
+            cands.append((-float(qv @ v / np.linalg.norm(qv) / n), c.video_id, c.id))
+        cands.sort()
+        want = [(v, i) for _, v, i in cands[: q["k"]]]
+        assert [(v, i) for _, v, i in sorted(got.get(q["request_id"], []))] == want
