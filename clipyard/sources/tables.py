@@ -14,7 +14,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with the table's declared schema.
 
-    Tables without a declared schema (shared reference tables) are read as stored.
+    Tables without a declared schema are read as stored.
     """
     reader = spark.read
     schema = schemas.TABLES.get(name)
