@@ -26,7 +26,7 @@ from clipyard.operators import merge, routing
 from clipyard.operators import models as ml
 from clipyard.operators import transcripts as tr
 from clipyard.operators import worklists as wl
-from clipyard.plans.storage import run_root, write_version
+from clipyard.plans.storage import run_root, write_observed, write_version
 from clipyard.sources import channels as ch
 from clipyard.sources import videos as vi
 from clipyard.sources.tables import Tables
@@ -99,10 +99,13 @@ def download_videos_run(t: Tables, root: str | None = None, as_of: dt.datetime =
         f"{out.root}/reports/video_duplicates")
     out.rejects["video_document_defects"] = write_version(vi.validate_video_records(t.video_infos),
                                                          f"{out.root}/reports/video_document_defects")
-    videos = write_version(merge.upsert_videos(t.video_store, batch), f"{out.root}/videos", schemas.VIDEOS)
+    videos, metrics = write_observed(merge.upsert_videos(t.video_store, batch), f"{out.root}/videos", schemas.VIDEOS)
+    out.counts["video_rows"] = metrics["rows"]
     stale = wl.stale_channels(channels, as_of, days)
-    marked = write_version(merge.mark_channels_processed(channels, stale, as_of), f"{out.root}/channels",
-                           schemas.CHANNELS)
+    marked, metrics = write_observed(
+        merge.mark_channels_processed(channels, stale, as_of), f"{out.root}/channels", schemas.CHANNELS,
+        marked=F.count(F.when(F.col("videos_last_processed") == F.lit(as_of).cast("timestamp"), 1)))
+    out.counts.update(channel_rows=metrics["rows"], channels_marked=metrics["marked"])
     out.tables.update(channels=marked, videos=videos, routes=routes)
     return out
 
@@ -129,7 +132,8 @@ def extract_transcripts_run(t: Tables, root: str | None = None, existing: DataFr
     points = merge.upsert_points(spark.createDataFrame([], schemas.CHUNK_POINTS),
                                  good.select(*schemas.CHUNK_POINTS.fieldNames(), "chunk_no"),
                                  "id", [F.col("chunk_no").desc()])
-    points = write_version(points, f"{out.root}/transcript_chunks", schemas.CHUNK_POINTS)
+    points, metrics = write_observed(points, f"{out.root}/transcript_chunks", schemas.CHUNK_POINTS)
+    out.counts["chunk_points"] = metrics["rows"]
     done = outputs.join(failed.select("video_id"), "video_id", "left_anti")
     inserted, rejects = merge.insert_transcripts(existing, done, t.video_store)
     out.tables["transcripts_appended"] = write_version(inserted, f"{out.root}/transcripts_appended", schemas.TRANSCRIPTS)
@@ -155,7 +159,8 @@ def extract_frames_run(t: Tables, root: str | None = None, videos: DataFrame | N
     points, _ = merge.frame_points(frames, videos)
     collection = merge.upsert_points(spark.createDataFrame([], schemas.FRAME_POINTS), points, "id",
                                      [F.col("frame_index").desc()])
-    out.tables["video_frames"] = write_version(collection, f"{out.root}/video_frames", schemas.FRAME_POINTS)
+    out.tables["video_frames"], metrics = write_observed(collection, f"{out.root}/video_frames", schemas.FRAME_POINTS)
+    out.counts["frame_points"] = metrics["rows"]
     marked = write_version(merge.mark_frames_processed(videos, ok, as_of), f"{out.root}/videos", schemas.VIDEOS)
     out.tables["videos"] = marked
     out.rejects["failed_videos"] = reasons.where(F.col("reason") != "ok")

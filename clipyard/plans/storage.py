@@ -7,7 +7,8 @@ not from the whole run) and keeps the input table intact until the run has finis
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clipyard.session import scratch_path
@@ -25,8 +26,12 @@ def write_version(df: DataFrame, path: str, schema: StructType | None = None) ->
     after a stop does not write the same version twice. A partial folder left by a stopped
     run is left alone and the write goes to the next free sibling (``path.1``, ...).
     """
+    return _write(df, path, schema)[0]
+
+
+def _write(df: DataFrame, path: str, schema: StructType | None) -> tuple[DataFrame, bool]:
     spark = df.sparkSession
-    target = None
+    target, wrote = None, False
     for attempt in range(100):
         candidate = path if attempt == 0 else f"{path}.{attempt}"
         if _exists(spark, f"{candidate}/_SUCCESS"):
@@ -34,12 +39,12 @@ def write_version(df: DataFrame, path: str, schema: StructType | None = None) ->
             break
         if not _exists(spark, candidate):
             df.write.mode("errorifexists").parquet(candidate)
-            target = candidate
+            target, wrote = candidate, True
             break
     if target is None:
         raise RuntimeError(f"no free location for {path}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(target)
+    return reader.parquet(target), wrote
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -48,3 +53,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+def write_observed(df: DataFrame, path: str, schema: StructType | None = None, **metrics) -> tuple[DataFrame, dict]:
+    """:func:`write_version` that also returns metrics observed while writing.
+
+    ``metrics`` map names to aggregate columns (``rows`` is always counted). The metrics are
+    gathered by ``DataFrame.observe`` during the write itself, so no extra pass over the
+    data is made. A write that was already finished reports the metrics of a fresh scan.
+    """
+    observation = Observation(path.rsplit("/", 1)[-1])
+    aggregates = [F.count(F.lit(1)).alias("rows"), *[c.alias(n) for n, c in metrics.items()]]
+    written, wrote = _write(df.observe(observation, *aggregates), path, schema)
+    values = observation.get if wrote else written.agg(*aggregates).first().asDict()
+    return written, dict(values)
