@@ -24,13 +24,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables of one folder: ``Tables(spark, dir).video_store``."""
+    """Lazy accessor for the tables of one folder: ``Tables(spark, dir).video_store``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``tables`` may supply some tables directly, for example catalog tables bucketed by key
+    (see :mod:`clipyard.plans.keyed`); those take precedence over the folder's files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
+        self.tables = dict(tables or {})
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
+        if name.startswith("_") or name in ("spark", "folder", "tables"):
             raise AttributeError(name)
+        if name in self.tables:
+            return self.tables[name]
         return read_table(self.spark, self.folder, name)
