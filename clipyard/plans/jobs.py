@@ -183,12 +183,17 @@ def dedup_first_wins(spark: SparkSession, folder: str) -> DataFrame:
     return vi.dedup_first_wins(Tables(spark, folder).video_infos)
 
 
+def _utc_midnight(day):
+    """Midnight UTC of a date, whatever the session time zone."""
+    return F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+
+
 def parse_source_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Upload dates and channel publish times parsed from their source text."""
     t = Tables(spark, folder)
     uploads = t.video_infos.select(
         F.lit("upload_date").alias("kind"), F.col("id").alias("ref"), F.col("fetched_at").alias("seen_at"),
-        F.col("upload_date").alias("raw"), parse_upload_date(F.col("upload_date")).cast("timestamp").alias("parsed"))
+        F.col("upload_date").alias("raw"), _utc_midnight(parse_upload_date(F.col("upload_date"))).alias("parsed"))
     published = (t.channel_responses.where(F.size("items") > 0)
                  .select(F.lit("published_at").alias("kind"), F.col("handle").alias("ref"),
                          F.col("fetched_at").alias("seen_at"),

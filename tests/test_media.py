@@ -70,3 +70,21 @@ def test_expiry_with_a_delete_callable_updates_the_manifest(spark):
     kept, outcome = mj.apply_expiry(plan, manifest, delete=os.remove)
     assert [r.video_id for r in kept.collect()] == ["w"]
     assert outcome.first().deleted is True and not os.path.exists(path)
+
+
+def test_read_media_content_by_uri(spark):
+    from clipyard.sources.media import read_media_content
+
+    root = tempfile.mkdtemp(prefix="content-test-")
+    path = os.path.join(root, "_abc.mp4")
+    with open(path, "wb") as fh:
+        fh.write(b"\x00\x01payload")
+    empty = os.path.join(root, "-empty.mp4")
+    open(empty, "wb").close()
+    now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    manifest = _manifest(spark, [("_abc", "mp4", path, 9, now, None, None), ("-empty", "mp4", empty, 0, now, None, None),
+                                 ("gone", "mp4", os.path.join(root, "gone.mp4"), 5, now, None, None)])
+    rows = {r.video_id: r for r in read_media_content(manifest).collect()}
+    assert bytes(rows["_abc"].content) == b"\x00\x01payload" and rows["_abc"].error is None
+    assert bytes(rows["-empty"].content) == b"" and rows["-empty"].error is None
+    assert rows["gone"].content is None and rows["gone"].error.startswith("read_failed")
