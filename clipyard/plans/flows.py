@@ -26,7 +26,7 @@ from clipyard.operators import merge, routing
 from clipyard.operators import models as ml
 from clipyard.operators import transcripts as tr
 from clipyard.operators import worklists as wl
-from clipyard.plans.storage import run_root, write_observed, write_version
+from clipyard.plans.storage import run_root, write_observed, write_version, write_versions
 from clipyard.sources import channels as ch
 from clipyard.sources import videos as vi
 from clipyard.sources.tables import Tables
@@ -76,11 +76,15 @@ def download_videos_run(t: Tables, root: str | None = None, as_of: dt.datetime =
     # Responses count only for lines of the current handle list (fetches are per line).
     listed = ch.scan_channel_handles(t.channel_handles).select("seq")
     responses = t.channel_responses.join(listed, "seq", "left_semi")
-    out.rejects["channel_responses"] = write_version(ch.channel_rejects(responses), f"{out.root}/rejects/channel_responses")
-    out.rejects["video_infos"] = write_version(vi.video_rejects(t.video_infos), f"{out.root}/rejects/video_infos")
     flat = ch.flatten_channel_responses(responses)
-    out.rejects["channel_duplicates"] = write_version(merge.batch_duplicates(flat, "id", merge.channel_batch_order()),
-                                                     f"{out.root}/reports/channel_duplicates")
+    out.rejects.update(write_versions({
+        "channel_responses": ch.channel_rejects(responses),
+        "video_infos": vi.video_rejects(t.video_infos),
+        "channel_duplicates": merge.batch_duplicates(flat, "id", merge.channel_batch_order()),
+        "video_duplicates": merge.batch_duplicates(t.video_infos.withColumnRenamed("id", "video_id"), "video_id",
+                                                   merge.video_batch_order()),
+        "video_document_defects": vi.validate_video_records(t.video_infos),
+    }, f"{out.root}/rejects"))
     channels = write_version(merge.upsert_channels(t.channel_store, flat), f"{out.root}/channels_upserted",
                              schemas.CHANNELS)
     routes = routing.route_ingestion(channels, t.playlist_pages, t.video_infos, t.video_store,
@@ -94,11 +98,6 @@ def download_videos_run(t: Tables, root: str | None = None, as_of: dt.datetime =
         media = media.unionByName(fetched, allowMissingColumns=True)
     batch, missing = _routed_video_batch(routes, t.video_infos, media, t.video_store, fetched)
     out.rejects["routed_without_document"] = write_version(missing, f"{out.root}/rejects/routed_without_document")
-    out.rejects["video_duplicates"] = write_version(
-        merge.batch_duplicates(t.video_infos.withColumnRenamed("id", "video_id"), "video_id", merge.video_batch_order()),
-        f"{out.root}/reports/video_duplicates")
-    out.rejects["video_document_defects"] = write_version(vi.validate_video_records(t.video_infos),
-                                                         f"{out.root}/reports/video_document_defects")
     videos, metrics = write_observed(merge.upsert_videos(t.video_store, batch), f"{out.root}/videos", schemas.VIDEOS)
     out.counts["video_rows"] = metrics["rows"]
     stale = wl.stale_channels(channels, as_of, days)
@@ -137,8 +136,7 @@ def extract_transcripts_run(t: Tables, root: str | None = None, existing: DataFr
     done = outputs.join(failed.select("video_id"), "video_id", "left_anti")
     inserted, rejects = merge.insert_transcripts(existing, done, t.video_store)
     out.tables["transcripts_appended"] = write_version(inserted, f"{out.root}/transcripts_appended", schemas.TRANSCRIPTS)
-    out.rejects["transcripts"] = write_version(rejects, f"{out.root}/rejects/transcripts")
-    out.rejects["failed_videos"] = write_version(failed, f"{out.root}/rejects/failed_videos")
+    out.rejects.update(write_versions({"transcripts": rejects, "failed_videos": failed}, f"{out.root}/rejects"))
     out.tables["transcript_chunks"] = points
     return out
 

@@ -67,3 +67,16 @@ def write_observed(df: DataFrame, path: str, schema: StructType | None = None, *
     written, wrote = _write(df.observe(observation, *aggregates), path, schema)
     values = observation.get if wrote else written.agg(*aggregates).first().asDict()
     return written, dict(values)
+
+
+def write_versions(frames: dict[str, DataFrame], root: str, threads: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables ``root/<name>`` as concurrent Spark jobs; return them read back.
+
+    Side outputs such as quarantine and report tables do not depend on each other, so their
+    jobs can share the cluster instead of queueing one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        futures = {name: pool.submit(write_version, df, f"{root}/{name}") for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
