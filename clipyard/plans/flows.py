@@ -111,19 +111,32 @@ def download_videos_run(t: Tables, root: str | None = None, as_of: dt.datetime =
 
 def extract_transcripts_run(t: Tables, root: str | None = None, existing: DataFrame | None = None,
                             results: DataFrame | None = None, text_model: ml.ModelSpec = ml.TEXT_STAND_IN,
-                            budget: int = tr.CHUNK_BUDGET_WORDS) -> FlowResult:
+                            budget: int = tr.CHUNK_BUDGET_WORDS, speech_model=None,
+                            speech_model_name: str = "speech", as_of: dt.datetime = wl.AS_OF) -> FlowResult:
     """Run the transcript flow.
 
-    ``existing`` is the stored transcript table (empty when omitted). ``results`` are the
-    speech model's outputs per video (``video_id, text, language, segments, model_name,
-    transcribed_at``); when omitted the landed ``transcriptions`` table stands in for them.
+    ``existing`` is the stored transcript table (empty when omitted). With ``speech_model``
+    (a factory returning ``model(uri) -> dict``, loaded once per worker) every pending video
+    with media is transcribed inside the tasks; its output is checkpointed so the model runs
+    once, and a video whose transcription fails is skipped and stays pending. Otherwise
+    ``results`` (or the landed ``transcriptions`` table) stand in for the model's output.
     """
+    from clipyard.plans.media import transcribe_with_model
+
     spark = t.spark
     out = FlowResult(run_root(spark, "extract_transcripts_run", root))
     existing = existing if existing is not None else spark.createDataFrame([], schemas.TRANSCRIPTS)
     pending = wl.pending_transcripts(t.video_store, existing).select("video_id")
     with_media = pending.join(wl.mp4_media(t.media_files).select("video_id", "uri"), "video_id")
-    landed = results if results is not None else t.transcriptions
+    if speech_model is not None:
+        spoken = write_version(transcribe_with_model(with_media, speech_model, speech_model_name),
+                               f"{out.root}/speech_output")
+        out.rejects["speech_failures"] = spoken.where(F.col("error").isNotNull()).select("video_id", "uri", "error")
+        landed = (spoken.where(F.col("error").isNull())
+                  .select("video_id", "model_name", "language", "text", "segments",
+                          F.lit(as_of).cast("timestamp").alias("transcribed_at")))
+    else:
+        landed = results if results is not None else t.transcriptions
     outputs = tr.latest_transcripts(landed.join(with_media.select("video_id"), "video_id", "left_semi"))
     chunks = tr.chunk_transcript(outputs, budget)
     scored = ml.apply_model(chunks, "text", text_model, "vector")

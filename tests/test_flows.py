@@ -51,3 +51,25 @@ def test_transcript_run_writes_points_then_rows_and_reruns_nothing(spark, odd_di
     assert appended.join(with_points, "video_id", "left_anti").where(F.size("segments") > 0).count() == 0
     rerun = flows.extract_transcripts_run(t, f"{root}/t2", existing=appended)
     assert rerun.tables["transcripts_appended"].count() == 0
+
+
+def test_transcript_run_with_a_speech_model(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    root = tempfile.mkdtemp(prefix="flow-test-")
+
+    def factory():
+        def transcribe(uri):
+            if uri.endswith("0.mp4"):
+                raise OSError("cannot decode")
+            return {"text": "hello world", "language": "en",
+                    "segments": [{"id": 0, "start": 0.0, "end": 1.5, "text": " hello world"}]}
+        return transcribe
+
+    run = flows.extract_transcripts_run(t, f"{root}/s", speech_model=factory, speech_model_name="stand-in")
+    failed = {r.video_id for r in run.rejects["speech_failures"].collect()}
+    appended = run.tables["transcripts_appended"]
+    assert appended.where(F.col("video_id").isin(list(failed) or ["-"])).count() == 0
+    assert appended.count() > 0 and {r.full_text for r in appended.collect()} == {"hello world"}
+    points = run.tables["transcript_chunks"]
+    assert points.count() == appended.count()
+    assert {r.text for r in points.collect()} == {"hello world"}
