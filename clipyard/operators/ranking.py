@@ -88,3 +88,43 @@ def percent_ranks_within(df: DataFrame, groups: Sequence[str], values: dict[str,
 def percent_rank_within(df: DataFrame, groups: Sequence[str], value: str, out: str, **kwargs) -> DataFrame:
     """Add ``out`` = percent rank of ``value`` within ``groups`` (null values get null)."""
     return percent_ranks_within(df, groups, {value: out}, **kwargs)
+
+
+def _holds(position):
+    """Whether a bucket row of the span table covers the 0-based ``position``."""
+    return (F.col("__offset") <= position) & (position < F.col("__offset") + F.col("__cnt"))
+
+
+def exact_medians_within(df: DataFrame, groups: Sequence[str], value: str, out: str = "median",
+                         buckets: int = DEFAULT_BUCKETS, accuracy: int = 10_000,
+                         broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values for even counts).
+
+    The same value buckets as :func:`percent_ranks_within` locate the bucket that holds each
+    middle position from a small per-bucket count table; rows are numbered only inside those
+    buckets, so no task ever holds a whole group. Groups with no non-null value are absent.
+    """
+    groups = list(groups)
+    has = df.select(*groups, value).where(F.col(value).isNotNull())
+    fractions = [i / buckets for i in range(1, buckets)]
+    checkpoint_dir(df.sparkSession)
+    cuts = (has.groupBy(*groups)
+            .agg(F.array_distinct(F.percentile_approx(F.col(value).cast("double"), fractions, accuracy))
+                 .alias(f"__cuts_{value}"))
+            .checkpoint(eager=True))
+    rows = _attach_cuts(has, cuts, groups, broadcast_groups).withColumn("__b", _bucket(value)).drop(f"__cuts_{value}")
+    counts = rows.groupBy(*groups, "__b").agg(F.count(F.lit(1)).alias("__cnt"))
+    before = Window.partitionBy(*groups).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    spans = counts.select(*groups, "__b", "__cnt",
+                          F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__offset"),
+                          F.sum("__cnt").over(Window.partitionBy(*groups)).alias("__n"))
+    lo = F.floor((F.col("__n") - 1) / 2)
+    hi = F.ceil((F.col("__n") - 1) / 2)
+    targets = spans.where(_holds(lo) | _holds(hi)).select(*groups, "__b", "__offset", "__n")
+    numbered = (rows.join(targets, [*groups, "__b"])
+                .withColumn("__pos", F.col("__offset") - 1 + F.row_number().over(
+                    Window.partitionBy(*groups, "__b").orderBy(value))))
+    middle = numbered.where((F.col("__pos") == lo) | (F.col("__pos") == hi))
+    return middle.groupBy(*groups).agg(
+        ((F.max(F.when(F.col("__pos") == lo, F.col(value).cast("double")))
+          + F.max(F.when(F.col("__pos") == hi, F.col(value).cast("double")))) / 2).alias(out))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clipyard.operators import worklists as wl
 from clipyard.operators.common import exists_flag
-from clipyard.operators.ranking import percent_ranks_within
+from clipyard.operators.ranking import exact_medians_within, percent_ranks_within
 from clipyard.sources import channels as ch
 from clipyard.sources import videos as vi
 
@@ -85,17 +85,18 @@ def rejects_summary(responses: DataFrame, video_infos: DataFrame) -> DataFrame:
 def channel_engagement_summary(videos: DataFrame, channels: DataFrame) -> DataFrame:
     """Per channel id of stored videos: totals, hidden likes and the exact median of views.
 
-    ``percentile`` keeps a value-to-count map per group and merges partial maps, so its
-    final buffer grows with a channel's distinct view counts, not with its row count.
+    Totals are partial aggregates. The median comes from :func:`exact_medians_within`, which
+    numbers rows only inside the value bucket holding the middle, so a channel that owns a
+    large share of all videos is never gathered in one task.
     """
     agg = videos.groupBy("channel_id").agg(
         F.count(F.lit(1)).alias("n_videos"),
         F.sum("view_count").alias("total_views"),
         F.sum("like_count").alias("total_likes"),
-        F.count(F.when(F.col("like_count").isNull(), 1)).alias("n_likes_hidden"),
-        F.percentile(F.col("view_count"), 0.5).alias("median_views"))
+        F.count(F.when(F.col("like_count").isNull(), 1)).alias("n_likes_hidden"))
+    medians = exact_medians_within(videos, ["channel_id"], "view_count", "median_views")
     attrs = channels.select(F.col("id").alias("channel_id"), "title", "subscriber_count").dropDuplicates(["channel_id"])
-    return agg.join(attrs, "channel_id", "left").select(
+    return agg.join(medians, "channel_id", "left").join(attrs, "channel_id", "left").select(
         "channel_id", "title", "subscriber_count", "n_videos", "total_views", "total_likes",
         "n_likes_hidden", F.col("median_views").cast("double").alias("median_views"))
 

@@ -250,3 +250,25 @@ def test_resolve_uploads_playlist_by_handle_and_id(spark):
     assert got == {1: "UU1", 2: "UU1", 5: None}
     by_id = chs.resolve_uploads_playlist_by_id(spark.createDataFrame([("UC2",), ("UC9",)], "channel_id string"), stored)
     assert {r.channel_id: r.uploads_playlist_id for r in by_id.collect()} == {"UC2": "UU2", "UC9": None}
+
+
+@pytest.mark.parametrize("buckets, broadcast_groups", [(4, 0), (3, 20_000), (256, 20_000)])
+def test_exact_medians_match_pandas(spark, buckets, broadcast_groups):
+    import numpy as np
+    import pandas as pd
+
+    from clipyard.operators.ranking import exact_medians_within
+
+    rng = np.random.default_rng(11)
+    n = 301
+    pdf = pd.DataFrame({"g": rng.choice(["hot", "b", "c", "single"], n, p=[0.7, 0.2, 0.099, 0.001]),
+                        "x": rng.integers(0, 25, n).astype(float)})
+    pdf.loc[::13, "x"] = np.nan
+    pdf.loc[len(pdf)] = ["lonely", 5.0]
+    pdf.loc[len(pdf)] = ["pair", 1.0]
+    pdf.loc[len(pdf)] = ["pair", 4.0]
+    df = spark.createDataFrame(pdf).withColumn("x", F.when(~F.isnan("x"), F.col("x")))
+    got = {r.g: r.median for r in exact_medians_within(df, ["g"], "x", buckets=buckets,
+                                                        broadcast_groups=broadcast_groups).collect()}
+    want = pdf.dropna().groupby("g")["x"].median().to_dict()
+    assert got == pytest.approx(want)
