@@ -180,7 +180,3 @@ def frame_points(frame_features: DataFrame, videos: DataFrame, dim: int = 512) -
     refused = staged.where(F.col("__reason").isNotNull()).select(
         "video_id", "frame_index", "timestamp", F.col("__reason").alias("reason"))
     return points, refused
-
-
-def empty_like(df: DataFrame, schema) -> DataFrame:
-    return df.sparkSession.createDataFrame([], schema)

@@ -17,8 +17,6 @@ from clipyard.operators.common import latest_per_key
 
 CHUNK_BUDGET_WORDS = 200
 
-CHUNK_COLUMNS = ["video_id", "chunk_no", "id", "text", "start_time", "end_time", "segment_ids", "n_words"]
-
 
 def latest_transcripts(transcriptions: DataFrame) -> DataFrame:
     """One transcription per video: the one with the greatest ``transcribed_at``."""

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard import schemas
-from clipyard.plans.storage import _exists
 
 TABLE_SCHEMAS = {
     "channels": schemas.CHANNELS,
@@ -50,7 +49,3 @@ def catalog_tables(spark: SparkSession, locations: dict[str, str], database: str
     for r in rows[1:]:
         out = out.unionByName(r)
     return out.select("table_name", F.col("n_columns").cast("int"), F.col("n_rows").cast("bigint"))
-
-
-def location_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path)

@@ -198,3 +198,52 @@ def test_chunk_text_search_brute_force(spark, odd_dir):
         cands.sort()
         want = [(v, i) for _, v, i in cands[: q["k"]]]
         assert [(v, i) for _, v, i in sorted(got.get(q["request_id"], []))] == want
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d"]), st.integers(0, 3),
+                          st.one_of(st.none(), st.integers(0, 99))), max_size=12),
+       st.lists(st.sampled_from(["a", "b", "e"]), unique=True))
+def test_upsert_matches_a_python_model(spark, batch_rows, stored_keys):
+    import datetime as dt
+
+    from pyspark.sql.types import StructType, TimestampType
+
+    from clipyard.operators import merge
+
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    marker = dt.datetime(2024, 1, 31, tzinfo=dt.timezone.utc)
+    empty = {f.name: None for f in schemas.VIDEOS.fields}
+    stored = spark.createDataFrame([{**empty, "video_id": k, "like_count": 1000, "frames_processed_at": marker}
+                                    for k in stored_keys], schemas.VIDEOS)
+    batch_schema = StructType(list(schemas.VIDEOS.fields[:-1])).add("fetched_at", TimestampType())
+    # Distinct fetch times per key, so the winner is unique.
+    seen, rows = set(), []
+    for key, day, likes in batch_rows:
+        if (key, day) in seen:
+            continue
+        seen.add((key, day))
+        rows.append({**{f: None for f in batch_schema.fieldNames()}, "video_id": key, "like_count": likes,
+                     "fetched_at": base + dt.timedelta(days=day)})
+    batch = spark.createDataFrame(rows, batch_schema)
+    out = {r.video_id: (r.like_count, r.frames_processed_at) for r in merge.upsert_videos(stored, batch).collect()}
+    want = {k: (1000, marker.replace(tzinfo=None)) for k in stored_keys}
+    for key in {r["video_id"] for r in rows}:
+        winner = max((r for r in rows if r["video_id"] == key), key=lambda r: r["fetched_at"])
+        want[key] = (winner["like_count"], marker.replace(tzinfo=None) if key in stored_keys else None)
+    assert out == want
+    again = merge.upsert_videos(merge.upsert_videos(stored, batch), batch)
+    assert {r.video_id: (r.like_count, r.frames_processed_at) for r in again.collect()} == want
+
+
+def test_dedup_report_lists_every_later_arrival(spark):
+    import datetime as dt
+
+    from clipyard.sources.videos import dedup_report
+
+    t = [dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc) for d in (1, 2, 3)]
+    batch = spark.createDataFrame([("x", t[0]), ("x", t[0]), ("x", t[2]), ("y", t[1]), ("z", t[1]), ("z", t[0])],
+                                  "id string, fetched_at timestamp")
+    kept, report = dedup_report(batch, "id", "fetched_at")
+    assert sorted((r.id, r.fetched_at.day) for r in kept.collect()) == [("x", 1), ("y", 2), ("z", 1)]
+    assert sorted((r.id, r.fetched_at.day, r.n_dropped) for r in report.collect()) == [("x", 1, 1), ("x", 3, 1), ("z", 2, 1)]
