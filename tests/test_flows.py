@@ -73,3 +73,30 @@ def test_transcript_run_with_a_speech_model(spark, odd_dir):
     points = run.tables["transcript_chunks"]
     assert points.count() == appended.count()
     assert {r.text for r in points.collect()} == {"hello world"}
+
+
+def test_download_run_stores_media_for_fetched_videos(spark, odd_dir):
+    from clipyard.plans import media as mj
+
+    t = Tables(spark, odd_dir)
+    root = tempfile.mkdtemp(prefix="flow-media-")
+    staging = os.path.join(root, "staging")
+    os.makedirs(staging)
+
+    def fetch(routes):
+        rows = []
+        for i, r in enumerate(routes.select("video_id").distinct().collect()):
+            path = os.path.join(staging, f"dl-{i}.mp4")
+            with open(path, "wb") as fh:
+                fh.write(b"media bytes")  # made up for the test: a downloaded file
+            rows.append((r.video_id, "mp4", path))
+        staged = spark.createDataFrame(rows, "video_id string, ext string, staged_path string")
+        stored = mj.store_media(staged, t.media_files, os.path.join(root, "store"))
+        return stored.where("error IS NULL").drop("error")
+
+    run = flows.download_videos_run(t, f"{root}/run", fetch_media=fetch)
+    fetched = {r.video_id for r in run.tables["routes"].where("action = 'fetch_media'").collect()}
+    written = {r.video_id: r.storage_uri for r in run.tables["videos"].where(F.col("video_id").isin(list(fetched) or ["-"]))
+               .collect()}
+    assert fetched and written
+    assert all(uri.startswith(os.path.join(root, "store", "videos")) for uri in written.values())
