@@ -39,12 +39,15 @@ def get_session(master: str | None = None, app_name: str = "clipyard",
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there; it is used as is. Only when the setting is
-    absent (a local session) is a fresh private folder made and recorded, so that
-    ``DataFrame.checkpoint`` and the written intermediate tables have somewhere to go.
+    A cluster names a shared folder there; it is used as is. Only a local session without
+    the setting gets a fresh private folder, recorded in the session, so that
+    ``DataFrame.checkpoint`` and the written intermediate tables have somewhere to go; a
+    cluster session without it is refused rather than writing to one machine's disk.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         current = tempfile.mkdtemp(prefix="clipyard-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
