@@ -51,6 +51,7 @@ def _kth_values(df: DataFrame, col: str, ranks: list[int], lo: float, hi: float)
         hist = (tagged.groupBy("r", bin_.alias("bin"))
                 .agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("mn"), F.max(x).alias("mx"))
                 .collect())
+        finals: dict[tuple[float, float], list[tuple[int, int]]] = {}
         for r in open_ranks:
             rows = sorted((h for h in hist if h["r"] == r), key=lambda h: h["bin"])
             seen = state[r][2]
@@ -59,22 +60,33 @@ def _kth_values(df: DataFrame, col: str, ranks: list[int], lo: float, hi: float)
                     if row["mn"] == row["mx"]:
                         result[r] = row["mn"]
                     elif row["n"] <= FINAL_VALUES:
-                        values = (df.where((x >= row["mn"]) & (x <= row["mx"]))
-                                  .groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-                                  .orderBy("v").collect())
-                        acc = seen
-                        for v in values:
-                            if acc + v["n"] > r:
-                                result[r] = v["v"]
-                                break
-                            acc += v["n"]
+                        finals.setdefault((row["mn"], row["mx"]), []).append((r, seen))
                     else:
                         state[r] = (row["mn"], row["mx"], seen)
                     break
                 seen += row["n"]
+        if finals:
+            _resolve_final_bins(df, x, finals, result)
     return result
 
 
+def _resolve_final_bins(df: DataFrame, x, finals: dict, result: dict) -> None:
+    """Read off ranks inside small bins: one grouped pass gathers every bin's value counts."""
+    bounds = list(finals)
+    tags = F.array(*[F.when((x >= F.lit(mn)) & (x <= F.lit(mx)), F.lit(i)) for i, (mn, mx) in enumerate(bounds)])
+    counts = (df.select(x.alias("v"), F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("bin"))
+              .groupBy("bin", "v").agg(F.count(F.lit(1)).alias("n")).collect())
+    for i, key in enumerate(bounds):
+        values = sorted((c["v"], c["n"]) for c in counts if c["bin"] == i)
+        for r, seen in finals[key]:
+            acc = seen
+            for v, n in values:
+                if acc + n > r:
+                    result[r] = v
+                    break
+                acc += n
+
+
 def exact_quantiles(df: DataFrame, col: str, qs: list[float]) -> list[float | None]:
     """Exact linear-interpolated quantiles ``qs`` of the non-null values of ``col``."""
     x = F.col(col).cast("double")

@@ -247,3 +247,26 @@ def test_dedup_report_lists_every_later_arrival(spark):
     kept, report = dedup_report(batch, "id", "fetched_at")
     assert sorted((r.id, r.fetched_at.day) for r in kept.collect()) == [("x", 1), ("y", 2), ("z", 1)]
     assert sorted((r.id, r.fetched_at.day, r.n_dropped) for r in report.collect()) == [("x", 1, 1), ("x", 3, 1), ("z", 2, 1)]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.integers(-50, 50), min_size=1, max_size=300),
+       st.lists(st.floats(0, 1), min_size=1, max_size=4))
+def test_exact_quantiles_match_numpy(spark, values, qs):
+    from clipyard.operators import quantiles
+
+    df = spark.createDataFrame([(float(v) / 7,) for v in values], "x double")
+    got = quantiles.exact_quantiles(df, "x", qs)
+    want = np.quantile(np.array(values, dtype=np.float64) / 7, qs)
+    assert got == pytest.approx(list(want), rel=1e-12, abs=1e-12)
+
+
+def test_exact_quantiles_refine_large_bins(spark, monkeypatch):
+    from clipyard.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "FINAL_VALUES", 5)
+    monkeypatch.setattr(quantiles, "BINS", 4)
+    values = [i * 0.37 % 11 for i in range(500)] + [3.0] * 200
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    qs = [0.005, 0.3, 0.5, 0.995]
+    assert quantiles.exact_quantiles(df, "x", qs) == pytest.approx(list(np.quantile(values, qs)), rel=1e-12)
