@@ -26,7 +26,7 @@ from clipyard.operators import merge, routing
 from clipyard.operators import models as ml
 from clipyard.operators import transcripts as tr
 from clipyard.operators import worklists as wl
-from clipyard.plans.storage import run_root, write_observed, write_version, write_versions
+from clipyard.plans.storage import run_root, write_keyed_version, write_observed, write_version, write_versions
 from clipyard.sources import channels as ch
 from clipyard.sources import videos as vi
 from clipyard.sources.tables import Tables
@@ -64,12 +64,15 @@ def _routed_video_batch(routes: DataFrame, video_infos: DataFrame, media: DataFr
 
 def download_videos_run(t: Tables, root: str | None = None, as_of: dt.datetime = wl.AS_OF,
                         days: int = wl.STALE_AFTER_DAYS, per_channel: int = 5,
-                        limit: float | None = wl.DURATION_LIMIT_SECONDS, fetch_media=None) -> FlowResult:
+                        limit: float | None = wl.DURATION_LIMIT_SECONDS, fetch_media=None,
+                        keyed_buckets: int | None = None) -> FlowResult:
     """Run the ingest flow over the tables of ``t``.
 
     ``fetch_media`` is an optional callable ``(routes DataFrame) -> manifest rows`` that
     downloads and stores media for ``fetch_media`` videos (see :mod:`clipyard.plans.media`);
-    its manifest rows are appended to the media manifest.
+    its manifest rows are appended to the media manifest. With ``keyed_buckets`` the new
+    video and channel tables are also saved bucketed by key (see :mod:`clipyard.plans.keyed`),
+    so the next run's upserts read them without a shuffle.
     """
     spark = t.spark
     out = FlowResult(run_root(spark, "download_videos_run", root))
@@ -105,6 +108,9 @@ def download_videos_run(t: Tables, root: str | None = None, as_of: dt.datetime =
         merge.mark_channels_processed(channels, stale, as_of), f"{out.root}/channels", schemas.CHANNELS,
         marked=F.count(F.when(F.col("videos_last_processed") == F.lit(as_of).cast("timestamp"), 1)))
     out.counts.update(channel_rows=metrics["rows"], channels_marked=metrics["marked"])
+    if keyed_buckets:
+        videos = write_keyed_version(videos, f"{out.root}/videos_keyed", "video_id", keyed_buckets, schemas.VIDEOS)
+        marked = write_keyed_version(marked, f"{out.root}/channels_keyed", "id", keyed_buckets, schemas.CHANNELS)
     out.tables.update(channels=marked, videos=videos, routes=routes)
     return out
 

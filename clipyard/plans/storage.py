@@ -80,3 +80,23 @@ def write_versions(frames: dict[str, DataFrame], root: str, threads: int = 4) ->
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
         futures = {name: pool.submit(write_version, df, f"{root}/{name}") for name, df in frames.items()}
         return {name: f.result() for name, f in futures.items()}
+
+
+def write_keyed_version(df: DataFrame, path: str, key: str, buckets: int,
+                        schema: StructType | None = None) -> DataFrame:
+    """Like :func:`write_version`, but bucketed and sorted by ``key`` and registered in the catalog.
+
+    The catalog name is derived from the location, so a rerun that finds the finished write
+    registers the same files again instead of writing them twice.
+    """
+    import hashlib
+
+    from clipyard.plans import keyed
+
+    spark = df.sparkSession
+    name = "clipyard_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    if _exists(spark, f"{path}/_SUCCESS"):
+        return keyed.register_keyed(spark, name, path, schema or df.schema, key, buckets)
+    return keyed.save_keyed(df, name, path, key, buckets)
