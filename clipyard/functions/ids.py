@@ -3,8 +3,8 @@
 ``seconds`` is written the way Python prints a float: the shortest text that reads back
 as the same double, in fixed notation with at least one fractional digit between 1e-4 and
 1e16, otherwise in exponent form such as ``1e-05`` or ``1.5e+16``. Spark's double-to-string
-cast already gives that text inside [1e-3, 1e7); outside it Spark prints Java's exponent
-form, which :func:`float_text` rewrites. Everything stays a native expression.
+cast already gives that text inside [1e-3, 1e7); outside it :func:`float_text` rebuilds it.
+Everything stays a native expression.
 """
 
 from pyspark.sql import Column
@@ -17,16 +17,28 @@ URL_NAMESPACE_HEX = "6ba7b8119dad11d180b400c04fd430c8"
 def float_text(x: Column) -> Column:
     """Python's ``repr`` of a double, as a native expression.
 
-    Higher-order lambdas bind each intermediate value once, which keeps the generated
-    code small; the rewrite runs only for Java's exponent form ``d.dddEn``.
+    Spark's cast already gives Python's text inside [1e-3, 1e7). Elsewhere it prints Java's
+    exponent form, whose digits are not always the shortest on older JVMs, so the digits
+    come instead from the shortest correctly rounded ``%.Ne`` text that reads back as the
+    same double (what ``repr`` prints), then placed in Python's fixed or exponent layout.
+    Higher-order lambdas bind each intermediate value once; this branch runs only for
+    values outside [1e-3, 1e7).
     """
+    def shortest(v: Column) -> Column:
+        texts = F.transform(F.sequence(F.lit(0), F.lit(16)), lambda p: F.call_function(
+            "format_string", F.concat(F.lit("%."), p.cast("string"), F.lit("e")), v))
+        return F.filter(texts, lambda t: t.cast("double") == v)[0]
+
     def rewrite(s: Column) -> Column:
-        parts = F.struct(
-            F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit("")).alias("sign"),
-            F.substring_index(s, "E", -1).cast("int").alias("e"),
-            F.coalesce(F.nullif(F.regexp_replace(F.regexp_replace(F.substring_index(s, "E", 1), "[-.]", ""),
-                                                 "0+$", ""), F.lit("")), F.lit("0")).alias("d"))
-        return F.when(F.instr(s, "E") == 0, s).otherwise(F.transform(F.array(parts), _python_form)[0])
+        def parts(sci: Column) -> Column:
+            digits = F.regexp_replace(F.regexp_replace(F.substring_index(sci, "e", 1), "[-.]", ""), "0+$", "")
+            return F.struct(
+                F.when(sci.startswith("-"), F.lit("-")).otherwise(F.lit("")).alias("sign"),
+                F.substring_index(sci, "e", -1).cast("int").alias("e"),
+                F.coalesce(F.nullif(digits, F.lit("")), F.lit("0")).alias("d"))
+
+        exponent_form = F.transform(F.array(shortest(x)), lambda sci: _python_form(parts(sci)))[0]
+        return F.when(F.instr(s, "E") == 0, s).otherwise(exponent_form)
 
     return F.transform(F.array(x.cast("string")), rewrite)[0]
 

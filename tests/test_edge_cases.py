@@ -74,7 +74,8 @@ def test_point_ids(spark, seconds, expected):
 
 
 def test_float_text_matches_python(spark):
-    values = [0.0, 3.0, 0.1, 1e-5, 5e-4, 1e7, 123456789.125, 1.5e16, 2.5e-7, -3.25, 1e15]
+    values = [0.0, 3.0, 0.1, 1e-5, 5e-4, 1e7, 123456789.125, 1.5e16, 2.5e-7, -3.25, 1e15,
+              5.911534350013039e-4, 2544586099.34608, 6.384713381046937e16, 1e23, 2.82879384806159e17]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     assert [r[0] for r in df.select(float_text(F.col("x"))).collect()] == [repr(v) for v in values]
 
