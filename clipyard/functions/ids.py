@@ -29,18 +29,16 @@ def float_text(x: Column) -> Column:
             "format_string", F.concat(F.lit("%."), p.cast("string"), F.lit("e")), v))
         return F.filter(texts, lambda t: t.cast("double") == v)[0]
 
-    def rewrite(s: Column) -> Column:
-        def parts(sci: Column) -> Column:
-            digits = F.regexp_replace(F.regexp_replace(F.substring_index(sci, "e", 1), "[-.]", ""), "0+$", "")
-            return F.struct(
-                F.when(sci.startswith("-"), F.lit("-")).otherwise(F.lit("")).alias("sign"),
-                F.substring_index(sci, "e", -1).cast("int").alias("e"),
-                F.coalesce(F.nullif(digits, F.lit("")), F.lit("0")).alias("d"))
+    def parts(sci: Column) -> Column:
+        digits = F.regexp_replace(F.regexp_replace(F.substring_index(sci, "e", 1), "[-.]", ""), "0+$", "")
+        return F.struct(
+            F.when(sci.startswith("-"), F.lit("-")).otherwise(F.lit("")).alias("sign"),
+            F.substring_index(sci, "e", -1).cast("int").alias("e"),
+            F.coalesce(F.nullif(digits, F.lit("")), F.lit("0")).alias("d"))
 
-        exponent_form = F.transform(F.array(shortest(x)), lambda sci: _python_form(parts(sci)))[0]
-        return F.when(F.instr(s, "E") == 0, s).otherwise(exponent_form)
-
-    return F.transform(F.array(x.cast("string")), rewrite)[0]
+    text = x.cast("string")
+    exponent_form = F.transform(F.array(shortest(x)), lambda sci: _python_form(parts(sci)))[0]
+    return F.when(F.instr(text, "E") == 0, text).otherwise(exponent_form)
 
 
 def _python_form(p: Column) -> Column:
