@@ -59,7 +59,7 @@ def select_terms(rows: np.ndarray, buckets: np.ndarray, label: np.ndarray, most:
 
 
 def fit(rows: np.ndarray, buckets: np.ndarray, label: np.ndarray, most_terms: int = 512, rank: int = 4,
-        epochs: int = 100, rate: float = 0.03, decay: float = 1e-3, seed: int = 7) -> FactorizationMachine:
+        epochs: int = 100, rate: float = 0.03, decay: float = 3e-4, seed: int = 7) -> FactorizationMachine:
     """Fit on texts given as (row, bucket) pairs by full-batch Adam on the logistic loss.
 
     Both labels weigh the same in the loss, however rare one is, so that rare toxic texts are not missed.
