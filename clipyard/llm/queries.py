@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.llm import decontaminate, mixing, pii, secrets, simhash, topk, toxicity, url_filters, warc
+from clipyard.llm import decontaminate, mixing, pii, repeats, secrets, simhash, topk, toxicity, url_filters, warc
 from clipyard.llm.text import count_kind, spans_text
 from clipyard.session import ship_package
 from clipyard.sources.tables import table_path
@@ -49,6 +49,14 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
         digest(spans_text(shaped)).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
 
 
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that earlier documents have."""
+    found = repeats.remove_repeats(read(spark, folder, "documents"), length=50)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_derivatives(spark: SparkSession, folder: str) -> DataFrame:
     """Metadata and plain-text WARC records of every fetched page."""
     return warc.derivatives(warc.responses(read(spark, folder, "pages")))
