@@ -1,7 +1,10 @@
 """Remove text that an earlier document already has, by the byte and across the whole corpus.
 
-Every string of ``length`` bytes holds an anchor, a short substring picked by its hash alone, so equal
-strings hold equal anchors. The surroundings of anchors that several documents have meet in one task,
+Texts are cut into blocks where their content says so, and a block equal to one of an earlier document
+is removed at once: whatever it could tell later documents, the earlier block does.
+
+In the rest, every string of ``length`` bytes holds an anchor, a short substring picked by its hash
+alone, so equal strings hold equal anchors. The surroundings of anchors that several documents have meet in one task,
 which sorts their suffixes and finds common prefixes on the Burrows-Wheeler transform: intervals of
 suffixes are extended backward breadth-first, so prefixes come by increasing length, and the search
 stops at ``length``. Suffixes still in one interval then start with the same string.
@@ -15,7 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
+
+from clipyard.llm.components import saved
 
 #: Bytes of an anchor, and most bytes of surroundings indexed at once.
 ANCHOR = 20
@@ -50,6 +55,36 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     return place, hashes[place].view(np.int64)
 
 
+def blocks(text: bytes, length: int) -> list[tuple[int, int]]:
+    """``(start, end)`` of the blocks of a text, about 512 bytes each.
+
+    A block runs ``length - 1`` bytes into the next one, so every string of ``length`` bytes is in the
+    block in which it starts.
+    """
+    if len(text) < length:
+        return []
+    hashes = np.ndarray((len(text) - 7,), "<u8", text, 0, (1,)) * ODD[0]
+    cuts = np.flatnonzero(hashes >> np.uint64(55) == 0)
+    # long runs of one character must not be cut at every byte
+    cuts = cuts[(np.diff(cuts, prepend=0) > 64) & (cuts <= len(text) - length)].tolist()
+    return list(zip([0, *cuts], [*(c + length - 1 for c in cuts), len(text)]))
+
+
+def open_slices(text: bytes, covered: pa.ListScalar, length: int) -> Iterator[tuple[int, bytes]]:
+    """``(start, bytes)`` of the stretches of a text outside its ``covered`` blocks, given by their starts."""
+    gone = set(covered.as_py() or ())
+    begin = None
+    for start, end in blocks(text, length):
+        if start in gone:
+            if begin is not None:
+                yield begin, text[begin:start + length - 1]
+            begin = None
+        elif begin is None:
+            begin = start
+    if begin is not None:
+        yield begin, text[begin:]
+
+
 def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of the cyclic ``text`` sorted by at least ``depth`` bytes, and the rank of each; equal ones share it."""
     padded = np.concatenate([text, text[:8]]) if len(text) >= 8 else np.resize(text, len(text) + 8)
@@ -89,13 +124,15 @@ def common_prefix_classes(text: np.ndarray, length: int) -> tuple[np.ndarray, np
     return order, parted
 
 
-def surroundings(text: bytes, wanted: np.ndarray, length: int) -> Iterator[tuple[int, int, bytes]]:
-    """``(anchor, start, bytes)`` around each wanted anchor: all strings of ``length`` bytes that hold it."""
-    place, hashes = anchors(text, length)
-    kept = np.isin(hashes, wanted)
-    for at, anchor in zip(place[kept].tolist(), hashes[kept].tolist()):
-        start = max(0, at + ANCHOR - length)
-        yield anchor, start, text[start:at + length]
+def surroundings(text: bytes, covered: pa.ListScalar, wanted: np.ndarray,
+                 length: int) -> Iterator[tuple[int, int, bytes]]:
+    """``(anchor, start, bytes)`` around each wanted anchor: all open strings of ``length`` bytes that hold it."""
+    for begin, part in open_slices(text, covered, length):
+        place, hashes = anchors(part, length)
+        kept = np.isin(hashes, wanted)
+        for at, anchor in zip(place[kept].tolist(), hashes[kept].tolist()):
+            start = max(0, at + ANCHOR - length)
+            yield anchor, begin + start, part[start:at + length]
 
 
 def first_owners(parts: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,10 +149,10 @@ def first_owners(parts: list[bytes], ids: np.ndarray, length: int) -> tuple[np.n
     return part[whole], offset[whole], owners[whole]
 
 
-def _removed(spans: list[dict]) -> list[tuple[int, int]]:
+def _removed(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The spans, joined where they touch."""
     out: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans):
+    for start, end in sorted(spans):
         if out and start <= out[-1][1]:
             out[-1] = (out[-1][0], max(end, out[-1][1]))
         else:
@@ -135,13 +172,30 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     # one exchange of the texts by key serves all joins
     texts = docs.select(F.coalesce(key, F.lit(-NONE)).cast("long").alias("id"), F.col(key).alias("key"),
                         F.col(text).cast("binary").alias("text"))
+    named = texts.where(F.col("id") > -NONE).select("id", "text")
     out = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("known", pa.bool_())])
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(xxh3_128_digest(value[a:b]), id_, a)
+                    for id_, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+                    for a, b in blocks(value or b"", length)]
+            if rows:
+                yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["digest", "id", "at"])
+
+    cuts = named.mapInArrow(cut, "digest binary, id long, at long")
+    first = cuts.groupBy("digest").agg(F.min("id").alias("first"))
+    covered = saved(cuts.join(first, "digest").where("first < id").groupBy("id").agg(F.collect_list("at").alias("covered")),
+                    "covered_blocks")
+    rest = texts.join(covered, "id", "left")
+
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            found = [np.unique(anchors(value.as_py() or b"", length)[1]) for value in batch.column(1)]
-            hashes, owner = np.concatenate(found), np.repeat(ids, [len(f) for f in found])
+            found = [np.unique(np.concatenate([np.zeros(0, np.int64), *(
+                anchors(part, length)[1] for _, part in open_slices(value.as_py() or b"", gone, length))]))
+                for value, gone in zip(batch.column(1), batch.column(2))]
+            hashes = np.concatenate([np.zeros(0, np.int64), *found])
+            owner = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
             order = np.argsort(hashes, kind="stable")
             hashes, owner = hashes[order], owner[order]
             head = np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(hashes)]
@@ -152,19 +206,20 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                                    pa.array(np.concatenate([owner, np.full(tell.sum(), -NONE)])),
                                    pa.array(np.concatenate([shared, np.zeros(tell.sum(), bool)]))], schema=out)
 
-    marked = texts.where(F.col("id") > -NONE).select("id", "text").mapInArrow(mark, "anchor long, id long, known boolean")
+    marked = (rest.where(F.col("id") > -NONE).select("id", "text", "covered")
+              .mapInArrow(mark, "anchor long, id long, known boolean"))
     own = F.when(F.col("known"), F.col("id")).otherwise(F.lit(-NONE))
-    shared = (marked.withColumn("n", F.count("*").over(Window.partitionBy("anchor", own)))
-              .where((F.col("known") | (F.col("n") > 1)) & (F.col("id") > -NONE))
-              .groupBy("id").agg(F.collect_list("anchor").alias("anchors")))
-    candidates = texts.join(shared, "id").select("id", "text", "anchors")
+    shared = saved(marked.withColumn("n", F.count("*").over(Window.partitionBy("anchor", own)))
+                   .where((F.col("known") | (F.col("n") > 1)) & (F.col("id") > -NONE))
+                   .groupBy("id").agg(F.collect_list("anchor").alias("anchors")), "shared_anchors")
+    candidates = rest.join(shared, "id").select("id", "text", "covered", "anchors")
 
-    def cut(batches: Iterator[pa.RecordBatch], occurrences: bool) -> Iterator[pa.RecordBatch]:
+    def surround(batches: Iterator[pa.RecordBatch], occurrences: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first: dict[tuple[int, bytes], int] = {}
             rows = []
-            for id_, value, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                for anchor, start, part in surroundings(value.as_py(), wanted.values.to_numpy(), length):
+            for id_, value, gone, wanted in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
+                for anchor, start, part in surroundings(value.as_py(), gone, wanted.values.to_numpy(), length):
                     if occurrences:
                         rows.append((anchor, xxh3_64_intdigest(part) - (1 << 63), id_, start))
                     elif first.get((anchor, part), NONE) > id_:
@@ -200,19 +255,20 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         if group:
             yield from owners(group)
 
-    owned = (candidates.mapInArrow(lambda b: cut(b, False), "anchor long, part binary, id long")
+    owned = (candidates.mapInArrow(lambda b: surround(b, False), "anchor long, part binary, id long")
              .repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(index, "anchor long, part long, start long, end long, owner long"))
-    spans = (candidates.mapInArrow(lambda b: cut(b, True), "anchor long, part long, id long, at long")
+    spans = (candidates.mapInArrow(lambda b: surround(b, True), "anchor long, part long, id long, at long")
              .join(owned, ["anchor", "part"]).where("owner < id")
              .groupBy("id").agg(F.collect_list(F.struct((F.col("at") + F.col("start")).alias("start"),
                                                         (F.col("at") + F.col("end")).alias("end"))).alias("spans")))
 
-    def keep(value: pa.Array, found: pa.Array) -> pa.Array:
+    def keep(value: pa.Array, covered: pa.Array, found: pa.Array) -> pa.Array:
         rows = []
-        for text_, own in zip(value, found):
-            whole = text_.as_py() or b""
-            removed = _removed(own.as_py() or [])
+        for text_, gone, own in zip(value, covered, found):
+            whole, starts = text_.as_py() or b"", set(gone.as_py() or ())
+            removed = _removed([(a, b) for a, b in blocks(whole, length) if a in starts]
+                               + [(s["start"], s["end"]) for s in own.as_py() or ()])
             cuts = [0, *(at for span in removed for at in span), len(whole)]
             rows.append({"kept": b"".join(whole[a:b] for a, b in zip(cuts[::2], cuts[1::2])),
                          "spans": [{"start": a, "end": b} for a, b in removed], "n_bytes": len(whole)})
@@ -220,5 +276,5 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         return pa.array(rows, pa.struct([("kept", pa.binary()), ("spans", pa.list_(span)), ("n_bytes", pa.int64())]))
 
     result = F.arrow_udf(keep, "struct<kept:binary,spans:array<struct<start:long,end:long>>,n_bytes:long>")
-    return (texts.join(spans, "id", "left").select("key", result.asNondeterministic()("text", "spans").alias("result"))
+    return (rest.join(spans, "id", "left").select("key", result.asNondeterministic()("text", "covered", "spans").alias("result"))
             .select(F.col("key").alias(key), "result.*"))
