@@ -12,6 +12,7 @@ stops at ``length``. Suffixes still in one interval then start with the same str
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -135,18 +136,32 @@ def surroundings(text: bytes, covered: pa.ListScalar, wanted: np.ndarray,
             yield anchor, begin + start, part[start:at + length]
 
 
-def first_owners(parts: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(part, offset, owner)``: the smallest id among the parts that hold the string at each offset."""
+def digest(part: bytes) -> int:
+    return xxh3_64_intdigest(part) - (1 << 63)
+
+
+def first_owners(parts: list[bytes], first: np.ndarray, last: np.ndarray,
+                 length: int) -> Iterator[tuple[int, int, int, int]]:
+    """``(part, start, end, owner)``: stretches of the parts that several ids have, with the smallest of these.
+
+    A part stands for all texts that hold it; ``first`` and ``last`` are their smallest and largest id.
+    """
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
     begin = np.cumsum(sizes) - sizes
     order, parted = common_prefix_classes(np.frombuffer(b"".join(parts), np.uint8), length)
     part = np.repeat(np.arange(len(parts)), sizes)
     offset = np.arange(len(part)) - begin[part]
     whole = offset + length <= sizes[part]
-    owner = np.minimum.reduceat(np.where(whole, ids[part], NONE)[order], np.flatnonzero(parted))
-    owners = np.empty(len(part), np.int64)
-    owners[order] = owner[np.cumsum(parted) - 1]
-    return part[whole], offset[whole], owners[whole]
+    heads, interval = np.flatnonzero(parted), np.empty(len(part), np.int64)
+    interval[order] = np.cumsum(parted) - 1
+    owner = np.minimum.reduceat(np.where(whole, first[part], NONE)[order], heads)[interval]
+    shared = whole & (owner < np.maximum.reduceat(np.where(whole, last[part], -NONE)[order], heads)[interval])
+    part, offset, owner = part[shared], offset[shared], owner[shared]
+    head = np.ones(len(part), bool)
+    head[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1]) | (offset[1:] != offset[:-1] + 1)
+    head = np.flatnonzero(head)
+    tail = np.append(head[1:], len(part))[:len(head)] - 1
+    return zip(part[head].tolist(), offset[head].tolist(), (offset[tail] + length).tolist(), owner[head].tolist())
 
 
 def _removed(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -170,9 +185,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     nothing is removed on their account.
     """
     # one exchange of the texts by key serves all joins
-    texts = docs.select(F.coalesce(key, F.lit(-NONE)).cast("long").alias("id"), F.col(key).alias("key"),
-                        F.col(text).cast("binary").alias("text"))
+    texts = docs.select(F.coalesce(key, F.lit(-NONE)).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     named = texts.where(F.col("id") > -NONE).select("id", "text")
+    owned_type = pa.schema([(name, pa.int64()) for name in ("anchor", "part", "start", "end", "owner")])
     out = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("known", pa.bool_())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,10 +206,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(np.concatenate([np.zeros(0, np.int64), *(
-                anchors(part, length)[1] for _, part in open_slices(value.as_py() or b"", gone, length))]))
-                for value, gone in zip(batch.column(1), batch.column(2))]
-            hashes = np.concatenate([np.zeros(0, np.int64), *found])
+            none = np.zeros(0, np.int64)
+            found = [np.unique(np.concatenate([none, *(anchors(part, length)[1] for _, part in
+                                                       open_slices(value.as_py() or b"", gone, length))]))
+                     if id_ > -NONE else none for id_, value, gone in zip(batch.column(0).to_pylist(), *batch.columns[1:])]
+            hashes = np.concatenate([none, *found])
             owner = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
             order = np.argsort(hashes, kind="stable")
             hashes, owner = hashes[order], owner[order]
@@ -206,8 +222,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                                    pa.array(np.concatenate([owner, np.full(tell.sum(), -NONE)])),
                                    pa.array(np.concatenate([shared, np.zeros(tell.sum(), bool)]))], schema=out)
 
-    marked = (rest.where(F.col("id") > -NONE).select("id", "text", "covered")
-              .mapInArrow(mark, "anchor long, id long, known boolean"))
+    marked = rest.mapInArrow(mark, "anchor long, id long, known boolean")
     own = F.when(F.col("known"), F.col("id")).otherwise(F.lit(-NONE))
     shared = saved(marked.withColumn("n", F.count("*").over(Window.partitionBy("anchor", own)))
                    .where((F.col("known") | (F.col("n") > 1)) & (F.col("id") > -NONE))
@@ -216,46 +231,49 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     def surround(batches: Iterator[pa.RecordBatch], occurrences: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first: dict[tuple[int, bytes], int] = {}
+            found: dict[tuple[int, bytes], tuple[int, int]] = {}
             rows = []
             for id_, value, gone, wanted in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
                 for anchor, start, part in surroundings(value.as_py(), gone, wanted.values.to_numpy(), length):
                     if occurrences:
-                        rows.append((anchor, xxh3_64_intdigest(part) - (1 << 63), id_, start))
-                    elif first.get((anchor, part), NONE) > id_:
-                        first[anchor, part] = id_
-            rows = rows if occurrences else [(anchor, part, id_) for (anchor, part), id_ in first.items()]
-            names = ["anchor", "part", "id", "at"] if occurrences else ["anchor", "part", "id"]
+                        rows.append((anchor, digest(part), id_, start))
+                    else:
+                        first, last = found.get((anchor, part), (id_, id_))
+                        found[anchor, part] = min(first, id_), max(last, id_)
+            rows = rows if occurrences else [(*name, *ids) for name, ids in found.items()]
+            names = ["anchor", "part", "id", "at"] if occurrences else ["anchor", "part", "first", "last"]
             if rows:
                 yield pa.record_batch([pa.array(c) for c in zip(*rows)], names)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def owners(group: list[tuple[int, bytes, int]]) -> Iterator[pa.RecordBatch]:
-            first: dict[tuple[int, bytes], int] = {}
-            for anchor, part, id_ in group:
-                first[anchor, part] = min(id_, first.get((anchor, part), NONE))
-            names = list(first)
-            part, offset, owner = first_owners([p for _, p in names], np.fromiter(first.values(), np.int64), length)
-            head = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])]))
-            last = np.append(head[1:], len(part)) - 1
-            anchor = np.array([a for a, _ in names])
-            digest = np.array([xxh3_64_intdigest(p) - (1 << 63) for _, p in names])
-            yield pa.record_batch([pa.array(x) for x in (anchor[part[head]], digest[part[head]], offset[head],
-                                                         offset[last] + length, owner[head])],
-                                  ["anchor", "part", "start", "end", "owner"])
+        def owners(group: list[tuple[int, bytes, int, int]]) -> pa.RecordBatch:
+            found: dict[tuple[int, bytes], tuple[int, int]] = {}
+            for anchor, part, first, last in group:
+                low, high = found.get((anchor, part), (first, last))
+                found[anchor, part] = min(low, first), max(high, last)
+            # surroundings that are the only ones of their anchor have nothing to be compared with
+            several = Counter(anchor for anchor, _ in found)
+            rows = [(a, digest(p), 0, len(p), ids[0]) for (a, p), ids in found.items() if several[a] == 1 and ids[0] < ids[1]]
+            compared = [(a, p, *ids) for (a, p), ids in found.items() if several[a] > 1]
+            if compared:
+                anchor, parts, first, last = zip(*compared)
+                runs = first_owners(list(parts), np.array(first), np.array(last), length)
+                rows += [(anchor[i], digest(parts[i]), start, end, owner) for i, start, end, owner in runs]
+            return pa.record_batch([pa.array(c, kind.type) for c, kind in zip(zip(*rows), owned_type)] if rows else
+                                   [pa.array([], kind.type) for kind in owned_type], schema=owned_type)
 
         group, size = [], 0
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
                 if size >= BLOCK_BYTES and row[0] != group[-1][0]:
-                    yield from owners(group)
+                    yield owners(group)
                     group, size = [], 0
                 group.append(row)
                 size += len(row[1])
         if group:
-            yield from owners(group)
+            yield owners(group)
 
-    owned = (candidates.mapInArrow(lambda b: surround(b, False), "anchor long, part binary, id long")
+    owned = (candidates.mapInArrow(lambda b: surround(b, False), "anchor long, part binary, first long, last long")
              .repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(index, "anchor long, part long, start long, end long, owner long"))
     spans = (candidates.mapInArrow(lambda b: surround(b, True), "anchor long, part long, id long, at long")
@@ -276,5 +294,5 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         return pa.array(rows, pa.struct([("kept", pa.binary()), ("spans", pa.list_(span)), ("n_bytes", pa.int64())]))
 
     result = F.arrow_udf(keep, "struct<kept:binary,spans:array<struct<start:long,end:long>>,n_bytes:long>")
-    return (rest.join(spans, "id", "left").select("key", result.asNondeterministic()("text", "covered", "spans").alias("result"))
-            .select(F.col("key").alias(key), "result.*"))
+    return (rest.join(spans, "id", "left").select("id", result.asNondeterministic()("text", "covered", "spans").alias("result"))
+            .select(F.when(F.col("id") > -NONE, F.col("id")).cast(docs.schema[key].dataType).alias(key), "result.*"))
