@@ -48,10 +48,11 @@ class FactorizationMachine:
 
 def select_terms(rows: np.ndarray, buckets: np.ndarray, label: np.ndarray, most: int) -> np.ndarray:
     """The ``most`` buckets whose presence depends most on the label (chi-square), in ascending order."""
-    names, column = np.unique(buckets, return_inverse=True)
     n, positive = len(label), label.sum()
-    present = np.bincount(column, minlength=len(names)).astype(float)
-    both = np.bincount(column, label[rows], len(names))
+    present = np.bincount(buckets)
+    names = np.flatnonzero(present)
+    both = np.bincount(buckets[label[rows] > 0], minlength=len(present))[names]
+    present = present[names]
     expected = present * positive / n
     spread = expected * (1 - positive / n) * (1 - present / n) + 1e-9
     score = np.where(present >= min(3, n), (both - expected) ** 2 / spread, 0.0)
@@ -68,9 +69,8 @@ def fit(rows: np.ndarray, buckets: np.ndarray, label: np.ndarray, most_terms: in
         share = float(np.clip(label.mean() if len(label) else 0.0, 1e-3, 1 - 1e-3))
         return FactorizationMachine(np.zeros(0, np.int64), np.zeros(0), np.zeros((0, rank)), np.log(share / (1 - share)))
     terms = select_terms(rows, buckets, label, most_terms)
-    column = np.searchsorted(terms, buckets)
-    kept = terms[np.minimum(column, len(terms) - 1)] == buckets
-    rows, column, n, m = rows[kept], column[kept], len(label), len(terms)
+    kept = np.isin(buckets, terms)
+    rows, column, n, m = rows[kept], np.searchsorted(terms, buckets[kept]), len(label), len(terms)
     importance = np.where(label > 0, 0.5 / label.sum(), 0.5 / (n - label.sum()))
     params = np.concatenate([[0.0], np.zeros(m), np.random.default_rng(seed).normal(0, 0.01, m * rank)])
     first, second = np.zeros_like(params), np.zeros_like(params)
@@ -108,11 +108,10 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
     hashed = F.arrow_udf(terms_of, "array<int>")
     table = (docs.select(key, text).join(F.broadcast(sample), key)
-             .select(key, "target", hashed(text).alias("terms")).toArrow()
-             .sort_by([(key, "ascending"), ("target", "ascending")]).combine_chunks())
+             .select("target", hashed(text).alias("terms")).toArrow())
     terms = table["terms"].combine_chunks() if table.num_rows else pa.array([], pa.list_(pa.int32()))
     sizes = np.diff(terms.offsets.to_numpy()) if table.num_rows else np.zeros(0, np.int64)
-    return fit(np.repeat(np.arange(table.num_rows), sizes), terms.flatten().to_numpy().astype(np.int64),
+    return fit(np.repeat(np.arange(table.num_rows, dtype=np.int32), sizes), terms.flatten().to_numpy(),
                table["target"].to_numpy().astype(float))
 
 
