@@ -47,7 +47,7 @@ def fair_cycle(shares: list[int]) -> list[list[int]]:
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, key: str = "doc_id",
-                source: str = "source", block_rows: int = 64, cycle: int = 1024, bucket_rows: int = 16_384) -> DataFrame:
+                source: str = "source", block_rows: int = 64, cycle: int = 1024, bucket_rows: int = 2_048) -> DataFrame:
     """All rows and columns of ``docs`` with ``weight``, ``block`` and ``slot``; training reads them by slot.
 
     ``weights`` maps sources to positive target weights. Without it, the weight is the square root of
