@@ -61,13 +61,13 @@ def point_id(video_id: Column, seconds: Column) -> Column:
     """UUID v5 in the URL namespace of ``<video_id>:<seconds>``, lower-case 8-4-4-4-12."""
     name = F.concat_ws(":", video_id, float_text(seconds))
     digest = F.sha1(F.concat(F.unhex(F.lit(URL_NAMESPACE_HEX)), F.encode(name, "UTF-8")))
-    variant = F.lower(F.conv(
-        (F.conv(F.substring(digest, 17, 1), 16, 10).cast("int").bitwiseAND(3).bitwiseOR(8)).cast("string"),
-        10, 16))
-    hex32 = F.concat(
-        F.substring(digest, 1, 12), F.lit("5"), F.substring(digest, 14, 3),
-        variant, F.substring(digest, 18, 15))
-    uuid_text = F.concat_ws(
-        "-", F.substring(hex32, 1, 8), F.substring(hex32, 9, 4), F.substring(hex32, 13, 4),
-        F.substring(hex32, 17, 4), F.substring(hex32, 21, 12))
-    return F.when(video_id.isNotNull() & seconds.isNotNull(), uuid_text)
+
+    def uuid_text(d: Column) -> Column:
+        # the variant keeps the low two bits of its hex digit: 0-f becomes 8, 9, a or b
+        variant = F.translate(F.substring(d, 17, 1), "0123456789abcdef", "89ab89ab89ab89ab")
+        return F.concat(
+            F.substring(d, 1, 8), F.lit("-"), F.substring(d, 9, 4), F.lit("-5"), F.substring(d, 14, 3), F.lit("-"),
+            variant, F.substring(d, 18, 3), F.lit("-"), F.substring(d, 21, 12))
+
+    # bound through a one-element array, the digest is computed once and not for every piece
+    return F.when(video_id.isNotNull() & seconds.isNotNull(), F.transform(F.array(digest), uuid_text)[0])

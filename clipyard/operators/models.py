@@ -47,7 +47,7 @@ def _model(spec: ModelSpec) -> Callable:
 def _vectors_or_errors(outputs, n: int, dim: int) -> tuple[list, list]:
     vecs, errs = [], []
     for i in range(n):
-        row = None if outputs is None else outputs[i]
+        row = outputs[i]
         arr = None if row is None else np.asarray(row, dtype=np.float32).reshape(-1)
         if arr is None or (dim and arr.shape[0] != dim):
             vecs.append(None)
@@ -58,6 +58,17 @@ def _vectors_or_errors(outputs, n: int, dim: int) -> tuple[list, list]:
     return vecs, errs
 
 
+def _outputs(model, inputs: list) -> tuple[list, list]:
+    """Model output and error per input; when a batch raises, its inputs run one by one, so only the bad ones fail."""
+    try:
+        return list(model(inputs)), [None] * len(inputs)
+    except Exception as exc:
+        if len(inputs) == 1:
+            return [None], [f"model_error: {type(exc).__name__}"]
+    outputs, errors = zip(*(_outputs(model, [value]) for value in inputs))
+    return [o[0] for o in outputs], [e[0] for e in errors]
+
+
 def apply_model(df: DataFrame, input_col: str, spec: ModelSpec, output_col: str = "vector",
                 batch_size: int = 32, normalize: bool = False) -> DataFrame:
     """Add ``output_col`` (array<float>) and ``error`` by running ``spec`` over ``input_col``.
@@ -77,12 +88,9 @@ def apply_model(df: DataFrame, input_col: str, spec: ModelSpec, output_col: str
             for start in range(0, len(pdf), batch_size):
                 part = pdf.iloc[start:start + batch_size].copy()
                 inputs = part[input_col].tolist()
-                try:
-                    outputs = model(inputs)
-                except Exception as exc:
-                    outputs = None
-                    part["error"] = f"model_error: {type(exc).__name__}"
+                outputs, raised = _outputs(model, inputs)
                 vecs, errs = _vectors_or_errors(outputs, len(part), spec.dim)
+                errs = [a or b for a, b in zip(raised, errs)]
                 if normalize:
                     fixed = []
                     for j, v in enumerate(vecs):
@@ -97,8 +105,7 @@ def apply_model(df: DataFrame, input_col: str, spec: ModelSpec, output_col: str
                             fixed.append((v.astype(np.float64) / norm).astype(np.float32))
                     vecs = fixed
                 part[output_col] = vecs
-                if "error" not in part or outputs is not None:
-                    part["error"] = errs
+                part["error"] = errs
                 yield part
 
     return df.mapInPandas(run, out_schema)

@@ -188,19 +188,19 @@ def extract_frames_run(t: Tables, root: str | None = None, videos: DataFrame | N
     return out
 
 
-def backfill_until_complete(t: Tables, root: str | None = None, as_of: dt.datetime = wl.AS_OF,
-                            max_runs: int = 20) -> DataFrame:
+def backfill_until_complete(t: Tables, root: str | None = None, as_of: dt.datetime = wl.AS_OF) -> DataFrame:
     """Repeat the frame flow, each run reading the video table the previous one wrote, until
-    a run marks nothing. Returns what stays pending, with its reason and the number of runs."""
+    a run marks nothing. Returns what stays pending, with its reason and the number of runs.
+
+    Every run before the last marks at least one video, so the loop ends."""
     spark = t.spark
     base = run_root(spark, "backfill_until_complete", root)
     videos = t.video_store
     n_runs = 0
-    for i in range(max_runs):
-        result = extract_frames_run(t, f"{base}/run-{i}", videos, as_of)
+    while True:
+        result = extract_frames_run(t, f"{base}/run-{n_runs}", videos, as_of)
         n_runs += 1
         videos = result.tables["videos"]
         if result.counts["marked"] == 0:
             break
-    reasons = wl.isolate_failures(videos, t.media_files, t.frame_features)
-    return reasons.where(F.col("reason") != "ok").select("video_id", "reason", F.lit(n_runs).cast("int").alias("n_runs"))
+    return result.rejects["failed_videos"].select("video_id", "reason", F.lit(n_runs).cast("int").alias("n_runs"))

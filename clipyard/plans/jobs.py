@@ -342,8 +342,8 @@ def embed_frames(spark: SparkSession, folder: str) -> DataFrame:
     ff = Tables(spark, folder).frame_features
     scored = ml.apply_model(ff.select("video_id", "frame_index", "timestamp", "features"), "features",
                             ml.FRAME_STAND_IN, "vector", batch_size=32, normalize=True)
-    bad_len = scored.where(F.col("error") == "bad_dimension")
-    good = scored.join(bad_len.select("video_id").dropDuplicates(), "video_id", "left_anti")
+    # a zero vector is a frame without direction, any other error rejects its video
+    good, _ = ml.reject_groups(scored.withColumn("error", F.nullif("error", F.lit("zero_vector"))), "video_id")
     return good.select("video_id", "frame_index", "timestamp", "vector")
 
 
