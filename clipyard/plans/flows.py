@@ -98,6 +98,9 @@ def download_videos_run(t: Tables, root: str | None = None, as_of: dt.datetime =
     if fetch_media is not None:
         fetched = write_version(fetch_media(routes.where(F.col("action") == "fetch_media")),
                                 f"{out.root}/media_appended")
+        if "error" in fetched.columns:  # a failed download is no stored file, so the next run fetches it again
+            out.rejects["failed_media"] = fetched.where(F.col("error").isNotNull())
+            fetched = fetched.where(F.col("error").isNull()).drop("error")
         media = media.unionByName(fetched, allowMissingColumns=True)
     batch, missing = _routed_video_batch(routes, t.video_infos, media, t.video_store, fetched)
     out.rejects["routed_without_document"] = write_version(missing, f"{out.root}/rejects/routed_without_document")

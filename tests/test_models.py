@@ -3,6 +3,7 @@
 import pytest
 
 from clipyard.operators.models import ModelSpec, apply_model
+from clipyard.operators.vectors import quantize_int8
 
 
 def picky_model():
@@ -20,3 +21,9 @@ def test_only_the_failing_input_is_rejected(spark, batch_size):
     got = apply_model(texts.coalesce(1), "text", ModelSpec("picky", picky_model, 2), batch_size=batch_size).collect()
     assert {r.id: r.error for r in got if r.error} == {7: "model_error: ValueError"}
     assert all(r.vector == [float(r.id), 1.0] for r in got if r.id != 7)
+
+
+@pytest.mark.parametrize("approximate", [True, False])
+def test_quantizing_no_frames_gives_no_rows(spark, approximate):
+    frames = spark.createDataFrame([("v", 0, 0.0, [0.0] * 4)], "video_id string, frame_index int, timestamp double, features array<float>")
+    assert quantize_int8(frames, dim=4, approximate=approximate).count() == 0
