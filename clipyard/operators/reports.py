@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipyard.operators import worklists as wl
@@ -191,3 +191,29 @@ def channel_media_footprint(videos: DataFrame, media: DataFrame, transcriptions:
         F.sum("length").alias("stored_bytes"),
         F.count(F.when(F.col("__expire"), 1)).alias("n_expirable"),
         F.coalesce(F.sum(F.when(F.col("__expire"), F.col("length"))), F.lit(0)).cast("bigint").alias("expirable_bytes"))
+
+
+def channel_upload_cadence(videos: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
+    """Per channel, its dated uploads, the exact median days between them and the share of recent ones.
+
+    Uploads are first counted per channel and day, so the windows hold at most a row per day however
+    many videos a channel has. ``n`` uploads on one day have ``n - 1`` gaps of 0 among them.
+    """
+    daily = videos.where(F.col("upload_date").isNotNull()).groupBy("channel_id", "upload_date").agg(F.count("*").alias("n"))
+    recent = (F.col("upload_date") >= F.date_sub(F.lit(as_of), days)) & (F.col("upload_date") < F.lit(as_of))
+    totals = daily.groupBy("channel_id").agg(
+        F.sum("n").alias("n_uploads"), F.coalesce(F.sum(F.when(recent, F.col("n"))), F.lit(0)).alias("recent"))
+    gap = F.datediff("upload_date", F.lag("upload_date").over(Window.partitionBy("channel_id").orderBy("upload_date")))
+    same_day = daily.select("channel_id", F.lit(0).alias("gap"), (F.col("n") - 1).alias("times"))
+    between = daily.select("channel_id", gap.alias("gap"), F.lit(1).cast("long").alias("times")).where("gap is not null")
+    counted = same_day.union(between).groupBy("channel_id", "gap").agg(F.sum("times").alias("times"))
+    upto = F.sum("times").over(Window.partitionBy("channel_id").orderBy("gap"))
+    total = F.sum("times").over(Window.partitionBy("channel_id"))
+    # the median is the mean of the gaps at the two middle positions, which are one for an odd number
+    middle = (counted.select("channel_id", "gap", "times", upto.alias("upto"), total.alias("total")).where("total > 0")
+              .groupBy("channel_id").agg(
+                  F.min(F.when(F.expr("upto >= (total + 1) div 2"), F.col("gap"))).alias("low"),
+                  F.min(F.when(F.expr("upto >= total div 2 + 1"), F.col("gap"))).alias("high")))
+    return totals.join(middle, "channel_id", "left").select(
+        "channel_id", "n_uploads", ((F.col("low") + F.col("high")) / 2).alias("median_gap_days"),
+        (F.col("recent") / F.col("n_uploads")).alias("recent_share"))

@@ -8,6 +8,8 @@ ingestion flows use (``as_of`` 2024-02-01 UTC, 7-day staleness, 200-word chunks,
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -396,6 +398,11 @@ def channel_growth(spark: SparkSession, folder: str) -> DataFrame:
     return reports.channel_growth(Tables(spark, folder).channel_responses)
 
 
+def channel_upload_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel, the median days between stored uploads and the share of the last 30 days before 2024-02-01."""
+    return reports.channel_upload_cadence(Tables(spark, folder).video_store, dt.date(2024, 2, 1))
+
+
 def virality_score(spark: SparkSession, folder: str) -> DataFrame:
     """Engagement, reach and velocity percent ranks of stored videos within their upload month."""
     t = Tables(spark, folder)
