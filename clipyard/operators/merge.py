@@ -152,11 +152,13 @@ def insert_transcripts(existing: DataFrame, results: DataFrame, videos: DataFram
 
 # Vector points -----------------------------------------------------------------------------
 
-def upsert_points(existing: DataFrame, new: DataFrame, key: str = "id",
+def upsert_points(existing: DataFrame | None, new: DataFrame, key: str = "id",
                   order: Sequence[Column] = ()) -> DataFrame:
     """Replace whole points by ``key``: one winner per key among ``new`` (by ``order``), and
-    every existing point whose key is not offered."""
+    every existing point whose key is not offered (``None``: an empty collection)."""
     winners = latest_per_key(new, [key], list(order) or [F.lit(0)])
+    if existing is None:
+        return winners
     kept = existing.join(winners.select(key), key, "left_anti")
     return kept.unionByName(winners.select(*existing.columns))
 

@@ -36,7 +36,7 @@ class ModelSpec:
     dim: int = 0
 
 
-def _model(spec: ModelSpec) -> Callable:
+def loaded_model(spec: ModelSpec) -> Callable:
     model = _LOADED.get(spec.name)
     if model is None:
         model = spec.factory()
@@ -83,7 +83,7 @@ def apply_model(df: DataFrame, input_col: str, spec: ModelSpec, output_col: str
     ])
 
     def run(batches):
-        model = _model(spec)
+        model = loaded_model(spec)
         for pdf in batches:
             for start in range(0, len(pdf), batch_size):
                 part = pdf.iloc[start:start + batch_size].copy()

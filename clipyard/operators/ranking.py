@@ -1,23 +1,11 @@
-"""Exact percent rank within groups without putting a whole group in one task.
-
-``percent_rank() OVER (PARTITION BY g ORDER BY v)`` sorts each group inside a single task,
-so one large group (a busy month, a hot channel) becomes one straggler. Here each group is
-cut into value buckets first:
-
-1. per group, ``percentile_approx`` gives up to ``buckets - 1`` cut points for every ranked
-   column in one pass (mergeable sketches, combined map-side); the small cut table is
-   checkpointed so every later step sees the same cuts;
-2. a row's bucket is the number of its group's cut points strictly below its value, so
-   buckets are ordered by value and equal values always share a bucket;
-3. the rank inside ``(group, bucket)`` comes from a window over that bucket only, and the
-   rows of earlier buckets of the group are added from a small per-bucket count table.
-
-The cut table is joined to the rows by broadcast when its row count is within
-``broadcast_groups`` (checked), and otherwise through a salted join, so a large group is
-never hashed into a single task. The cut points only decide how the work is split, never
-the answer: ranks are exact whatever the sketch's error. rank = 1 + number of rows of the
-group with a smaller value (ties share the lowest rank); percent rank = (rank - 1) / (n - 1),
-and 0 for a single row.
+"""Exact percent ranks and medians within groups without putting a whole group in one task.
+
+``percent_rank() OVER (PARTITION BY g ORDER BY v)`` sorts each group inside a single task, so one
+large group (a busy month, a hot channel) becomes one straggler. Here the rows are first reduced
+to one count per distinct value of a group, combined map-side, so a value shared by most of a
+group costs one row. The counts are spread over tasks by value range; a small table of the counts
+per task then gives every task what lies below its range. The ranges only decide how the work is
+split, never the answer.
 """
 
 from __future__ import annotations
@@ -29,102 +17,54 @@ from pyspark.sql import functions as F
 
 from clipyard.session import checkpoint_dir
 
-DEFAULT_BUCKETS = 256
-BROADCAST_GROUPS = 20_000
 SALT = 64
 
 
-def _attach_cuts(df: DataFrame, cuts: DataFrame, groups: list[str], broadcast_groups: int) -> DataFrame:
-    n_groups = cuts.count()
-    if n_groups <= broadcast_groups:
-        return df.join(F.broadcast(cuts), groups)
-    salted_rows = df.withColumn("__salt", F.pmod(F.xxhash64(*df.columns), F.lit(SALT)))
-    salted_cuts = cuts.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALT - 1).cast("bigint"))))
-    return salted_rows.join(salted_cuts, [*groups, "__salt"]).drop("__salt")
+def value_positions(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Per group and distinct value: its ``rows``, the rows with a smaller value (``before``) and the group's ``total``.
 
-
-def _bucket(v: str):
-    """Number of the group's cut points strictly below the row's value (null for null)."""
-    value = F.col(v).cast("double")
-    cuts = F.coalesce(F.col(f"__cuts_{v}"), F.array().cast("array<double>"))
-    return F.when(value.isNotNull(), F.size(F.filter(cuts, lambda c: c < value)))
-
-
-def percent_ranks_within(df: DataFrame, groups: Sequence[str], values: dict[str, str],
-                         buckets: int = DEFAULT_BUCKETS, accuracy: int = 10_000,
-                         broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
+    Null values are left out.
+    """
+    groups = list(groups)
+    checkpoint_dir(df.sparkSession)
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("rows"))
+              .repartitionByRange(*groups, value).withColumn("range", F.spark_partition_id()).checkpoint())
+    earlier = Window.partitionBy(*groups).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy(*groups, "range").agg(F.sum("rows").alias("n")).select(
+        *groups, "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
+        F.sum("n").over(Window.partitionBy(*groups)).alias("total"))
+    smaller = Window.partitionBy(*groups, "range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (counts.withColumn("within", F.coalesce(F.sum("rows").over(smaller), F.lit(0)))
+            .join(ranges, [*groups, "range"])
+            .select(*groups, value, "rows", (F.col("offset") + F.col("within")).alias("before"), "total"))
+
+
+def percent_ranks_within(df: DataFrame, groups: Sequence[str], values: dict[str, str]) -> DataFrame:
     """Add, for each ``value -> out`` pair, the percent rank of ``value`` within ``groups``.
 
-    Rows whose value is null get a null rank for that value.
+    It is the share of the group's other rows that have a smaller value, and 0 in a group of one.
+    Rows whose value or group is null get a null rank.
     """
     groups = list(groups)
-    fractions = [i / buckets for i in range(1, buckets)]
-    checkpoint_dir(df.sparkSession)
-    cuts = (df.groupBy(*groups)
-            .agg(*[F.array_distinct(F.percentile_approx(F.col(v).cast("double"), fractions, accuracy))
-                   .alias(f"__cuts_{v}") for v in values])
-            .checkpoint(eager=True))
-    base = _attach_cuts(df, cuts, groups, broadcast_groups)
-    for v in values:
-        base = base.withColumn(f"__b_{v}", _bucket(v))
-    result = base.drop(*[f"__cuts_{v}" for v in values]).checkpoint(eager=True)
-    for v, out in values.items():
-        b = f"__b_{v}"
-        counts = result.where(F.col(v).isNotNull()).groupBy(*groups, b).agg(F.count(F.lit(1)).alias("__cnt"))
-        before = Window.partitionBy(*groups).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.select(*groups, b, F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__offset"),
-                                F.sum("__cnt").over(Window.partitionBy(*groups)).alias("__n"))
-        local = F.rank().over(Window.partitionBy(*groups, b).orderBy(v))
-        rank = F.col("__offset") + F.col("__local")
-        result = (result.withColumn("__local", local)
-                  .join(offsets, [*groups, b], "left")
-                  .withColumn(out, F.when(F.col(v).isNull(), F.lit(None))
-                              .when(F.col("__n") <= 1, F.lit(0.0))
-                              .otherwise((rank - 1) / (F.col("__n") - 1)).cast("double"))
-                  .drop("__local", "__offset", "__n"))
-    return result.drop(*[f"__b_{v}" for v in values])
-
-
-def percent_rank_within(df: DataFrame, groups: Sequence[str], value: str, out: str, **kwargs) -> DataFrame:
-    """Add ``out`` = percent rank of ``value`` within ``groups`` (null values get null)."""
-    return percent_ranks_within(df, groups, {value: out}, **kwargs)
-
-
-def _holds(position):
-    """Whether a bucket row of the span table covers the 0-based ``position``."""
-    return (F.col("__offset") <= position) & (position < F.col("__offset") + F.col("__cnt"))
-
-
-def exact_medians_within(df: DataFrame, groups: Sequence[str], value: str, out: str = "median",
-                         buckets: int = DEFAULT_BUCKETS, accuracy: int = 10_000,
-                         broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
+    for value, out in values.items():
+        ranks = value_positions(df, groups, value).select(
+            *groups, value, F.lit(0).cast("bigint").alias("__salt"),
+            F.when(F.col("total") > 1, F.col("before") / (F.col("total") - 1)).otherwise(0.0).alias(out))
+        # rows without a value match nothing; the salt keeps them from meeting in one task
+        salt = F.when(F.col(value).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(SALT)) + 1).otherwise(0)
+        df = df.withColumn("__salt", salt.cast("bigint")).join(ranks, [*groups, value, "__salt"], "left").drop("__salt")
+    return df
+
+
+def exact_medians_within(df: DataFrame, groups: Sequence[str], value: str, out: str = "median") -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for even counts).
 
-    The same value buckets as :func:`percent_ranks_within` locate the bucket that holds each
-    middle position from a small per-bucket count table; rows are numbered only inside those
-    buckets, so no task ever holds a whole group. Groups with no non-null value are absent.
+    Groups with no non-null value are absent.
     """
-    groups = list(groups)
-    has = df.select(*groups, value).where(F.col(value).isNotNull())
-    fractions = [i / buckets for i in range(1, buckets)]
-    checkpoint_dir(df.sparkSession)
-    cuts = (has.groupBy(*groups)
-            .agg(F.array_distinct(F.percentile_approx(F.col(value).cast("double"), fractions, accuracy))
-                 .alias(f"__cuts_{value}"))
-            .checkpoint(eager=True))
-    rows = _attach_cuts(has, cuts, groups, broadcast_groups).withColumn("__b", _bucket(value)).drop(f"__cuts_{value}")
-    counts = rows.groupBy(*groups, "__b").agg(F.count(F.lit(1)).alias("__cnt"))
-    before = Window.partitionBy(*groups).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    spans = counts.select(*groups, "__b", "__cnt",
-                          F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__offset"),
-                          F.sum("__cnt").over(Window.partitionBy(*groups)).alias("__n"))
-    lo = F.floor((F.col("__n") - 1) / 2)
-    hi = F.ceil((F.col("__n") - 1) / 2)
-    targets = spans.where(_holds(lo) | _holds(hi)).select(*groups, "__b", "__offset", "__n")
-    numbered = (rows.join(targets, [*groups, "__b"])
-                .withColumn("__pos", F.col("__offset") - 1 + F.row_number().over(
-                    Window.partitionBy(*groups, "__b").orderBy(value))))
-    middle = numbered.where((F.col("__pos") == lo) | (F.col("__pos") == hi))
-    return middle.groupBy(*groups).agg(
-        ((F.max(F.when(F.col("__pos") == lo, F.col(value).cast("double")))
-          + F.max(F.when(F.col("__pos") == hi, F.col(value).cast("double")))) / 2).alias(out))
+    low, high = F.floor((F.col("total") - 1) / 2), F.ceil((F.col("total") - 1) / 2)
+
+    def at(position):
+        holds = (F.col("before") <= position) & (position < F.col("before") + F.col("rows"))
+        return F.max(F.when(holds, F.col(value).cast("double")))
+
+    return value_positions(df, groups, value).groupBy(*groups).agg(((at(low) + at(high)) / 2).alias(out))

@@ -86,8 +86,8 @@ def channel_engagement_summary(videos: DataFrame, channels: DataFrame) -> DataFr
     """Per channel id of stored videos: totals, hidden likes and the exact median of views.
 
     Totals are partial aggregates. The median comes from :func:`exact_medians_within`, which
-    numbers rows only inside the value bucket holding the middle, so a channel that owns a
-    large share of all videos is never gathered in one task.
+    works on counts of distinct values spread by range, so a channel that owns a large share
+    of all videos is never gathered in one task.
     """
     agg = videos.groupBy("channel_id").agg(
         F.count(F.lit(1)).alias("n_videos"),
@@ -119,6 +119,33 @@ def channel_growth(responses: DataFrame) -> DataFrame:
         (F.col("latest.video_count") - F.col("first.video_count")).cast("bigint").alias("video_delta"))
 
 
+def ingest_rejects(responses: DataFrame, video_infos: DataFrame, routed: DataFrame) -> DataFrame:
+    """Every input that an ingest run rejects or repairs: source, key, fetch time and one reason per row.
+
+    ``routed`` are the videos the run wants to write; those without a document are ``no_document``.
+    """
+    def reasons(source: str, rejects: DataFrame, key: str) -> DataFrame:
+        return rejects.select(F.lit(source).alias("source"), F.col(key).alias("key"), "fetched_at",
+                              F.explode("errors").alias("reason"))
+
+    missing = (routed.where(F.col("video_id").isNotNull())
+               .join(video_infos.select(F.col("id").alias("video_id")), "video_id", "left_anti")
+               .select(F.lit("playlist_pages").alias("source"), F.col("video_id").alias("key"),
+                       F.lit(None).cast("timestamp").alias("fetched_at"), F.lit("no_document").alias("reason")))
+    return (reasons("channel_responses", ch.validate_channel_records(responses), "handle")
+            .unionByName(reasons("video_infos", vi.validate_video_records(video_infos), "video_id"))
+            .unionByName(missing).distinct())
+
+
+def search_recall(requests: DataFrame, exact: DataFrame, approximate: DataFrame) -> DataFrame:
+    """Per request with exact results: how many of their points the approximate search also returns."""
+    found = approximate.select("request_id", "point_id", F.lit(1).alias("found"))
+    counts = (exact.join(found, ["request_id", "point_id"], "left").groupBy("request_id")
+              .agg(F.count(F.lit(1)).alias("n_exact"), F.count("found").alias("n_found")))
+    return (requests.select("request_id", "channel_id", "k").join(counts, "request_id")
+            .withColumn("recall", F.col("n_found") / F.col("n_exact")))
+
+
 def virality_score(videos: DataFrame, channels: DataFrame, as_of: dt.date = AS_OF_DATE) -> DataFrame:
     """Engagement, reach and velocity of each dated video, ranked within its upload month.
 

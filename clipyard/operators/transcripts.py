@@ -16,6 +16,8 @@ from clipyard.functions.text import strip_ws, word_count
 from clipyard.operators.common import latest_per_key
 
 CHUNK_BUDGET_WORDS = 200
+#: Chunk starts gathered in one list while a transcript is walked.
+STARTS_PER_LIST = 64
 
 
 def latest_transcripts(transcriptions: DataFrame) -> DataFrame:
@@ -45,54 +47,28 @@ def chunk_starts(segments: Column, budget: int = CHUNK_BUDGET_WORDS) -> Column:
     """List positions where a new chunk begins under the greedy word budget.
 
     Walks the segments in list order: a segment opens a new chunk when the current chunk
-    already holds a segment and its words plus this segment's exceed ``budget``. Only the
-    start positions are accumulated, so long transcripts stay linear in practice.
+    already holds a segment and its words plus this segment's exceed ``budget``. The starts
+    are gathered in short lists, so a long transcript does not copy all of them at every chunk.
     """
     counts = F.transform(segments, lambda s: word_count(s["text"]))
-    init = F.struct(F.lit(0).alias("n"), F.lit(0).alias("i"), F.array().cast("array<int>").alias("starts"))
+    init = F.struct(F.lit(0).alias("n"), F.lit(0).alias("i"), F.array().cast("array<int>").alias("starts"),
+                    F.array().cast("array<array<int>>").alias("full"))
 
     def step(acc: Column, w: Column) -> Column:
         opens = (acc["i"] == 0) | (acc["n"] + w > budget)
+        turn = opens & (F.size(acc["starts"]) >= STARTS_PER_LIST)
         return F.struct(
             F.when(opens, w).otherwise(acc["n"] + w).alias("n"),
             (acc["i"] + 1).alias("i"),
-            F.when(opens, F.concat(acc["starts"], F.array(acc["i"]))).otherwise(acc["starts"]).alias("starts"))
+            F.when(turn, F.array(acc["i"])).when(opens, F.concat(acc["starts"], F.array(acc["i"])))
+            .otherwise(acc["starts"]).alias("starts"),
+            F.when(turn, F.concat(acc["full"], F.array(acc["starts"]))).otherwise(acc["full"]).alias("full"))
 
-    return F.aggregate(counts, init, step, lambda acc: acc["starts"])
-
-
-def greedy_starts(word_counts, budget: int = CHUNK_BUDGET_WORDS) -> list[int]:
-    """Chunk start positions of a list of segment word counts (the same rule as the fold)."""
-    starts, running = [], 0
-    for i, w in enumerate(word_counts):
-        if i == 0 or running + w > budget:
-            starts.append(i)
-            running = w
-        else:
-            running += w
-    return starts
-
-
-def _long_chunk_starts(rows: DataFrame, budget: int) -> DataFrame:
-    """``__starts`` of very long transcripts by a linear scan over native word counts."""
-    from pyspark.sql import types as T
-
-    from clipyard.session import ship_package
-
-    ship_package(rows.sparkSession)
-    counted = rows.withColumn("__counts", F.transform("__segs", lambda s: word_count(s["text"])))
-    schema = T.StructType(list(counted.schema.fields) + [T.StructField("__starts", T.ArrayType(T.IntegerType()))])
-
-    def run(batches):
-        for pdf in batches:
-            pdf["__starts"] = [greedy_starts(list(c), budget) for c in pdf["__counts"]]
-            yield pdf
-
-    return counted.mapInPandas(run, schema).drop("__counts")
+    return F.aggregate(counts, init, step, lambda acc: F.concat(F.flatten(acc["full"]), acc["starts"]))
 
 
 def chunk_transcript(transcripts: DataFrame, budget: int = CHUNK_BUDGET_WORDS,
-                     extra: list[str] | None = None, linear_above: int | None = None) -> DataFrame:
+                     extra: list[str] | None = None) -> DataFrame:
     """Pack each transcript's segments greedily into chunks of at most ``budget`` words.
 
     Input: one row per video with ``video_id`` and ``segments`` (pick the transcript first,
@@ -101,21 +77,11 @@ def chunk_transcript(transcripts: DataFrame, budget: int = CHUNK_BUDGET_WORDS,
     joined by one space, the first segment's start and the last segment's end, the segment
     ids in order, the word count and the point id of ``(video_id, start_time)``.
     ``extra`` columns are carried through unchanged.
-
-    The native fold appends one start per chunk, so its cost grows with the square of the
-    chunks in one transcript; speech bounds that (about 1,100 chunks per day of audio). For
-    inputs without such a bound pass ``linear_above``: transcripts with more segments than
-    that get their chunk starts from a linear scan in Arrow batches instead.
     """
     extra = list(extra or [])
     segs = F.coalesce(F.col("segments"), F.array().cast(schemas.SEGMENTS))
-    rows = transcripts.select("video_id", *extra, segs.alias("__segs"))
-    if linear_above is None:
-        staged = rows.withColumn("__starts", chunk_starts(F.col("__segs"), budget))
-    else:
-        short = rows.where(F.size("__segs") <= linear_above).withColumn(
-            "__starts", chunk_starts(F.col("__segs"), budget))
-        staged = short.unionByName(_long_chunk_starts(rows.where(F.size("__segs") > linear_above), budget))
+    staged = (transcripts.select("video_id", *extra, segs.alias("__segs"))
+              .withColumn("__starts", chunk_starts(F.col("__segs"), budget)))
     n_segs = F.size("__segs")
 
     def chunk_of(start: Column, j: Column) -> Column:
@@ -157,6 +123,23 @@ def assemble_chunks(long_segments: DataFrame) -> DataFrame:
         F.size("p").cast("int").alias("n_segments"))
 
 
+def spoken_context(frames: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Every frame with the number, id and text of the chunk spoken at its timestamp (null when there is none).
+
+    A chunk covers ``start_time <= timestamp < end_time``. Of several, the one with the greatest
+    start time, then chunk number, counts. Frames meet only the short time spans of their video's
+    chunks; the text is joined to the chosen chunk afterwards.
+    """
+    spans = chunks.groupBy("video_id").agg(F.collect_list(F.struct("start_time", "chunk_no", "end_time")).alias("spans"))
+    at = F.col("timestamp")
+    covering = F.filter("spans", lambda s: (s["start_time"] <= at) & (at < s["end_time"]))
+    placed = (frames.select("video_id", "frame_index", "timestamp").join(spans, "video_id", "left")
+              .select("video_id", "frame_index", "timestamp", F.array_max(covering)["chunk_no"].alias("chunk_no")))
+    texts = chunks.select("video_id", "chunk_no", F.col("id").alias("chunk_id"), "text")
+    return (placed.join(texts, ["video_id", "chunk_no"], "left")
+            .select("video_id", "frame_index", "timestamp", "chunk_no", "chunk_id", "text"))
+
+
 def segments_json(transcriptions: DataFrame) -> DataFrame:
     """Segment list of every transcription row as JSON text (an empty list gives ``[]``)."""
     return transcriptions.select(

@@ -21,10 +21,6 @@ STALE_AFTER_DAYS = 7
 DURATION_LIMIT_SECONDS = 120
 FRAME_DIM = 512
 
-# Reasons a pending video cannot finish its frame run, in the order they are checked.
-FAILURE_REASONS = ["no_media", "empty_file", "no_probe", "zero_fps", "zero_frames",
-                   "no_frames", "bad_dimension", "zero_vector"]
-
 
 def stale_channels(channels: DataFrame, as_of: dt.datetime = AS_OF, days: int = STALE_AFTER_DAYS) -> DataFrame:
     """Channels never processed, or processed strictly more than ``days`` before ``as_of``."""
@@ -106,7 +102,7 @@ def isolate_failures(videos: DataFrame, media: DataFrame, frame_features: DataFr
     pending = videos.where(F.col("frames_processed_at").isNull()).select("video_id")
     files = mp4_media(media).select("video_id", F.lit(True).alias("has_file"), "length", "fps", "total_frames")
     joined = (pending.join(files, "video_id", "left")
-              .join(frame_stats(frame_features, dim), "video_id", "left"))
+              .join(frame_stats(frame_features.join(pending, "video_id", "left_semi"), dim), "video_id", "left"))
     reason = (F.when(F.col("has_file").isNull(), "no_media")
               .when(F.col("length") == 0, "empty_file")
               .when(F.col("fps").isNull() | F.col("total_frames").isNull(), "no_probe")
@@ -119,6 +115,13 @@ def isolate_failures(videos: DataFrame, media: DataFrame, frame_features: DataFr
     return joined.select("video_id", reason.alias("reason"))
 
 
+def lost_frames(videos: DataFrame, points: DataFrame, media: DataFrame) -> DataFrame:
+    """Videos marked as processed that have no frame point, with the marker and whether their mp4 is still stored."""
+    lost = (videos.where(F.col("frames_processed_at").isNotNull()).join(points.select("video_id"), "video_id", "left_anti")
+            .select("video_id", "channel_id", F.col("frames_processed_at").alias("marked_at")))
+    return exists_flag(lost, mp4_media(media), "video_id", "media_present")
+
+
 def expire_media(media: DataFrame, videos: DataFrame, transcriptions: DataFrame) -> DataFrame:
     """Deletion plan: media rows of videos whose frames are stored and that have a transcript."""
     done = (videos.where(F.col("frames_processed_at").isNotNull()).select("video_id")

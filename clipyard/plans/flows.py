@@ -16,6 +16,7 @@ what is left and a rerun after success changes nothing. Every flow body also wor
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,10 @@ from clipyard.operators import merge, routing
 from clipyard.operators import models as ml
 from clipyard.operators import transcripts as tr
 from clipyard.operators import worklists as wl
-from clipyard.plans.storage import run_root, write_keyed_version, write_observed, write_version, write_versions
+from clipyard.operators.common import exists_flag
+from clipyard.plans.media import apply_expiry, delete_below, store_media, transcribe_with_model
+from clipyard.plans.storage import (run_root, write_keyed_version, write_observed, write_points, write_version,
+                                    write_versions)
 from clipyard.sources import channels as ch
 from clipyard.sources import videos as vi
 from clipyard.sources.tables import Tables
@@ -42,17 +46,14 @@ class FlowResult:
     counts: dict[str, int] = field(default_factory=dict)
 
 
-def _routed_video_batch(routes: DataFrame, video_infos: DataFrame, media: DataFrame, videos: DataFrame,
-                        fetched: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def _routed_video_batch(routes: DataFrame, video_infos: DataFrame, media: DataFrame,
+                        videos: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Video rows to write for routed videos, and the routed videos that have no document."""
     todo = routes.where(F.col("action") != "skip_too_long").select("video_id").dropDuplicates()
     infos = vi.latest_infos(video_infos.where(F.col("id").isNotNull()).join(
         todo.withColumnRenamed("video_id", "id"), "id", "left_semi"))
     docs = vi.normalize_video_info(infos)
     files = wl.mp4_media(media).select("video_id", F.col("uri").alias("__file_uri"))
-    if fetched is not None:
-        files = files.unionByName(fetched.where(F.col("ext") == "mp4").select(
-            "video_id", F.col("uri").alias("__file_uri"))).dropDuplicates(["video_id"])
     stored = videos.select("video_id", F.col("storage_uri").alias("__stored_uri"))
     batch = (docs.join(files, "video_id", "left").join(stored, "video_id", "left")
              .withColumn("storage_uri", F.coalesce("__file_uri", "__stored_uri", F.lit("")))
@@ -70,15 +71,17 @@ def download_videos_run(t: Tables, root: str | None = None, as_of: dt.datetime =
 
     ``fetch_media`` is an optional callable ``(routes DataFrame) -> manifest rows`` that
     downloads and stores media for ``fetch_media`` videos (see :mod:`clipyard.plans.media`);
-    its manifest rows are appended to the media manifest. With ``keyed_buckets`` the new
+    its manifest rows are appended to the media manifest, which is returned as ``media`` for the
+    next run. With ``keyed_buckets`` the new
     video and channel tables are also saved bucketed by key (see :mod:`clipyard.plans.keyed`),
     so the next run's upserts read them without a shuffle.
     """
     spark = t.spark
-    out = FlowResult(run_root(spark, "download_videos_run", root))
-    # Responses count only for lines of the current handle list (fetches are per line).
-    listed = ch.scan_channel_handles(t.channel_handles).select("seq")
-    responses = t.channel_responses.join(listed, "seq", "left_semi")
+    out = FlowResult(run_root(spark, "download_videos_run", root,
+                              [t.channel_responses, t.channel_store, t.playlist_pages, t.video_infos, t.video_store,
+                               t.transcriptions, t.media_files],
+                              as_of=as_of, days=days, per_channel=per_channel, limit=limit))
+    responses = t.channel_responses
     flat = ch.flatten_channel_responses(responses)
     out.rejects.update(write_versions({
         "channel_responses": ch.channel_rejects(responses),
@@ -94,7 +97,6 @@ def download_videos_run(t: Tables, root: str | None = None, as_of: dt.datetime =
                                      t.transcriptions, t.media_files, as_of, days, per_channel, limit)
     routes = write_version(routes, f"{out.root}/routes")
     media = t.media_files
-    fetched = None
     if fetch_media is not None:
         fetched = write_version(fetch_media(routes.where(F.col("action") == "fetch_media")),
                                 f"{out.root}/media_appended")
@@ -102,7 +104,7 @@ def download_videos_run(t: Tables, root: str | None = None, as_of: dt.datetime =
             out.rejects["failed_media"] = fetched.where(F.col("error").isNotNull())
             fetched = fetched.where(F.col("error").isNull()).drop("error")
         media = media.unionByName(fetched, allowMissingColumns=True)
-    batch, missing = _routed_video_batch(routes, t.video_infos, media, t.video_store, fetched)
+    batch, missing = _routed_video_batch(routes, t.video_infos, media, t.video_store)
     out.rejects["routed_without_document"] = write_version(missing, f"{out.root}/rejects/routed_without_document")
     videos, metrics = write_observed(merge.upsert_videos(t.video_store, batch), f"{out.root}/videos", schemas.VIDEOS)
     out.counts["video_rows"] = metrics["rows"]
@@ -114,26 +116,28 @@ def download_videos_run(t: Tables, root: str | None = None, as_of: dt.datetime =
     if keyed_buckets:
         videos = write_keyed_version(videos, f"{out.root}/videos_keyed", "video_id", keyed_buckets, schemas.VIDEOS)
         marked = write_keyed_version(marked, f"{out.root}/channels_keyed", "id", keyed_buckets, schemas.CHANNELS)
-    out.tables.update(channels=marked, videos=videos, routes=routes)
+    out.tables.update(channels=marked, videos=videos, routes=routes, media=media)
     return out
 
 
 def extract_transcripts_run(t: Tables, root: str | None = None, existing: DataFrame | None = None,
                             results: DataFrame | None = None, text_model: ml.ModelSpec = ml.TEXT_STAND_IN,
                             budget: int = tr.CHUNK_BUDGET_WORDS, speech_model=None,
-                            speech_model_name: str = "speech", as_of: dt.datetime = wl.AS_OF) -> FlowResult:
+                            speech_model_name: str = "speech", as_of: dt.datetime = wl.AS_OF,
+                            collection: DataFrame | None = None) -> FlowResult:
     """Run the transcript flow.
 
-    ``existing`` is the stored transcript table (empty when omitted). With ``speech_model``
+    ``existing`` is the stored transcript table and ``collection`` the stored chunk points (empty
+    when omitted); both are returned with this run's rows, for the next run. With ``speech_model``
     (a factory returning ``model(uri) -> dict``, loaded once per worker) every pending video
     with media is transcribed inside the tasks; its output is checkpointed so the model runs
     once, and a video whose transcription fails is skipped and stays pending. Otherwise
     ``results`` (or the landed ``transcriptions`` table) stand in for the model's output.
     """
-    from clipyard.plans.media import transcribe_with_model
-
     spark = t.spark
-    out = FlowResult(run_root(spark, "extract_transcripts_run", root))
+    out = FlowResult(run_root(spark, "extract_transcripts_run", root,
+                              [df for df in (t.video_store, t.media_files, existing, results, collection) if df is not None],
+                              budget=budget, as_of=as_of, text_model=text_model.name))
     existing = existing if existing is not None else spark.createDataFrame([], schemas.TRANSCRIPTS)
     pending = wl.pending_transcripts(t.video_store, existing).select("video_id")
     with_media = pending.join(wl.mp4_media(t.media_files).select("video_id", "uri"), "video_id")
@@ -150,47 +154,94 @@ def extract_transcripts_run(t: Tables, root: str | None = None, existing: DataFr
     chunks = tr.chunk_transcript(outputs, budget)
     scored = ml.apply_model(chunks, "text", text_model, "vector")
     good, failed = ml.reject_groups(scored, "video_id")
-    points = merge.upsert_points(spark.createDataFrame([], schemas.CHUNK_POINTS),
-                                 good.select(*schemas.CHUNK_POINTS.fieldNames(), "chunk_no"),
-                                 "id", [F.col("chunk_no").desc()])
-    points, metrics = write_observed(points, f"{out.root}/transcript_chunks", schemas.CHUNK_POINTS)
-    out.counts["chunk_points"] = metrics["rows"]
+    points, out.counts["chunk_points"] = write_points(collection, good, [F.col("chunk_no").desc()],
+                                                      f"{out.root}/transcript_chunks", schemas.CHUNK_POINTS)
     done = outputs.join(failed.select("video_id"), "video_id", "left_anti")
     inserted, rejects = merge.insert_transcripts(existing, done, t.video_store)
     out.tables["transcripts_appended"] = write_version(inserted, f"{out.root}/transcripts_appended", schemas.TRANSCRIPTS)
+    out.tables["transcripts"] = existing.unionByName(out.tables["transcripts_appended"])
     out.rejects.update(write_versions({"transcripts": rejects, "failed_videos": failed}, f"{out.root}/rejects"))
     out.tables["transcript_chunks"] = points
     return out
 
 
 def extract_frames_run(t: Tables, root: str | None = None, videos: DataFrame | None = None,
-                       as_of: dt.datetime = wl.AS_OF, expire: bool = False) -> FlowResult:
+                       as_of: dt.datetime = wl.AS_OF, expire: bool = False, collection: DataFrame | None = None,
+                       delete: Callable[[str], None] | None = None) -> FlowResult:
     """Run the frame flow; ``videos`` overrides the stored video table (for repeated runs).
 
+    ``collection`` holds the stored frame points (empty when omitted); it is returned with this
+    run's points, for the next run. With ``expire`` the media of finished videos are planned for
+    deletion, and with a ``delete(uri)`` callable also deleted and taken out of the manifest.
+
     ``frame_features`` stands in for decoder plus image-model output (see
     :mod:`clipyard.plans.media` for the decoding job).
     """
     spark = t.spark
-    out = FlowResult(run_root(spark, "extract_frames_run", root))
     videos = videos if videos is not None else t.video_store
+    out = FlowResult(run_root(spark, "extract_frames_run", root,
+                              [df for df in (videos, t.media_files, t.frame_features, collection) if df is not None],
+                              as_of=as_of, expire=expire))
     reasons = write_version(wl.isolate_failures(videos, t.media_files, t.frame_features), f"{out.root}/frame_status")
     ok = reasons.where(F.col("reason") == "ok").select("video_id")
     frames = t.frame_features.join(ok, "video_id", "left_semi")
     points, _ = merge.frame_points(frames, videos)
-    collection = merge.upsert_points(spark.createDataFrame([], schemas.FRAME_POINTS), points, "id",
-                                     [F.col("frame_index").desc()])
-    out.tables["video_frames"], metrics = write_observed(collection, f"{out.root}/video_frames", schemas.FRAME_POINTS)
-    out.counts["frame_points"] = metrics["rows"]
+    out.tables["video_frames"], out.counts["frame_points"] = write_points(
+        collection, points, [F.col("frame_index").desc()], f"{out.root}/video_frames", schemas.FRAME_POINTS)
     marked = write_version(merge.mark_frames_processed(videos, ok, as_of), f"{out.root}/videos", schemas.VIDEOS)
     out.tables["videos"] = marked
     out.rejects["failed_videos"] = reasons.where(F.col("reason") != "ok")
     out.counts["marked"] = ok.count()
+    out.tables["media"] = t.media_files
     if expire:
-        out.tables["expiry_plan"] = write_version(wl.expire_media(t.media_files, marked, t.transcriptions),
-                                                  f"{out.root}/expiry_plan")
+        plan = write_version(wl.expire_media(t.media_files, marked, t.transcriptions), f"{out.root}/expiry_plan")
+        left, outcome = apply_expiry(plan, t.media_files, delete)
+        out.tables.update(expiry_plan=plan, expiry_outcome=outcome,
+                          media=write_version(left, f"{out.root}/media", schemas.MEDIA_FILES))
     return out
 
 
+def daily_cycle_run(t: Tables, stored: dict[str, DataFrame], root: str, store: str,
+                    as_of: dt.datetime = wl.AS_OF) -> dict[str, DataFrame]:
+    """Run ingest, transcripts and frames one after another, with expiry, and return the state for the next cycle.
+
+    ``stored`` holds the state: ``channels``, ``videos``, ``media``, ``transcripts``,
+    ``transcript_chunks`` and ``video_frames``. ``t`` supplies what has landed since, including
+    the staged downloads, which are stored below ``store``. A stopped cycle that is started
+    again with the same ``root`` goes on where it stopped.
+    """
+    def tables(state: dict[str, DataFrame], **more: DataFrame) -> Tables:
+        return Tables(t.spark, t.folder, {**t.tables, "channel_store": state["channels"], "video_store": state["videos"],
+                                          "media_files": state["media"], **more})
+
+    def fetch(routes: DataFrame) -> DataFrame:
+        staged = t.staged_downloads.join(routes.select("video_id"), "video_id", "left_semi")
+        return store_media(staged, stored["media"], store, t.media_bytes)
+
+    now = tables(stored, transcriptions=stored["transcripts"])
+    ingest = download_videos_run(now, f"{root}/ingest", as_of, fetch_media=fetch).tables
+    state = {**stored, **{k: ingest[k] for k in ("channels", "videos", "media")}}
+    speech = extract_transcripts_run(tables(state), f"{root}/transcripts", state["transcripts"], as_of=as_of,
+                                     collection=state["transcript_chunks"]).tables
+    state.update({k: speech[k] for k in ("transcripts", "transcript_chunks")})
+    frames = extract_frames_run(tables(state, transcriptions=state["transcripts"]), f"{root}/frames", as_of=as_of,
+                                expire=True, collection=state["video_frames"], delete=delete_below(store)).tables
+    return {**state, **{k: frames[k] for k in ("videos", "video_frames", "media")}}
+
+
+def processing_status(state: dict[str, DataFrame]) -> DataFrame:
+    """Where each stored video stands: its marker, transcript, points in each collection and files in the manifest."""
+    def counted(name: str, out: str) -> DataFrame:
+        return state[name].groupBy("video_id").agg(F.count(F.lit(1)).alias(out))
+
+    videos = state["videos"].select("video_id", "frames_processed_at")
+    videos = exists_flag(videos, state["transcripts"], "video_id", "has_transcript")
+    counts = {"transcript_chunks": "n_chunk_points", "video_frames": "n_frame_points", "media": "n_media_files"}
+    for name, out in counts.items():
+        videos = videos.join(counted(name, out), "video_id", "left")
+    return videos.fillna(0, list(counts.values()))
+
+
 def backfill_until_complete(t: Tables, root: str | None = None, as_of: dt.datetime = wl.AS_OF) -> DataFrame:
     """Repeat the frame flow, each run reading the video table the previous one wrote, until
     a run marks nothing. Returns what stays pending, with its reason and the number of runs.

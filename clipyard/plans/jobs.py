@@ -2,7 +2,9 @@
 
 Every job takes ``(spark, folder)``, where ``folder`` holds one Parquet file per table
 (``video_store.parquet``, ``transcriptions.parquet`` and so on). Jobs are lazy: nothing runs
-until the caller writes or collects the result. Parameters default to the values the
+until the caller writes or collects the result, except that jobs with more than one output
+(rejects, duplicate reports, whole table versions) write all of them under ``root``, by default a
+fresh folder under ``spark.checkpoint.dir``, and return the main one read back. Parameters default to the values the
 ingestion flows use (``as_of`` 2024-02-01 UTC, 7-day staleness, 200-word chunks, 3 s frames).
 """
 
@@ -20,14 +22,18 @@ from clipyard.operators import frames as fr
 from clipyard.operators import merge, reports, routing
 from clipyard.operators import models as ml
 from clipyard.operators import vectors as vx
+from clipyard.operators import themes
 from clipyard.operators import worklists as wl
 from clipyard.sources import channels as ch
 from clipyard.sources import media as md
 from clipyard.sources import playlists as pl
 from clipyard.sources import videos as vi
 from clipyard.plans import catalog, flows
+from clipyard.plans import media as mj
+from clipyard.plans.storage import run_root, write_points, write_version, write_versions
 from clipyard.session import scratch_path
-from clipyard.sources.tables import Tables, table_path
+from clipyard.sources.tables import Tables, arrivals, table_path
+from clipyard.streaming import upserts as up
 
 
 # Transcripts -------------------------------------------------------------------------------
@@ -131,9 +137,11 @@ def scan_channel_handles(spark: SparkSession, folder: str) -> DataFrame:
     return ch.scan_channel_handles(Tables(spark, folder).channel_handles)
 
 
-def flatten_channel_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed channel rows of every valid landed response."""
-    return ch.flatten_channel_responses(Tables(spark, folder).channel_responses)
+def flatten_channel_responses(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Typed channel rows of every valid landed response; the others are written as ``rejects``."""
+    responses = Tables(spark, folder).channel_responses
+    return write_versions({"channels": ch.flatten_channel_responses(responses), "rejects": ch.channel_rejects(responses)},
+                          run_root(spark, "flatten_channel_responses", root))["channels"]
 
 
 def validate_channel_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,10 +240,13 @@ def route_ingestion(spark: SparkSession, folder: str) -> DataFrame:
 
 # Keyed writes ------------------------------------------------------------------------------
 
-def upsert_channels(spark: SparkSession, folder: str) -> DataFrame:
-    """Channel table after upserting every valid landed response (latest fetch wins)."""
+def upsert_channels(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Channel table after upserting every valid landed response (latest fetch wins), with losing ``duplicates``."""
     t = Tables(spark, folder)
-    return merge.upsert_channels(t.channel_store, ch.flatten_channel_responses(t.channel_responses))
+    batch = ch.flatten_channel_responses(t.channel_responses)
+    return write_versions({"channels": merge.upsert_channels(t.channel_store, batch),
+                           "duplicates": merge.batch_duplicates(batch, "id", merge.channel_batch_order())},
+                          run_root(spark, "upsert_channels", root))["channels"]
 
 
 def video_batch(t: Tables) -> DataFrame:
@@ -248,41 +259,53 @@ def video_batch(t: Tables) -> DataFrame:
             .drop("__file_uri", "__stored_uri"))
 
 
-def upsert_videos(spark: SparkSession, folder: str) -> DataFrame:
-    """Video table after upserting every landed document (latest fetch wins)."""
+def upsert_videos(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Video table after upserting every landed document (latest fetch wins), with losing ``duplicates``."""
     t = Tables(spark, folder)
-    return merge.upsert_videos(t.video_store, video_batch(t))
+    keys = t.video_infos.where(F.col("id").isNotNull()).select(F.col("id").alias("video_id"))
+    return write_versions({"videos": merge.upsert_videos(t.video_store, video_batch(t)),
+                           "duplicates": merge.batch_duplicates(keys, "video_id", merge.video_batch_order())},
+                          run_root(spark, "upsert_videos", root))["videos"]
 
 
-def insert_transcripts(spark: SparkSession, folder: str) -> DataFrame:
-    """Transcript rows inserted into an empty table: first result per stored video."""
+def insert_transcripts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Transcript rows inserted into an empty table: first result per stored video; the others are ``rejects``."""
     t = Tables(spark, folder)
     empty = spark.createDataFrame([], merge.schemas.TRANSCRIPTS)
-    inserted, _ = merge.insert_transcripts(empty, t.transcriptions, t.video_store)
-    return inserted
+    inserted, rejects = merge.insert_transcripts(empty, t.transcriptions, t.video_store)
+    return write_versions({"transcripts": inserted, "rejects": rejects},
+                          run_root(spark, "insert_transcripts", root))["transcripts"]
 
 
-def mark_channels_processed(spark: SparkSession, folder: str) -> DataFrame:
-    """Channel table with every stale channel stamped processed at 2024-02-01."""
+def mark_channels_processed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Processing markers after every stale channel is stamped at 2024-02-01 in a new version of the channel table."""
     t = Tables(spark, folder)
     marked = merge.mark_channels_processed(t.channel_store, wl.stale_channels(t.channel_store), wl.AS_OF)
-    return marked.select("id", "videos_last_processed")
+    return write_version(marked, f"{run_root(spark, 'mark_channels_processed', root)}/channels").select(
+        "id", "videos_last_processed")
 
 
-def mark_frames_processed(spark: SparkSession, folder: str) -> DataFrame:
-    """Video table with every frame-pending video that succeeds stamped at 2024-02-01."""
+def mark_frames_processed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Frame markers after a frame run at 2024-02-01, which stores the points of a video before it marks it."""
+    return flows.extract_frames_run(Tables(spark, folder), root).tables["videos"].select("video_id", "frames_processed_at")
+
+
+def requeue_lost_frames(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Videos marked as processed whose frame points are missing; they are pending again in a new ``videos`` table."""
     t = Tables(spark, folder)
-    ok = wl.isolate_failures(t.video_store, t.media_files, t.frame_features).where(F.col("reason") == "ok")
-    marked = merge.mark_frames_processed(t.video_store, ok, wl.AS_OF)
-    return marked.select("video_id", "frames_processed_at")
+    points = vx.valid_frames(t.frame_features)
+    base = run_root(spark, "requeue_lost_frames", root)
+    lost = write_version(wl.lost_frames(t.video_store, points, t.media_files), f"{base}/lost")
+    write_version(merge.mark_frames_processed(t.video_store, lost, None), f"{base}/videos")
+    return lost
 
 
 def upsert_frame_points(spark: SparkSession, folder: str) -> DataFrame:
     """The frame collection after upserting a unit-vector point for every valid frame row."""
     t = Tables(spark, folder)
     points, _ = merge.frame_points(t.frame_features, t.video_store)
-    existing = spark.createDataFrame([], merge.schemas.FRAME_POINTS)
-    return merge.upsert_points(existing, points, "id", [F.col("frame_index").desc()])
+    return (merge.upsert_points(None, points, "id", [F.col("frame_index").desc()])
+            .select(*merge.schemas.FRAME_POINTS.fieldNames()))
 
 
 def embedded_chunks(t: Tables, spec: ml.ModelSpec = ml.TEXT_STAND_IN) -> tuple[DataFrame, DataFrame]:
@@ -295,9 +318,8 @@ def embedded_chunks(t: Tables, spec: ml.ModelSpec = ml.TEXT_STAND_IN) -> tuple[D
 def upsert_chunk_points(spark: SparkSession, folder: str) -> DataFrame:
     """The chunk collection after upserting a point per chunk (text, times, model vector)."""
     good, _ = embedded_chunks(Tables(spark, folder))
-    existing = spark.createDataFrame([], merge.schemas.CHUNK_POINTS)
-    return merge.upsert_points(existing, good.select(*merge.schemas.CHUNK_POINTS.fieldNames(), "chunk_no"),
-                               "id", [F.col("chunk_no").desc()])
+    return (merge.upsert_points(None, good, "id", [F.col("chunk_no").desc()])
+            .select(*merge.schemas.CHUNK_POINTS.fieldNames()))
 
 
 # Vectors and models ------------------------------------------------------------------------
@@ -334,6 +356,22 @@ def similarity_search_approx(spark: SparkSession, folder: str) -> DataFrame:
     return vx.similarity_search(t.search_requests, t.frame_features, t.video_store, approximate=True)
 
 
+def similarity_search_filtered_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the exact top k that the approximate search finds, for every frame search request."""
+    return reports.search_recall(Tables(spark, folder).search_requests, similarity_search(spark, folder),
+                                 similarity_search_approx(spark, folder))
+
+
+def video_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Visual theme, one of 20, of every video with frames."""
+    return themes.video_themes(Tables(spark, folder).frame_features, 20)
+
+
+def frame_spoken_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sampled frame with the transcript chunk spoken at that moment."""
+    return tr.spoken_context(Tables(spark, folder).frame_features, chunk_transcript(spark, folder))
+
+
 def related_videos(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 most similar other videos of each video, by mean unit frame vector."""
     return vx.related_videos(Tables(spark, folder).frame_features, 5)
@@ -387,6 +425,14 @@ def rejects_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rejects_summary(t.channel_responses, t.video_infos)
 
 
+def ingest_run_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every input an ingest run at 2024-02-01 rejects or repairs, with source, key and reason."""
+    t = Tables(spark, folder)
+    channels = merge.upsert_channels(t.channel_store, ch.flatten_channel_responses(t.channel_responses))
+    routed = routing.stale_candidates(channels, t.playlist_pages, wl.AS_OF, wl.STALE_AFTER_DAYS, 5)
+    return reports.ingest_rejects(t.channel_responses, t.video_infos, routed)
+
+
 def channel_engagement_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel engagement totals and median views of stored videos, with channel attributes."""
     t = Tables(spark, folder)
@@ -465,13 +511,78 @@ def transcribe_media(spark: SparkSession, folder: str) -> DataFrame:
     The landed ``transcriptions`` stand in for the speech model; see
     :func:`clipyard.plans.media.transcribe_with_model` for the model job.
     """
-    from clipyard.plans import media as mj
-
     t = Tables(spark, folder)
     return mj.transcribe_media(t.video_store, t.media_files, t.transcriptions)
 
 
-def sample_frame_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Frame indices every 3 s below each mp4's frame count, with timestamps."""
-    grid, _ = fr.sample_frame_grid(Tables(spark, folder).media_files)
-    return grid
+def sample_frame_grid(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Frame indices every 3 s below each mp4's frame count, with timestamps; unusable files are ``rejects``."""
+    grid, rejected = fr.sample_frame_grid(Tables(spark, folder).media_files)
+    return write_versions({"grid": grid, "rejects": rejected}, run_root(spark, "sample_frame_grid", root))["grid"]
+
+
+def store_media(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Storage URI of every staged file: stored by this job, or already in the manifest; ``error`` where it failed."""
+    t = Tables(spark, folder)
+    base = run_root(spark, "store_media", root)
+    new = write_version(mj.store_media(t.staged_downloads, t.media_files, base, t.media_bytes), f"{base}/manifest")
+    columns = ["video_id", "ext", "uri", "length", "fps", "total_frames"]
+    known = t.media_files.join(t.staged_downloads.select("video_id", "ext"), ["video_id", "ext"], "left_semi")
+    return (new.select(*columns, (F.col("error").isNull()).alias("stored_now"), "error")
+            .unionByName(known.select(*columns, F.lit(False).alias("stored_now"), F.lit(None).cast("string").alias("error"))))
+
+
+def extract_frames(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """RGB frames, every 3 s, of the stored mp4 of each stored video; files that fail are ``undecoded`` or ``rejects``."""
+    t = Tables(spark, folder)
+    base = run_root(spark, "extract_frames", root)
+    frames, rejected = mj.extract_frames(t.media_files, t.video_store, contents=t.media_bytes)
+    decoded = write_version(frames, f"{base}/decoded")
+    write_versions({"undecoded": decoded.where(F.col("error").isNotNull()).select("video_id", "error"),
+                    "rejects": rejected}, base)
+    return decoded.where(F.col("error").isNull()).drop("error")
+
+
+def daily_cycle_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Where every video stands after two cycles of ingest, transcripts and frames at 2024-02-01, with expiry."""
+    t = Tables(spark, folder)
+    base = run_root(spark, "daily_cycle_run", root)
+    marked = t.video_store.where(F.col("frames_processed_at").isNotNull())
+    points, _ = merge.frame_points(t.frame_features.join(marked, "video_id", "left_semi"), t.video_store)
+    frames, _ = write_points(None, points, [F.col("frame_index").desc()], f"{base}/video_frames", merge.schemas.FRAME_POINTS)
+    state = {"channels": t.channel_store, "videos": t.video_store, "media": t.media_files, "video_frames": frames,
+             "transcripts": spark.createDataFrame([], merge.schemas.TRANSCRIPTS),
+             "transcript_chunks": spark.createDataFrame([], merge.schemas.CHUNK_POINTS)}
+    for cycle in ("first", "second"):
+        state = flows.daily_cycle_run(t, state, f"{base}/{cycle}", f"{base}/media")
+    return flows.processing_status(state)
+
+
+# Streams -----------------------------------------------------------------------------------
+
+def video_infos_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The video table kept current by streaming the landed documents; equals :func:`upsert_videos`."""
+    t, root = Tables(spark, folder), scratch_path(spark, "video_infos_stream")
+    up.video_infos_stream(arrivals(folder, "video_infos"), root, t.media_files, t.video_store).run(spark)
+    return up.current_videos(spark, root, t.video_store)
+
+
+def channel_responses_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel table kept current by streaming the landed responses; equals :func:`upsert_channels`."""
+    t, root = Tables(spark, folder), scratch_path(spark, "channel_responses_stream")
+    up.channel_responses_stream(arrivals(folder, "channel_responses"), root).run(spark)
+    return up.current_channels(spark, root, t.channel_store)
+
+
+def transcriptions_stream_insert(spark: SparkSession, folder: str) -> DataFrame:
+    """The transcript table filled by streaming the landed results; equals :func:`insert_transcripts`."""
+    t, root = Tables(spark, folder), scratch_path(spark, "transcriptions_stream")
+    up.transcriptions_stream(arrivals(folder, "transcriptions"), root, t.video_store).run(spark)
+    return up.current_transcripts(spark, root)
+
+
+def frame_features_stream_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Frame points from streamed model outputs; equals :func:`upsert_frame_points`."""
+    t, root = Tables(spark, folder), scratch_path(spark, "frame_features_stream")
+    up.frame_features_stream(arrivals(folder, "frame_features"), root, t.video_store).run(spark)
+    return up.current_frame_points(spark, root)

@@ -7,16 +7,34 @@ not from the whole run) and keeps the input table intact until the run has finis
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import hashlib
+import json
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clipyard.operators.common import latest_per_key
 from clipyard.session import scratch_path
 
 
-def run_root(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """Root folder of one run: ``root`` when given, else a fresh folder under the checkpoint dir."""
-    return root.rstrip("/") if root else scratch_path(spark, name)
+def run_root(spark: SparkSession, name: str, root: str | None = None, inputs: Iterable[DataFrame] = (),
+             **parameters) -> str:
+    """Root folder of one run: ``root`` when given, else a fresh folder under the checkpoint dir.
+
+    A given folder keeps the parameters and input files of its run. Another run there resumes
+    it, so one with other parameters or inputs is refused instead of returning old tables.
+    """
+    if not root:
+        return scratch_path(spark, name)
+    root = root.rstrip("/")
+    files = hashlib.sha256("\n".join(sorted(f for df in inputs for f in df.inputFiles())).encode()).hexdigest()
+    run = json.dumps({"run": name, "inputs": files, **parameters}, sort_keys=True, default=str)
+    stored = write_version(spark.createDataFrame([(run,)], "run string"), f"{root}/parameters").first()["run"]
+    if stored != run:
+        raise ValueError(f"{root} holds another run: {stored}")
+    return root
 
 
 def write_version(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
@@ -82,6 +100,21 @@ def write_versions(frames: dict[str, DataFrame], root: str, threads: int = 4) ->
         return {name: f.result() for name, f in futures.items()}
 
 
+def write_points(existing: DataFrame | None, new: DataFrame, order: Sequence[Column], path: str,
+                 schema: StructType) -> tuple[DataFrame, int]:
+    """Next version of a collection after upserting ``new`` by ``id``, and the number of points written.
+
+    The new points are computed once, while they are written; ``existing`` points they do not replace are kept.
+    """
+    winners = latest_per_key(new, ["id"], order).select(*schema.fieldNames())
+    added, metrics = write_observed(winners, f"{path}/added", schema)
+    if existing is None:
+        return added, metrics["rows"]
+    kept = write_version(existing.join(added.select("id"), "id", "left_anti").select(*schema.fieldNames()),
+                         f"{path}/kept", schema)
+    return kept.unionByName(added), metrics["rows"]
+
+
 def write_keyed_version(df: DataFrame, path: str, key: str, buckets: int,
                         schema: StructType | None = None) -> DataFrame:
     """Like :func:`write_version`, but bucketed and sorted by ``key`` and registered in the catalog.
@@ -89,8 +122,6 @@ def write_keyed_version(df: DataFrame, path: str, key: str, buckets: int,
     The catalog name is derived from the location, so a rerun that finds the finished write
     registers the same files again instead of writing them twice.
     """
-    import hashlib
-
     from clipyard.plans import keyed
 
     spark = df.sparkSession

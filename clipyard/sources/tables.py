@@ -11,6 +11,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def arrivals(folder: str, name: str) -> str:
+    """Path under which a stream reads one table of a folder as its landing files (a glob of just that name)."""
+    return f"{folder.rstrip('/')}/{{{name}}}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with the table's declared schema.
 

@@ -13,8 +13,8 @@ by the batch id, and the current table is the keyed resolution of the whole log:
 
 Exactly once: the streaming checkpoint records which files each batch read; a batch that
 is replayed after a stop finds its log folder already finished (``_SUCCESS``) and writes
-nothing, so a restart neither loses nor duplicates rows. Logs only grow by one batch's
-rows, so a batch costs in proportion to its own size.
+nothing, so a restart neither loses nor duplicates rows. A batch writes only its own rows;
+the transcript stream also reads the video ids, and no other column, of earlier batches.
 """
 
 from __future__ import annotations
@@ -71,7 +71,10 @@ def _append_batch(df: DataFrame, log: str, batch_id: int) -> None:
 
 @dataclass
 class StreamJob:
-    """A landing folder, a schema and a batch handler; run with :meth:`run`."""
+    """A landing folder (or a glob of files), a schema and a batch handler; run with :meth:`run`.
+
+    Without ``max_files_per_trigger`` a batch takes all files that have arrived.
+    """
 
     landing: str
     schema: StructType
@@ -99,7 +102,7 @@ _VIDEO_LOG = StructType(list(schemas.VIDEOS.fields[:-1])).add("fetched_at", Time
 
 
 def video_infos_stream(landing: str, root: str, media: DataFrame, base_videos: DataFrame,
-                       max_files_per_trigger: int | None = 1) -> StreamJob:
+                       max_files_per_trigger: int | None = None) -> StreamJob:
     """Stream landed video documents into the video table that starts as ``base_videos``.
 
     Rows without a video id are quarantined under ``<root>/rejects``. Storage URIs come from
@@ -131,7 +134,7 @@ def current_videos(spark: SparkSession, root: str, base_videos: DataFrame) -> Da
 _CHANNEL_LOG = StructType([f for f in schemas.CHANNELS.fields if f.name != "videos_last_processed"]).add("seq", LongType())
 
 
-def channel_responses_stream(landing: str, root: str, max_files_per_trigger: int | None = 1) -> StreamJob:
+def channel_responses_stream(landing: str, root: str, max_files_per_trigger: int | None = None) -> StreamJob:
     """Stream landed channel responses; invalid ones are quarantined with their reasons."""
     log = f"{root}/log"
 
@@ -151,8 +154,11 @@ def current_channels(spark: SparkSession, root: str, base_channels: DataFrame) -
 # Transcription results -> transcript table (insert-only) ----------------------------------
 
 def transcriptions_stream(landing: str, root: str, videos: DataFrame,
-                          max_files_per_trigger: int | None = 1) -> StreamJob:
-    """Stream transcription results into the insert-only transcript table, with rejects."""
+                          max_files_per_trigger: int | None = None) -> StreamJob:
+    """Stream transcription results into the insert-only transcript table, with rejects.
+
+    The earliest result of a video wins within a batch, and the first batch to hold one across batches.
+    """
     log = f"{root}/log"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -175,7 +181,7 @@ _POINT_LOG = StructType(list(schemas.FRAME_POINTS.fields)).add("frame_index", In
 
 
 def frame_features_stream(landing: str, root: str, videos: DataFrame, dim: int = 512,
-                          max_files_per_trigger: int | None = 1) -> StreamJob:
+                          max_files_per_trigger: int | None = None) -> StreamJob:
     """Stream frame model outputs into unit-vector points; bad vectors are rejected."""
     log = f"{root}/log"
 

@@ -14,7 +14,7 @@ from clipyard.functions.text import strip_ws, word_count
 from clipyard.functions.vectors import l2_normalize
 from clipyard.operators import merge, worklists as wl
 from clipyard.operators.frames import sample_frame_grid
-from clipyard.operators.transcripts import chunk_transcript
+from clipyard.operators.transcripts import STARTS_PER_LIST, chunk_transcript
 from clipyard.sources import media as md
 from clipyard.sources import playlists as pl
 from clipyard.sources import videos as vi
@@ -211,15 +211,21 @@ def test_l2_normalize_and_zero_vector(spark):
     assert got[0] == pytest.approx([0.6, 0.8]) and got[1] is None
 
 
-def test_long_transcripts_take_the_linear_path(spark):
-    words = [150, 60, 0, 250, 10, 199, 1, 1] * 5
+def test_long_transcripts_keep_every_chunk_start(spark):
+    words = [150, 60, 0, 250, 10, 199, 1, 1] * 60
     df = spark.createDataFrame([("vid", _segments(words))], f"video_id string, segments {schemas.SEGMENTS.simpleString()}")
-    folded = [tuple(r) for r in chunk_transcript(df).orderBy("chunk_no").collect()]
-    scanned = [tuple(r) for r in chunk_transcript(df, linear_above=3).orderBy("chunk_no").collect()]
-    assert folded == scanned
-
-
-def test_percent_ranks_salted_and_bucketed_match_pandas(spark):
+    sizes, held = [], 0
+    for w in words:
+        if held and sizes[-1] + w <= 200:
+            sizes[-1], held = sizes[-1] + w, held + 1
+        else:
+            sizes.append(w)
+            held = 1
+    assert len(sizes) > 2 * STARTS_PER_LIST
+    assert [r.n_words for r in chunk_transcript(df).orderBy("chunk_no").collect()] == sizes
+
+
+def test_percent_ranks_match_pandas(spark):
     import numpy as np
     import pandas as pd
 
@@ -231,7 +237,7 @@ def test_percent_ranks_salted_and_bucketed_match_pandas(spark):
                         "x": rng.integers(0, 40, n).astype(float)})
     pdf.loc[::17, "x"] = np.nan
     df = spark.createDataFrame(pdf).withColumn("x", F.when(~F.isnan("x"), F.col("x")))
-    got = {r.id: r.pr for r in percent_ranks_within(df, ["g"], {"x": "pr"}, buckets=4, broadcast_groups=0).collect()}
+    got = {r.id: r.pr for r in percent_ranks_within(df, ["g"], {"x": "pr"}).collect()}
     for g, part in pdf.dropna().groupby("g"):
         ranks = part["x"].rank(method="min")
         expected = (ranks - 1) / max(len(part) - 1, 1)
@@ -240,6 +246,19 @@ def test_percent_ranks_salted_and_bucketed_match_pandas(spark):
     assert all(got[i] is None for i in pdf[pdf["x"].isna()]["id"])
 
 
+@pytest.mark.parametrize("common", [None, 0])
+def test_ranks_and_medians_of_a_group_that_is_mostly_one_value(spark, common):
+    from clipyard.operators.ranking import exact_medians_within, percent_ranks_within
+
+    values = [common] * 90 + list(range(1, 11))
+    df = spark.createDataFrame(list(enumerate(values)), "id int, x int").withColumn("g", F.lit("m"))
+    got = {r.id: r.pr for r in percent_ranks_within(df, ["g"], {"x": "pr"}).collect()}
+    smaller, others = (0, 9) if common is None else (90, 99)
+    assert [got[i] for i in range(90)] == [common if common is None else 0.0] * 90
+    assert [got[90 + i] for i in range(10)] == pytest.approx([(smaller + i) / others for i in range(10)])
+    assert exact_medians_within(df, ["g"], "x").first().median == (5.5 if common is None else 0.0)
+
+
 def test_resolve_uploads_playlist_by_handle_and_id(spark):
     from clipyard.sources import channels as chs
 
@@ -253,8 +272,7 @@ def test_resolve_uploads_playlist_by_handle_and_id(spark):
     assert {r.channel_id: r.uploads_playlist_id for r in by_id.collect()} == {"UC2": "UU2", "UC9": None}
 
 
-@pytest.mark.parametrize("buckets, broadcast_groups", [(4, 0), (3, 20_000), (256, 20_000)])
-def test_exact_medians_match_pandas(spark, buckets, broadcast_groups):
+def test_exact_medians_match_pandas(spark):
     import numpy as np
     import pandas as pd
 
@@ -269,7 +287,6 @@ def test_exact_medians_match_pandas(spark, buckets, broadcast_groups):
     pdf.loc[len(pdf)] = ["pair", 1.0]
     pdf.loc[len(pdf)] = ["pair", 4.0]
     df = spark.createDataFrame(pdf).withColumn("x", F.when(~F.isnan("x"), F.col("x")))
-    got = {r.g: r.median for r in exact_medians_within(df, ["g"], "x", buckets=buckets,
-                                                        broadcast_groups=broadcast_groups).collect()}
+    got = {r.g: r.median for r in exact_medians_within(df, ["g"], "x").collect()}
     want = pdf.dropna().groupby("g")["x"].median().to_dict()
     assert got == pytest.approx(want)

@@ -3,9 +3,10 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from clipyard.plans import flows
+from clipyard.plans import flows, jobs
 from clipyard.sources.tables import Tables
 
 
@@ -53,6 +54,41 @@ def test_transcript_run_writes_points_then_rows_and_reruns_nothing(spark, odd_di
     assert rerun.tables["transcripts_appended"].count() == 0
 
 
+def test_collections_last_from_run_to_run(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    root = tempfile.mkdtemp(prefix="flow-test-")
+    first = flows.extract_frames_run(t, f"{root}/f1").tables
+    second = flows.extract_frames_run(t, f"{root}/f2", first["videos"], collection=first["video_frames"]).tables
+    assert first["video_frames"].count() > 0 and _same(first["video_frames"], second["video_frames"])
+    spoken = flows.extract_transcripts_run(t, f"{root}/t1").tables
+    later = flows.extract_transcripts_run(t, f"{root}/t2", spoken["transcripts"],
+                                          collection=spoken["transcript_chunks"]).tables
+    assert spoken["transcript_chunks"].count() > 0 and _same(spoken["transcript_chunks"], later["transcript_chunks"])
+
+
+def test_a_run_folder_is_not_reused_for_other_parameters(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    root = tempfile.mkdtemp(prefix="flow-test-")
+    flows.extract_frames_run(t, root)
+    with pytest.raises(ValueError, match="another run"):
+        flows.extract_frames_run(t, root, expire=True)
+
+
+def test_daily_cycles_settle_and_expire_finished_media(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="cycle-test-")
+    status = jobs.daily_cycle_run(spark, odd_dir, root)
+    rows = status.collect()
+    assert len({r.video_id for r in rows}) == len(rows)
+    assert any(r.frames_processed_at and r.has_transcript for r in rows)
+    assert all(r.n_media_files == 0 for r in rows if r.frames_processed_at and r.has_transcript)
+    assert all(r.has_transcript for r in rows if r.n_chunk_points)
+    for table in ["ingest/channels", "frames/videos", "frames/media"]:
+        first, second = (spark.read.parquet(f"{root}/{cycle}/{table}") for cycle in ("first", "second"))
+        assert _same(first, second), table
+    assert spark.read.parquet(f"{root}/second/transcripts/transcripts_appended").count() == 0
+    assert spark.read.parquet(f"{root}/second/frames/video_frames/added").count() == 0
+
+
 def test_transcript_run_with_a_speech_model(spark, odd_dir):
     t = Tables(spark, odd_dir)
     root = tempfile.mkdtemp(prefix="flow-test-")

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import os
+import struct
 import tempfile
 
 import numpy as np
+import pytest
 
 from clipyard import schemas
 from clipyard.plans import media as mj
@@ -14,45 +16,95 @@ def _manifest(spark, rows):
     return spark.createDataFrame(rows, schemas.MEDIA_FILES)
 
 
+def _avi(frames: np.ndarray, fps: int, announced: int | None = None) -> bytes:
+    """An uncompressed AVI file made up for the test; ``announced`` is the frame count its header gives."""
+    def chunk(name: bytes, data: bytes) -> bytes:
+        return name + struct.pack("<I", len(data)) + data + b"\0" * (len(data) % 2)
+
+    n, height, width, _ = frames.shape
+    rate = struct.pack("<4s4s12xIIII20x", b"vids", b"DIB ", 1, fps, 0, announced or n)
+    picture = struct.pack("<IiiHHI20x", 40, width, height, 1, 24, 0)
+    rows = np.pad(frames[:, ::-1, :, ::-1].reshape(n, height, -1), ((0, 0), (0, 0), (0, -width * 3 % 4)))
+    streams = chunk(b"LIST", b"strl" + chunk(b"strh", rate) + chunk(b"strf", picture))
+    pictures = b"".join(chunk(b"00db", frame.tobytes()) for frame in rows)
+    return chunk(b"RIFF", b"AVI " + chunk(b"LIST", b"hdrl" + streams) + chunk(b"LIST", b"movi" + pictures))
+
+
+def _pictures(n: int) -> np.ndarray:
+    return (np.arange(n * 2 * 3 * 3) % 251).astype(np.uint8).reshape(n, 2, 3, 3)
+
+
 def test_store_media_skips_stored_and_is_idempotent(spark):
     root = tempfile.mkdtemp(prefix="media-test-")
-    staged_rows = []
+    staged_rows = [("gone", "mp4", os.path.join(root, "gone.mp4"))]
     for vid in ["_abc", "-xy", "plain"]:
         path = os.path.join(root, f"staged-{vid}.mp4")
         with open(path, "wb") as fh:
-            fh.write(b"x" * 10)
+            fh.write(_avi(_pictures(4), 25) if vid == "_abc" else b"x" * 10)
         staged_rows.append((vid, "mp4", path))
     staged = spark.createDataFrame(staged_rows, "video_id string, ext string, staged_path string")
     now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     manifest = _manifest(spark, [("plain", "mp4", "/elsewhere/plain.mp4", 10, now, None, None)])
     first = {r.video_id: r for r in mj.store_media(staged, manifest, f"{root}/store").collect()}
-    assert set(first) == {"_abc", "-xy"}
-    assert first["_abc"].uri == f"{root}/store/videos/_abc.mp4" and os.path.getsize(first["_abc"].uri) == 10
+    assert set(first) == {"_abc", "-xy", "gone"}
+    assert first["_abc"].uri == f"{root}/store/videos/_abc.mp4" and os.path.getsize(first["_abc"].uri) == first["_abc"].length
+    assert (first["_abc"].fps, first["_abc"].total_frames) == (25.0, 4)
+    assert (first["-xy"].length, first["-xy"].fps, first["-xy"].error) == (10, None, None)
+    assert first["gone"].uri is None and first["gone"].error == "store_failed: FileNotFoundError"
     again = mj.store_media(staged, manifest, f"{root}/store").collect()
     assert {r.uri for r in again} == {r.uri for r in first.values()}
+    with pytest.raises(ValueError):
+        mj.store_media(staged, manifest, "nowhere://bucket/media")
 
 
-def test_extract_frames_isolates_a_corrupt_file(spark):
+def test_media_held_in_a_table_is_stored_from_there(spark):
+    root = tempfile.mkdtemp(prefix="media-test-")
+    staged = spark.createDataFrame([("a", "mp4", "/staged/a"), ("b", "mp4", "/staged/b")],
+                                   "video_id string, ext string, staged_path string")
+    contents = spark.createDataFrame([("/staged/a", bytearray(b"payload"))], "path string, content binary")
+    rows = {r.video_id: r for r in mj.store_media(staged, _manifest(spark, []), root, contents).collect()}
+    with open(rows["a"].uri, "rb") as fh:
+        assert fh.read() == b"payload"
+    assert rows["b"].error == "store_failed: FileNotFoundError"
+
+
+def test_extract_frames_isolates_corrupt_and_short_files(spark):
     root = tempfile.mkdtemp(prefix="frames-test-")
-    good = os.path.join(root, "good.raw")
-    frames = (np.arange(100 * 2 * 2 * 3) % 251).astype(np.uint8).reshape(100, 2, 2, 3)
-    mj.RawFrameDecoder.write(good, frames)
-    bad = os.path.join(root, "bad.raw")
-    with open(bad, "wb") as fh:
-        fh.write(b"not a video")  # made up for the test: a corrupt media file
-    now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    manifest = _manifest(spark, [("g", "mp4", good, 1, now, 10.0, 100), ("b", "mp4", bad, 1, now, 10.0, 100)])
-    videos = spark.createDataFrame([("g",), ("b",)], "video_id string")
-    out, rejected = mj.extract_frames(manifest, videos)
-    rows = out.collect()
-    decoded = sorted((r.frame_index, r.timestamp) for r in rows if r.video_id == "g")
-    assert decoded == [(i, i / 10.0) for i in range(0, 100, 30)]
-    first = next(r for r in rows if r.video_id == "g" and r.frame_index == 0)
-    assert bytes(first.rgb) == frames[0][:, :, ::-1].tobytes()
-    assert [r.error for r in rows if r.video_id == "b"][0].startswith("decode_failed")
+    frames = _pictures(100)
+    whole = _avi(frames, 10)
+    # made up for the test: a whole file, one that breaks off, and one that is no video
+    files = {"good": whole, "short": whole[:len(whole) // 2], "bad": b"not a video"}
+    now, rows = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), []
+    for name, data in files.items():
+        path = os.path.join(root, name)
+        with open(path, "wb") as fh:
+            fh.write(data)
+        rows.append((name, "mp4", path, len(data), now, 10.0, 100))
+    videos = spark.createDataFrame([(name,) for name in files], "video_id string")
+    out, rejected = mj.extract_frames(_manifest(spark, rows), videos)
+    found = out.collect()
+    decoded = {name: sorted((r.frame_index, r.timestamp) for r in found if r.video_id == name and not r.error) for name in files}
+    assert decoded == {"good": [(i, i / 10.0) for i in range(0, 100, 30)], "short": [(0, 0.0), (30, 3.0)], "bad": []}
+    assert all(bytes(r.rgb) == frames[r.frame_index].tobytes() for r in found if not r.error)
+    assert [(r.video_id, r.error) for r in found if r.error] == [("bad", "decode_failed: ValueError")]
     assert rejected.count() == 0
 
 
+def test_only_files_of_the_store_are_deleted(spark):
+    root = tempfile.mkdtemp(prefix="expiry-test-")
+    staged = spark.createDataFrame([("a", "mp4", "/staged/a")], "video_id string, ext string, staged_path string")
+    contents = spark.createDataFrame([("/staged/a", bytearray(b"payload"))], "path string, content binary")
+    uri = mj.store_media(staged, _manifest(spark, []), root, contents).first().uri
+    other = os.path.join(root, "other.mp4")
+    open(other, "wb").close()
+    delete = mj.delete_below(root)
+    for outside in [other, f"{root}/videos/../other.mp4", "s3://elsewhere/videos/a.mp4"]:
+        with pytest.raises(FileNotFoundError):
+            delete(outside)
+    delete(uri)
+    assert os.path.exists(other) and not os.path.exists(uri)
+
+
 def test_expiry_is_a_dry_run_without_a_delete_callable(spark):
     now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     manifest = _manifest(spark, [("v", "mp4", "/nowhere/v.mp4", 1, now, None, None)])
@@ -70,21 +122,3 @@ def test_expiry_with_a_delete_callable_updates_the_manifest(spark):
     kept, outcome = mj.apply_expiry(plan, manifest, delete=os.remove)
     assert [r.video_id for r in kept.collect()] == ["w"]
     assert outcome.first().deleted is True and not os.path.exists(path)
-
-
-def test_read_media_content_by_uri(spark):
-    from clipyard.sources.media import read_media_content
-
-    root = tempfile.mkdtemp(prefix="content-test-")
-    path = os.path.join(root, "_abc.mp4")
-    with open(path, "wb") as fh:
-        fh.write(b"\x00\x01payload")
-    empty = os.path.join(root, "-empty.mp4")
-    open(empty, "wb").close()
-    now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    manifest = _manifest(spark, [("_abc", "mp4", path, 9, now, None, None), ("-empty", "mp4", empty, 0, now, None, None),
-                                 ("gone", "mp4", os.path.join(root, "gone.mp4"), 5, now, None, None)])
-    rows = {r.video_id: r for r in read_media_content(manifest).collect()}
-    assert bytes(rows["_abc"].content) == b"\x00\x01payload" and rows["_abc"].error is None
-    assert bytes(rows["-empty"].content) == b"" and rows["-empty"].error is None
-    assert rows["gone"].content is None and rows["gone"].error.startswith("read_failed")
