@@ -32,7 +32,7 @@ def _publish(targets):
 
 
 def _same(a, b):
-    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    return a.columns == b.columns and sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
 
 
 def test_video_stream_restart_equals_batch(spark, odd_dir):
