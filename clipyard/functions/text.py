@@ -27,18 +27,3 @@ def word_count(text: Column) -> Column:
 def strip_ws(text: Column) -> Column:
     """``text`` without leading and trailing whitespace; null stays null."""
     return F.regexp_replace(text, EDGE_SPACE_PATTERN, "")
-
-
-def word_count_sql(expr: str) -> str:
-    """SQL text of :func:`word_count` for use inside higher-order lambdas."""
-    return f"coalesce(regexp_count({expr}, '{_sql_escape(WORD_PATTERN)}'), 0)"
-
-
-def strip_ws_sql(expr: str) -> str:
-    """SQL text of :func:`strip_ws` for use inside higher-order lambdas."""
-    return f"regexp_replace({expr}, '{_sql_escape(EDGE_SPACE_PATTERN)}', '')"
-
-
-def _sql_escape(pattern: str) -> str:
-    # Spark SQL string literals treat backslash as an escape, so double each one.
-    return pattern.replace("\\", "\\\\").replace("'", "\\'")
