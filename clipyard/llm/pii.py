@@ -9,8 +9,7 @@ name, however far apart; loopy message passing then lets tied mentions agree on
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -115,31 +114,36 @@ class Field:
     tie: np.ndarray
 
 
-def fit(documents: Sequence[Sequence[tuple[str, str | None]]], agreement: float) -> Field:
-    """Piecewise estimate from ``(shape, kind)`` of each document's mentions, in order.
+def label(mention: Mention) -> int:
+    """Number of a mention's label as far as patterns tell it: 0 for no personal data, then KINDS."""
+    return KINDS.index(mention.kind) + 1 if mention.kind else 0
 
+
+def fit(counts: Iterable[tuple[str, int, int | None, int]], agreement: float) -> Field:
+    """Piecewise estimate from how often a shape has a label and is followed by a mention with the next label.
+
+    ``counts`` has rows of shape, label, next label (None at a document's end) and their number.
     Patterns give the labels, and shapes leave out what the patterns look for. ``agreement`` is how
     many times likelier equal labels are for tied mentions.
     """
-    number = {kind: i for i, kind in enumerate((None, *KINDS))}
-    by_shape: dict[str, Counter] = {}
-    steps, labels = np.ones((len(number),) * 2), np.ones(len(number))
-    for document in documents:
-        for name, kind in document:
-            by_shape.setdefault(name, Counter())[number[kind]] += 1
-            labels[number[kind]] += 1
-        for (_, a), (_, b) in pairwise(document):
-            steps[number[a], number[b]] += 1
+    n = len(KINDS) + 1
+    by_shape: dict[str, np.ndarray] = {}
+    steps, labels = np.ones((n, n)), np.ones(n)
+    for name, own, following, times in counts:
+        by_shape.setdefault(name, np.zeros(n))[own] += times
+        labels[own] += times
+        if following is not None:
+            steps[own, following] += times
     share = labels / labels.sum()
 
-    def log_share(counts: Counter) -> np.ndarray:
-        smooth = np.array([counts[i] for i in range(len(number))]) + share
+    def log_share(found: np.ndarray) -> np.ndarray:
+        smooth = found + share
         return np.log(smooth / smooth.sum())
 
     joint = steps / steps.sum()
     chain = np.log(joint / np.outer(joint.sum(1), joint.sum(0)))
     return Field({name: log_share(c) for name, c in by_shape.items()}, np.log(share), chain,
-                 np.log(agreement) * np.eye(len(number)))
+                 np.log(agreement) * np.eye(n))
 
 
 def pass_messages(unary: np.ndarray, edges: np.ndarray, pair: np.ndarray, rounds: int = 20) -> np.ndarray:
@@ -187,7 +191,7 @@ def label_mentions(documents: list[list[Mention]], field: Field) -> list[list[tu
     if not nodes:
         return [[] for _ in documents]
     unary = np.stack([field.shapes.get(shape(m.key), field.other) for m in nodes])
-    known = np.array([KINDS.index(m.kind) + 1 if m.kind else 0 for m in nodes])
+    known = np.array([label(m) for m in nodes])
     unary[known > 0] = -50.0
     unary[np.arange(len(nodes)), known] = np.where(known > 0, 0.0, unary[:, 0])
     edges, pairs, first = [], [], 0
@@ -201,15 +205,21 @@ def label_mentions(documents: list[list[Mention]], field: Field) -> list[list[tu
     return [[(MENTION, m.start, m.end) for m in document if next(private)] for document in documents]
 
 
-def train(docs: DataFrame, text: str = "text", max_rows: int = 10_000, agreement: float = 1000.0) -> Field:
-    """Fit the field on the first ``max_rows`` texts read; only shapes and kinds reach the driver."""
+def train(docs: DataFrame, text: str = "text", agreement: float = 1000.0) -> Field:
+    """Fit the field on all texts; only the number of each shape with its labels reaches the driver."""
+    kind = pa.list_(pa.struct([("shape", pa.string()), ("label", pa.int32()), ("following", pa.int32())]))
 
-    def shapes(batch: pa.Array) -> pa.Array:
-        return pa.array([[{"shape": shape(m.key), "kind": m.kind} for m in mentions(value, full_mentions(value))]
-                         for value in strings(batch)], pa.list_(pa.struct([("shape", pa.string()), ("kind", pa.string())])))
-
-    look = F.arrow_udf(shapes, "array<struct<shape:string,kind:string>>")
-    return fit([row[0] for row in docs.select(look(text)).limit(max_rows).collect()], agreement)
+    def steps(batch: pa.Array) -> pa.Array:
+        out = []
+        for value in strings(batch):
+            found = mentions(value, full_mentions(value))
+            labels = [*map(label, found), None]
+            out.append([{"shape": shape(m.key), "label": a, "following": b} for m, (a, b) in zip(found, pairwise(labels))])
+        return pa.array(out, kind)
+
+    look = F.arrow_udf(steps, "array<struct<shape:string,label:int,following:int>>")
+    counts = docs.select(F.explode(look(text)).alias("step")).groupBy("step.shape", "step.label", "step.following").count()
+    return fit(map(tuple, counts.collect()), agreement)
 
 
 def personal_spans(text: str | Column, field: Field) -> Column:

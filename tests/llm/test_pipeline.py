@@ -66,6 +66,16 @@ def test_tied_mentions_take_the_label_of_the_full_one(spark):
     assert (clean[1].text, clean[1].n_chars, clean[3].text) == (None, 1, texts[3])
 
 
+def test_labels_are_learned_from_all_texts_in_any_order(spark):
+    plain = [(i, "nothing private here") for i in range(10_500)]
+    private = [(20_000 + i, f"jo.doe{i}@mail.example.com order 99887766 and 99887755") for i in range(300)]
+    for rows in (plain + private, private + plain):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+        found = pii.find_personal_data(docs).where("size(spans) > 0").collect()
+        assert len(found) == 300
+        assert all([s.kind for s in r.spans] == ["email"] for r in found)
+
+
 def test_pipeline_drops_planted_documents_and_keeps_the_rest(spark, tmp_path):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abcdefghijklmnop", k=6))
