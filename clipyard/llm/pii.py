@@ -9,7 +9,7 @@ name, however far apart; loopy message passing then lets tied mentions agree on
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -31,7 +31,9 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NUMBER = re.compile(r"[0-9](?:[\x20().-]{0,2}[0-9])+")
-NAME = re.compile(r"[A-Za-z0-9]++(?:[._%+-][A-Za-z0-9]++)+")
+MARKS = "._%+-"
+TOKEN = re.compile(r"[\w.%+-]+")
+PART = re.compile(r"[^\W_]++(?:[._%+-][^\W_]++)*")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -67,6 +69,22 @@ def full_mentions(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def name_of(token: str) -> str:
+    """What equal names share, however they are capitalized and whatever marks surround them."""
+    return token.strip(MARKS).lower()
+
+
+def named(text: str, names: set[str]) -> Iterator[tuple[int, int]]:
+    """Spans of the tokens that are one of ``names``, whole or up to a run of marks such as dots."""
+    for m in TOKEN.finditer(text):
+        token = m[0]
+        if name_of(token) in names:
+            start = m.end() - len(token.lstrip(MARKS))
+            yield start, start + len(token.strip(MARKS))
+        elif not token.isalnum():
+            yield from (part.span() for part in PART.finditer(text, *m.span()) if part[0].lower() in names)
+
+
 @dataclass(frozen=True)
 class Mention:
     """A possible mention; ``kind`` is known for those written in full, and ``key`` is shared by equal ones."""
@@ -78,15 +96,15 @@ class Mention:
 
 
 def shape(key: str) -> str:
-    """What the field learns from: a name, or a number's length."""
-    return f"digits {min(len(key), 20)}" if key.isdigit() else "name"
+    """What the field learns from: a number's length, that of a name which may be a plain word, or any other name."""
+    return f"{'digits' if key.isdigit() else 'letters'} {min(len(key), 20)}" if key.isdigit() or key.isalpha() else "name"
 
 
 def mentions(text: str, full: list[tuple[str, int, int]]) -> list[Mention]:
     """All possible mentions of a document that has some personal data in full, by start."""
     if not full:
         return []
-    out = [Mention(a, b, text[a:b].split("@")[0] if kind == "email" else NOT_DIGIT.sub("", text[a:b]), kind)
+    out = [Mention(a, b, name_of(text[a:b].split("@")[0]) if kind == "email" else NOT_DIGIT.sub("", text[a:b]), kind)
            for kind, a, b in full]
     taken = sorted((a, b) for _, a, b in full)
     starts = np.array([a for a, _ in taken])
@@ -98,9 +116,10 @@ def mentions(text: str, full: list[tuple[str, int, int]]) -> list[Mention]:
 
     out += [Mention(*m.span(), digits) for m in NUMBER.finditer(text)
             if len(digits := NOT_DIGIT.sub("", m[0])) >= 7 and free(*m.span())]
-    names = {m.key for m in out if m.kind == "email" and len(m.key) >= 5}
+    names = {m.key for m in out if m.kind == "email"} - {""}
     if names:
-        out += [Mention(*m.span(), m[0]) for m in NAME.finditer(text) if m[0] in names and free(*m.span())]
+        listed = {(m.start, m.end) for m in out}
+        out += [Mention(a, b, name_of(text[a:b])) for a, b in named(text, names) if (a, b) not in listed and free(a, b)]
     return sorted(out, key=lambda m: (m.start, m.end))
 
 

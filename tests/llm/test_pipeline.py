@@ -76,6 +76,16 @@ def test_labels_are_learned_from_all_texts_in_any_order(spark):
         assert all([s.kind for s in r.spans] == ["email"] for r in found)
 
 
+def test_names_are_found_again_in_any_case_and_without_marks(spark):
+    texts = ["maria1985@x.com, john.smith@x.com and a__b@x.com: ask maria1985... or John.Smith. Not maria1986, A__B is.",
+             "Write to sales@shop.com or a@shop.com. " + "A sales team has a plan for a year of sales and a party. " * 5,
+             "12345678@x.com is 12345678"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == pii.MENTION]
+             for r in pii.find_personal_data(docs).collect()}
+    assert found == {0: ["maria1985", "John.Smith", "A__B"], 1: [], 2: ["12345678"]}
+
+
 def test_pipeline_drops_planted_documents_and_keeps_the_rest(spark, tmp_path):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abcdefghijklmnop", k=6))
