@@ -1,15 +1,16 @@
 """Benchmark decontamination with a positional inverted index of the training text.
 
-Each task indexes its share of the training documents: for every test term, the sorted positions at
-which it occurs. A test window is then looked up by its rarest term first, whose positions, shifted
-back by the term's offset, are intersected with those of the next rarest until the phrase is complete.
+Test terms are first counted over all training documents. Each task then indexes its share of them:
+for every test term, the sorted positions at which it occurs. A test window is looked up by its
+rarest term first, whose positions, shifted back by the term's offset, are held against the next
+rarest until the phrase is complete.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,49 @@ def window_blocks(items: Iterable[tuple], size: int, block_windows: int) -> Iter
         yield block()
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """Offsets of each window's terms, rarest in all documents first and those that never occur last.
+
+    ``least[w]`` terms make a near match of window ``w``; ``usable`` windows have that many that occur.
+    """
+
+    order: np.ndarray
+    least: np.ndarray
+    usable: np.ndarray
+
+
+def plan_lookup(test: TestWindows, count: np.ndarray, near_terms: int) -> Lookup:
+    """Lookup of windows whose terms occur ``count`` times in all documents."""
+    times = np.where(test.terms >= 0, np.append(count, 0)[test.terms], 0)
+    least = np.minimum(near_terms, test.length)
+    order = np.argsort(np.where(times > 0, times, np.iinfo(np.int64).max), axis=1, kind="stable")
+    return Lookup(order, least, np.flatnonzero((times > 0).sum(1) >= np.maximum(least, 1)))
+
+
+def count_terms(docs: DataFrame, text: str, blocks: Sequence[Broadcast]) -> list[np.ndarray]:
+    """How often each term of each block of test windows occurs in all documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = [block.value.vocabulary for block in blocks]
+        totals = [np.zeros(len(vocabulary) + 1, np.int64) for vocabulary in known]
+        for batch in batches:
+            for vocabulary, total in zip(known, totals):
+                found = chain.from_iterable(map(words, utf8(batch.column(0))))
+                total += np.bincount(np.fromiter(map(vocabulary.get, found, repeat(-1)), np.int64) + 1, minlength=len(total))
+        for number, total in enumerate(totals):
+            term = np.flatnonzero(total[1:])
+            yield pa.RecordBatch.from_pydict({"block": np.full(len(term), number), "term": term, "n": total[term + 1]})
+
+    table = (docs.select(text).mapInArrow(count, "block long, term long, n long")
+             .groupBy("block", "term").agg(F.sum("n").alias("n")).toArrow())
+    block, term, n = (table[c].to_numpy() for c in ("block", "term", "n"))
+    out = [np.zeros(len(b.value.vocabulary), np.int64) for b in blocks]
+    for number, total in enumerate(out):
+        total[term[block == number]] = n[block == number]
+    return out
+
+
 class PositionalIndex:
     """Positions of test terms in a batch of documents laid end to end, with a gap after each document."""
 
@@ -88,14 +132,12 @@ class PositionalIndex:
     def document(self, position: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.first, position, "right") - 1
 
-    def lookup(self, test: TestWindows, near_terms: int, near_span: int) -> tuple[np.ndarray, np.ndarray]:
+    def lookup(self, test: TestWindows, plan: Lookup, near_span: int) -> tuple[np.ndarray, np.ndarray]:
         """Exact occurrences as ``(window, position)`` rows, and near ones as ``(window, document)`` rows."""
-        rarity = np.where(test.terms >= 0, self.count[test.terms], self.span)
-        order = np.argsort(rarity, axis=1, kind="stable")
-        least = np.minimum(near_terms, test.length)
-        usable = np.flatnonzero(rarity.min(axis=1, initial=self.span) > 0)
+        order, least, usable = plan.order, plan.least, plan.usable
         phrases, near = [np.empty((0, 2), np.int64)], [np.empty((0, 2), np.int64)]
-        sizes = rarity[usable, order[usable, 0]]
+        sizes = self.count[test.terms[usable, order[usable, 0]]]
+        usable, sizes = usable[sizes > 0], sizes[sizes > 0]
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CANDIDATES, prepend=-1))
         for low, high in zip(cuts, [*cuts[1:], len(usable)]):
             part = usable[low:high]
@@ -149,14 +191,14 @@ def _lists(document: np.ndarray, n: int, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), values)
 
 
-def match_windows(text: str | Column, block: Broadcast, id_type: DataType, near_terms: int, near_span: int) -> Column:
+def match_windows(text: str | Column, block: Broadcast, plan: Broadcast, id_type: DataType, near_span: int) -> Column:
     """Column with the number of words of each text and its matches with one broadcast block of test windows."""
 
     def match(batch: pa.Array) -> pa.Array:
         test: TestWindows = block.value
         ids = pa.array(test.ids, to_arrow_type(id_type))
         index = PositionalIndex(utf8(batch), test.vocabulary)
-        exact, close = index.lookup(test, near_terms, near_span)
+        exact, close = index.lookup(test, plan.value, near_span)
         document = index.document(exact[:, 1])
         document, item, start, end = _runs(document, test.item[exact[:, 0]], exact[:, 1] - index.first[document],
                                            test.length[exact[:, 0]])
@@ -190,7 +232,8 @@ def find_contamination(docs: DataFrame, tests: DataFrame, keep: Sequence[str] =
     ``phrases`` lists exact matches as ``(item, start, end)`` in words, end exclusive, where the
     matched windows of an item touch joined; ``n_hit`` counts the words they cover. ``near`` lists
     items of which some window has its ``near_terms`` rarest terms within ``near_span`` words of the
-    rarest one, in any order. An item shorter than ``window`` words is one window.
+    rarest one, in any order; rarity is that in all of ``docs``, and terms that never occur there are
+    passed over. An item shorter than ``window`` words is one window.
 
     The tests are a stated query set: they pass through the driver in blocks of ``block_windows``
     windows, and each block is held against all documents. Null texts have no words. Repeated tests
@@ -199,8 +242,10 @@ def find_contamination(docs: DataFrame, tests: DataFrame, keep: Sequence[str] =
     context = docs.sparkSession.sparkContext
     blocks = [context.broadcast(block) for block in
               window_blocks(tests.select(item, text).toLocalIterator(), window, block_windows)]
-    matches = F.array(*[match_windows(text, block, tests.schema[item].dataType, near_terms, near_span)
-                        for block in blocks])
+    plans = [context.broadcast(plan_lookup(block.value, count, near_terms))
+             for block, count in zip(blocks, count_terms(docs, text, blocks))]
+    matches = F.array(*[match_windows(text, block, plan, tests.schema[item].dataType, near_span)
+                        for block, plan in zip(blocks, plans)])
     found = docs.select(*keep, matches.alias("__matches"))
     phrases, near = F.flatten(F.col("__matches.phrases")), F.flatten(F.col("__matches.near"))
     return found.select(*keep, F.col("__matches")[0]["words"].alias("n_words"),
