@@ -89,8 +89,8 @@ def test_threshold_search_stops_before_reading_all_points():
 
 
 @pytest.mark.parametrize("shares", [[1], [3, 1], [5, 4, 3, 2, 1, 1], [700, 200, 99, 1], [1] * 9])
-def test_fair_cycle_stays_within_one_block_of_every_share(shares):
-    cycle, slots = sum(shares), mixing.fair_cycle(shares)
+def test_fair_slots_stay_within_one_block_of_every_share(shares):
+    cycle, slots = sum(shares), mixing.fair_slots(shares, shares)
     assert sorted(s for own in slots for s in own) == list(range(cycle))
     for share, own in zip(shares, slots):
         for t in range(cycle + 1):
@@ -100,7 +100,7 @@ def test_fair_cycle_stays_within_one_block_of_every_share(shares):
 def test_mixing_keeps_every_row_and_follows_weights(spark):
     rows = [(i, "big" if i % 3 else ("small" if i % 2 else None), i) for i in range(3000)] + [(None, "big", 1), (7, "big", 7)]
     table = spark.createDataFrame(rows, "doc_id long, source string, slot int")
-    out = mixing.mix_sources(table, {"big": 0.5, "small": 0.3, None: 0.2}, block_rows=10, cycle=100)
+    out = mixing.mix_sources(table, {"big": 0.5, "small": 0.3, None: 0.2}, block_rows=10)
     assert out.columns == ["doc_id", "source", "slot", "weight", "block", "slot_"]
     got = out.collect()
     assert sorted((str(r[0]), str(r[1]), r[2]) for r in got) == sorted((str(a), str(b), c) for a, b, c in rows)
@@ -114,6 +114,18 @@ def test_mixing_keeps_every_row_and_follows_weights(spark):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+def test_mixing_follows_the_given_weights_on_a_long_schedule(spark):
+    weights = {"big": 0.91, **{f"s{i}": 0.01 for i in range(9)}}
+    rows = [(i, "big" if i % 100 < 91 else f"s{i % 100 - 91}") for i in range(20_000)]
+    out = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), weights, block_rows=1)
+    order = {r.slot: r.source for r in out.collect()}
+    assert sorted(order) == list(range(20_000))
+    done = dict.fromkeys(weights, 0)
+    for slot in range(20_000):
+        done[order[slot]] += 1
+        assert all(abs(100 * n - (slot + 1) * round(100 * weights[s])) < 100 for s, n in done.items())
+
+
 PAGE = ('<html><head><title> A &amp; B </title><style>p{}</style></head><body><!-- <p>no --><p>One <b>two</b>'
         '<script>var t="</p>";</script><p>three<br>fo&uuml;r <a class=x href="/l?a=1&amp;b=2">link</a>')
 
