@@ -22,6 +22,10 @@ def best_of(scores: np.ndarray, rows: np.ndarray, k: int, n: int) -> np.ndarray:
     return np.argsort(-rank, axis=-1)
 
 
+#: Stands for the score of a query's own rows; lower than any exact score.
+OWN = -2.0 ** 48
+
+
 class SortedLists:
     """A block of points, ascending by id, with one sorted list per dimension."""
 
@@ -58,7 +62,8 @@ class SortedLists:
         for low in range(0, len(open_), 256):
             part = open_[low:low + 256]
             scores = queries[part] @ self.points.T
-            best = best_of(scores, np.arange(n), min(k + 1, n), n)
+            scores[self.ids == query_ids[part][:, None]] = OWN
+            best = best_of(scores, np.arange(n), min(k, n), n)
             q = np.repeat(part, best.shape[1])
             rows, scores = best.ravel(), np.take_along_axis(scores, best, 1).ravel()
             other = self.ids[rows] != query_ids[q]

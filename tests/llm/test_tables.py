@@ -78,6 +78,14 @@ def test_top_k_equals_brute_force(spark, blocks):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_repeated_query_rows_take_no_neighbour_away(spark):
+    rows = [(0, [9.0, 9.0])] * 3 + [(i, [float(i % 7), 1.0]) for i in range(1, 31)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = topk.exact_top_k(table, F.col("vec_id") == 0, k=20, scale=1.0).orderBy("rank").collect()
+    want = sorted((-9 * (i % 7) - 9, i) for i in range(1, 31))[:20]
+    assert [(-r.score, r.vec_id) for r in got] == want
+
+
 def test_threshold_search_stops_before_reading_all_points():
     import numpy as np
     points = np.zeros((5000, 2))
