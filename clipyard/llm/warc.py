@@ -15,7 +15,8 @@ from clipyard.llm.text import strings
 RECORD = ("warc_type", "record_id", "refers_to", "target_uri", "date", "content_type", "block_digest",
           "payload_digest", "block")
 
-TAG = re.compile(r"<(?:!--|[/!?]?([A-Za-z][A-Za-z0-9]*)?[^>]*>?)")
+#: A tag starts where a letter or one of ``/!?`` follows; any other ``<`` is text.
+TAG = re.compile(r"<(?=[A-Za-z/!?])(?:!--|[/!?]?([A-Za-z][A-Za-z0-9]*)?[^>]*>?)")
 CLOSE = {name: re.compile(f"</{name}[^>]*>?", re.IGNORECASE) for name in ("script", "style", "title", "template")}
 HREF = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 LINES = frozenset("address article aside blockquote br dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 "

@@ -140,7 +140,9 @@ PAGE = ('<html><head><title> A &amp; B </title><style>p{}</style></head><body><!
 
 def test_page_content():
     assert warc.page_content(PAGE) == ("A & B", "One two\nthree\nfoür link", ["/l?a=1&b=2"])
-    assert warc.page_content("a < b <!-- open") == ("", "a", []) or warc.page_content("1 <") == ("", "1", [])
+    assert warc.page_content("a < b <!-- open") == ("", "a < b", [])
+    assert warc.page_content("1 <") == ("", "1 <", [])
+    assert warc.page_content("<p>x < 5 and y</p><p>i<3 <b>z</b></ p><?php?><!x>.") == ("", "x < 5 and y\ni<3 z.", [])
     assert warc.page_content("<script>x" * 50_000)[1] == ""
 
 
