@@ -28,7 +28,8 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 
 CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)?|pwd|login|credentials?|secret|token|(?:api|access|private)[ _-]?key)["']?"""
-    r"""(\x20*(?:=>|[:=])\x20*|\x20+is\x20+|\x20+)["'`]?([^\s"'`<>]{6,})""", re.ASCII | re.IGNORECASE)
+    r"""(\x20*(?:=>|[:=])\x20*|\x20+is\x20+|\x20+)["'`]?(?=[^\s"'`<>]{6})""", re.ASCII | re.IGNORECASE)
+VALUE = re.compile(r"""[^\s"'`<>]+""", re.ASCII)
 CONTEXT_WORDS = ("pass", "pwd", "login", "credential", "secret", "token", "key")
 
 #: Words people build passwords from, most common first; the rank is the cost of guessing one.
@@ -109,18 +110,23 @@ def shaped_secrets(text: str) -> list[tuple[str, int, int]]:
 def guarded_values(text: str, ranks: dict[str, float], min_cost: float) -> list[tuple[str, int, int]]:
     """Values in a credential context that cost at least ``min_cost`` to guess.
 
-    Without ``:`` or ``=`` before it, a value of letters alone is taken for an ordinary word.
+    Without ``:`` or ``=`` before it, a value of letters alone is taken for an ordinary word. A value
+    that is no secret, or that is a credential word with a value of its own, may be the context of the next.
     """
     lower = text.lower()
     if not any(w in lower for w in CONTEXT_WORDS):
         return []
-    found = []
-    for m in CONTEXT.finditer(text):
-        value = m[2].rstrip(".,;:!?)]}")
-        if not re.search("[:=]", m[1]) and (value.isalpha() or value.isdigit()):
-            continue
-        if len(value) >= 6 and guess_cost(value, ranks) >= min_cost:
-            found.append(("password", m.start(2), m.start(2) + len(value)))
+    found, context = [], CONTEXT.search(text)
+    while context:
+        at, following = context.end(), CONTEXT.match(text, context.end())
+        if not following:
+            whole = VALUE.match(text, at)
+            value = whole[0].rstrip(".,;:!?)]}")
+            word = not re.search("[:=]", context[1]) and (value.isalpha() or value.isdigit())
+            if not word and len(value) >= 6 and guess_cost(value, ranks) >= min_cost:
+                found.append(("password", at, at + len(value)))
+                at = whole.end()
+        context = following or CONTEXT.search(text, at)
     return found
 
 
