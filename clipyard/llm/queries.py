@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.llm import decontaminate, mixing, pii, repeats, secrets, simhash, topk, toxicity, url_filters, warc
+from clipyard.llm import alignment, decontaminate, mixing, pii, repeats, secrets, simhash, topk, toxicity, url_filters, warc
 from clipyard.llm.text import count_kind, spans_text
 from clipyard.session import ship_package
 from clipyard.sources.tables import table_path
@@ -96,3 +98,15 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     scored = toxicity.score_toxicity(documents, labels.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece tokenizer go together in every document.
+
+    ``tokenizer_dir`` holds both tokenizers' files; it defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    files = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    found = alignment.align_tokens(read(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"),
+                                   os.path.join(files, "piece_bpe_32k.model"))
+    groups = F.when(F.col("groups") == "", "").otherwise(digest(F.col("groups")))
+    return found.select("doc_id", *alignment.TOTALS, groups.alias("groups_sha256"))
