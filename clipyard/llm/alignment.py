@@ -8,7 +8,7 @@ cut into units there and every distinct unit is tokenized and aligned once per c
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import chain
 
@@ -19,13 +19,15 @@ import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from clipyard.llm.components import saved
 from clipyard.llm.text import strings
 
 #: Bytes of text that share one numbering of units.
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 1 << 25
 SPACE = "▁"
 #: A space starts a unit, unless it follows other white space or ends the text.
 UNIT_START = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
@@ -85,108 +87,131 @@ def units_of(text: str) -> list[str]:
     return text.split(" ")
 
 
-class Numbering(dict):
-    """Numbers of the distinct units met so far; ``new`` lists those that are not aligned yet."""
+def token_table(units: list[str], ids: list[list[int]], spelling: list[bytes]) -> pa.Table:
+    """One row per token: the number of its unit, its id, and the key of the byte offset where it ends."""
+    lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()),
+                                     pa.array(list(chain.from_iterable(ids)), pa.int32()))
+    tokens, parents = lists.flatten(), pc.list_parent_indices(lists)
+    ends = pc.cumulative_sum(pa.array(np.fromiter(map(len, spelling), np.int64, len(spelling))).take(tokens)).to_numpy()
+    before = np.concatenate([[0], ends])[lists.offsets.to_numpy()[:-1]]
+    return pa.table({"unit": parents, "token": tokens, "row": np.arange(len(tokens)),
+                     "end": (parents.to_numpy().astype(np.int64) << 32) | (ends - before[parents.to_numpy()])})
 
-    def __init__(self):
-        self.new = []
 
-    def __missing__(self, unit: str) -> int:
-        self.new.append(" " + unit)
-        self[unit] = number = len(self)
-        return number
+def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sums of the runs of ``values`` between ``offsets``."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[offsets])
 
 
-def token_table(units: pa.Array, ids: list[list[int]], spelling: list[bytes]) -> pa.Table:
-    """One row per token: its unit, id, and the byte offset in the unit where it ends."""
-    offsets = np.cumsum([0, *map(len, ids)])
-    lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(chain.from_iterable(ids), pa.int32()))
-    tokens, parents = lists.flatten(), pc.list_parent_indices(lists)
-    sizes = pa.array(np.fromiter(map(len, spelling), np.int64, len(spelling))).take(tokens)
-    ends = pc.cumulative_sum(sizes)
-    before = pa.array(np.concatenate([[0], ends.to_numpy()])[offsets[:-1]]).take(parents)
-    return pa.table({"unit": units.take(parents), "token": tokens, "end": pc.subtract(ends, before),
-                     "row": np.arange(len(tokens))})
+def joined(values: pa.Array, keys: np.ndarray, separator: str) -> pa.Array:
+    """The texts of every run of equal ``keys``, joined."""
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(starts, len(keys)), pa.int32()), values), separator)
+
 
+def misspelled(units: list[str], ids: list[list[int]], spelling: list[bytes]) -> list[int]:
+    """Places of the units that their tokens do not spell."""
+    spelled = b"".join(map(spelling.__getitem__, chain.from_iterable(ids)))
+    if spelled == "".join(units).encode():
+        return []
+    return [i for i, unit in enumerate(units) if b"".join(map(spelling.__getitem__, ids[i])) != unit.encode()]
 
-def with_groups(own: pa.Table, other: pa.Table) -> pa.Table:
-    """``own`` in order, with the number of its group: a group closes where tokens of both tables end."""
-    closes = other.select(["unit", "end"]).append_column("closes", pa.array(np.ones(len(other), np.int64)))
-    met = own.join(closes, ["unit", "end"], join_type="left outer", use_threads=False).sort_by("row")
-    closes = met["closes"].combine_chunks().fill_null(0)
-    return met.drop_columns("closes").append_column("group", pc.subtract(pc.cumulative_sum(closes), closes))
 
+def align(units: list[str], byte_bpe: ByteTokenizer, piece_bpe: PieceTokenizer) -> tuple[dict[str, np.ndarray], pa.Table]:
+    """What each unit has, and its links ``unit, pair, n`` with ``pair`` made of both ids.
 
-def joined(values: pa.Array, keys: np.ndarray, separator: str) -> tuple[np.ndarray, pa.Array]:
-    """Distinct ``keys``, which are sorted, and the texts of each, joined."""
-    starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(keys)), pa.int32()), values)
-    return keys[starts], pc.binary_join(lists, separator)
+    ``groups`` reads ``a1,a2|b1;a3|b2,b3`` and is None for a unit that a tokenizer does not spell exactly.
+    """
+    sides, ids = (byte_bpe, piece_bpe), [byte_bpe.encode(units), piece_bpe.encode(units)]
+    for i in {i for side, found in zip(sides, ids) for i in misspelled(units, found, side.spelling)}:
+        ids[0][i] = ids[1][i] = []
+    a, b = (token_table(units, found, side.spelling) for side, found in zip(sides, ids))
+
+    closes = a.select(["end", "row"]).join(b.select(["end", "row"]), "end", join_type="inner", right_suffix="_b",
+                                           use_threads=False)
+    groups = []
+    for table, column in ((a, "row"), (b, "row_b")):
+        closed = np.zeros(len(table) + 1, np.int64)
+        closed[closes[column].to_numpy() + 1] = 1
+        groups.append(np.cumsum(closed[:-1]))
+    a, b = (table.append_column("group", pa.array(group)) for table, group in zip((a, b), groups))
+
+    texts = pc.binary_join_element_wise(*(joined(pc.cast(table["token"], pa.string()).combine_chunks(), group, ",")
+                                          for table, group in zip((a, b), groups)), "|")
+    unit_of_group = a["unit"].to_numpy()[np.flatnonzero(np.diff(groups[0], prepend=-1))]
+    spelled = np.full(len(units), None, object)
+    spelled[np.unique(unit_of_group)] = joined(texts, unit_of_group, ";").to_numpy(zero_copy_only=False)
+
+    left, right = (table.group_by(["group", "token"], use_threads=False).aggregate([("unit", "min"), ([], "count_all")])
+                   for table in (a, b))
+    links = left.join(right, "group", join_type="inner", right_suffix="_b", use_threads=False)
+    n = pc.multiply(links["count_all"], links["count_all_b"])
+    pair = (links["token"].to_numpy().astype(np.int64) << 32) | links["token_b"].to_numpy()
+    counted = {"n_a": np.bincount(a["unit"], minlength=len(units)), "n_b": np.bincount(b["unit"], minlength=len(units)),
+               "n_groups": np.bincount(unit_of_group, minlength=len(units)),
+               "n_links": np.bincount(links["unit_min"], n, len(units)).astype(np.int64)}
+    return {"groups": spelled, **counted}, pa.table({"unit": links["unit_min"], "pair": pair, "n": n}).sort_by("unit")
+
+
+class Chunk(dict):
+    """Numbers of the distinct units of some documents, and what is known about each."""
+
+    def __init__(self, number: int):
+        self.number, self.size, self.new = number, 0, []
+        self.units = {"groups": np.zeros(0, object)} | dict.fromkeys(("n_a", "n_b", "n_groups", "n_links"), np.zeros(0, np.int64))
+        self.pairs = np.zeros(0, np.int64)
+        self.links = pa.array([], pa.list_(pa.int32()))
 
+    def __missing__(self, unit: str) -> int:
+        self.new.append(" " + unit)
+        self[unit] = number = len(self)
+        return number
 
-def align(first: int, units: list[str], byte_bpe: ByteTokenizer, piece_bpe: PieceTokenizer) -> tuple[pa.Table, pa.Table]:
-    """Units numbered from ``first`` with their groups in words, and the links ``unit, a, b, n`` of those units.
+    def align_new(self, *tokenizers) -> tuple[pa.Table, pa.Table]:
+        """Align the units not seen before; their links, and the pairs of ids not seen before, with their numbers."""
+        first = len(self) - len(self.new)
+        described, links = align(self.new, *tokenizers)
+        self.units = {name: np.concatenate([known, described[name]]) for name, known in self.units.items()}
+        fresh = np.setdiff1d(links["pair"].to_numpy(), self.pairs)
+        pairs = pa.table({"pair": pa.array(np.arange(len(fresh)) + len(self.pairs), pa.int32()),
+                          "a": pa.array(fresh >> 32, pa.int32()), "b": pa.array(fresh & 0xFFFFFFFF, pa.int32())})
+        self.pairs = np.concatenate([self.pairs, fresh])
+        offsets = pa.array(np.searchsorted(links["unit"].to_numpy(), np.arange(len(self.new) + 1)), pa.int32())
+        numbers = pc.index_in(links["pair"].combine_chunks(), pa.array(self.pairs))
+        lists = pa.ListArray.from_arrays(offsets, numbers)
+        self.links = pa.concat_arrays([self.links, lists])
+        self.new = []
+        return pa.table({"unit": pa.array(range(first, len(self)), pa.int32()), "links": lists,
+                         "times": pa.ListArray.from_arrays(offsets, links["n"].combine_chunks())}), pairs
 
-    ``groups`` reads ``a1,a2|b1;a3|b2,b3`` and is null for a unit that a tokenizer does not spell exactly.
-    """
-    ids = [byte_bpe.encode(units), piece_bpe.encode(units)]
-    spelled = [i for i, unit in enumerate(units) if all(
-        b"".join(map(side.spelling.__getitem__, found[i])) == unit.encode()
-        for side, found in zip((byte_bpe, piece_bpe), ids))]
-    numbers = pa.array(np.array(spelled, np.int32) + first)
-    a, b = (token_table(numbers, [found[i] for i in spelled], side.spelling)
-            for side, found in zip((byte_bpe, piece_bpe), ids))
-    a, b = with_groups(a, b), with_groups(b, a)
-
-    (keys, a_text), (_, b_text) = (joined(pc.cast(t["token"], pa.string()).combine_chunks(), t["group"].to_numpy(), ",")
-                                   for t in (a, b))
-    closing = np.flatnonzero(np.diff(a["group"].to_numpy(), append=len(keys)))
-    unit_of_group = a["unit"].to_numpy()[closing]
-    found, groups = joined(pc.binary_join_element_wise(a_text, b_text, "|"), unit_of_group, ";")
-    texts = np.full(len(units), None, object)
-    texts[found - first] = groups.to_numpy(zero_copy_only=False)
-    count = [np.bincount(x - first, minlength=len(units)) for x in (a["unit"].to_numpy(), b["unit"].to_numpy(), unit_of_group)]
-    described = pa.table({"unit": pa.array(range(first, first + len(units)), pa.int32()), "groups": pa.array(texts, pa.string()),
-                          "n_a": count[0], "n_b": count[1], "n_groups": count[2]})
-
-    sides = [t.group_by(["unit", "group", "token"], use_threads=False).aggregate([([], "count_all")]) for t in (a, b)]
-    links = sides[0].rename_columns(["unit", "group", "a", "n"]).join(
-        sides[1].select(["group", "token", "count_all"]).rename_columns(["group", "b", "m"]), "group",
-        join_type="inner", use_threads=False)
-    links = links.append_column("links", pc.multiply(links["n"], links["m"])).group_by(
-        ["unit", "a", "b"], use_threads=False).aggregate([("links", "sum")]).rename_columns(["unit", "a", "b", "n"])
-    return described, links
-
-
-def holders(numbers: list[np.ndarray], links: pa.Table) -> pa.Table:
-    """How many of the documents, given by their units, hold each linked pair ``a, b``."""
-    held = np.unique(np.concatenate([np.zeros(0, np.int64)] + [
-        (row << 32) | units.astype(np.int64) for row, units in enumerate(numbers)]))
-    held = pa.table({"document": (held >> 32).astype(np.int32), "unit": (held & 0xFFFFFFFF).astype(np.int32)})
-    pairs = held.join(links.select(["unit", "a", "b"]), "unit", join_type="inner", use_threads=False)
-    once = pairs.group_by(["document", "a", "b"], use_threads=False).aggregate([])
-    return once.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")]).rename_columns(["a", "b", "n"])
+    def holders(self, units: pa.ListArray) -> pa.Table:
+        """How many of the documents, given as lists of units, hold each linked pair."""
+        taken = self.links.take(units.flatten())
+        held = pa.table({"document": pc.list_parent_indices(units).take(pc.list_parent_indices(taken)), "pair": taken.flatten()})
+        once = held.group_by(["document", "pair"], use_threads=False).aggregate([])
+        counted = once.group_by("pair", use_threads=False).aggregate([([], "count_all")])
+        pairs = self.pairs[counted["pair"].to_numpy()]
+        return pa.table({"a": pa.array(pairs >> 32, pa.int32()), "b": pa.array(pairs & 0xFFFFFFFF, pa.int32()),
+                         "n": counted["count_all"]})
 
 
 def slices(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
     """``batch`` in parts of about ``most`` bytes of its second column."""
     sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // most, prepend=0, append=-1))
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // most, append=-1)) + 1
     for start, end in zip([0, *cuts], cuts):
-        if end > start:
-            yield batch.slice(start, end - start)
+        yield batch.slice(start, end - start)
 
 
-#: What the first pass writes: units of a chunk, their links, texts as lists of units, and documents per linked pair.
-PARTS = pa.schema([("part", pa.string()), ("chunk", pa.int64()), ("units", pa.list_(pa.int32())), ("unit", pa.int32()),
-                   ("groups", pa.string()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
-                   ("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())])
-PARTS_DDL = ("part string, chunk long, units array<int>, unit int, groups string, n_a long, n_b long, n_groups long, "
-             "a int, b int, n long")
+#: What the first pass writes: texts as lists of units, units with their links, pairs of ids, and documents per pair.
+PARTS = {"part": "string", "chunk": "long", "units": "array<int>", "n_a": "long", "n_b": "long", "n_groups": "long",
+         "n_links": "long", "groups": "string", "unit": "int", "links": "array<int>", "times": "array<long>", "pair": "int",
+         "a": "int", "b": "int", "n": "long"}
 TOTALS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
-def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str, key: str = "doc_id", text: str = "text",
+                 render: Callable[[str], str] = str) -> DataFrame:
     """How the tokens of two tokenizers go together in every text: one row per row of ``docs``.
 
     ``byte_bpe`` is the path of a byte-level BPE tokenizer's JSON file, applied to a space and the text;
@@ -195,69 +220,74 @@ def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str, key: str = "doc
     Returns ``key``; ``n_a``, ``n_b`` and ``n_groups``; ``n_links``, the pairs of token occurrences that
     share a group; ``n_best``, the links to the partner that most documents give the byte-level token,
     ties included; ``count_sum``, the number of documents that hold the link's pair of ids, added up over
-    all links; and ``groups``, the ids of each group as ``a1,a2|b1;a3|b2,b3``.
+    all links; and ``groups``, what ``render`` makes of the ids of each group, ``a1,a2|b1;a3|b2,b3``.
 
-    A text that is null, empty, or not spelled exactly by both tokenizers has no tokens: zeros and ``""``.
-    Repeated rows count as documents of their own, whatever their key.
+    A text that is null, empty, or not spelled exactly by both tokenizers has no tokens: zeros and ``""``,
+    which is not rendered. Repeated rows count as documents of their own, whatever their key.
     """
     with open(byte_bpe, encoding="utf-8") as spec, open(piece_bpe, "rb") as model:
         files = spec.read(), model.read()
     key_type = docs.schema[key].dataType.simpleString()
+    arrow = to_arrow_schema(StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in PARTS.items())))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides, chunk, size = tokenizers(*files), TaskContext.get().partitionId() << 32, CHUNK_BYTES
+        sides, chunk = tokenizers(*files), Chunk(TaskContext.get().partitionId() << 32)
 
         def part(name: str, table: pa.Table, keys: pa.Array | None = None) -> list[pa.RecordBatch]:
-            columns = {"part": pa.array([name] * len(table)), "chunk": pa.array([chunk] * len(table), pa.int64())}
-            columns |= {c: table[c] for c in table.column_names}
-            keys = pa.nulls(len(table), key_arrow) if keys is None else keys
-            return pa.table([keys] + [columns[f.name].cast(f.type) if f.name in columns else pa.nulls(len(table), f.type)
-                                      for f in PARTS], names=["key", *PARTS.names]).to_batches(max_chunksize=1 << 16)
+            n = len(table)
+            have = {c: table[c] for c in table.column_names} | {"part": pa.repeat(name, n), "chunk": pa.repeat(chunk.number, n)}
+            columns = [have[f.name].cast(f.type) if f.name in have else pa.nulls(n, f.type) for f in arrow]
+            return pa.table([pa.nulls(n, key_arrow) if keys is None else keys, *columns],
+                            ["key", *PARTS]).to_batches(max_chunksize=1 << 16)
 
-        for batch in (part for batch in batches for part in slices(batch, CHUNK_BYTES // 2)):
+        for batch in (part for batch in batches for part in slices(batch, CHUNK_BYTES // 4)):
             key_arrow = batch.column(0).type
-            if size >= CHUNK_BYTES:
-                chunk, size, numbering, known, misspelled = chunk + 1, 0, Numbering(), [], []
-            size += batch.column(1).nbytes
-            numbers = [np.fromiter(map(numbering.__getitem__, units), np.int32, len(units))
-                       for units in map(units_of, strings(batch.column(1)))]
-            if numbering.new:
-                described, links = align(len(numbering) - len(numbering.new), numbering.new, *sides)
-                numbering.new = []
-                known.append(links)
-                misspelled += described.filter(pc.is_null(described["groups"]))["unit"].to_pylist()
-                yield from part("unit", described)
-                yield from part("link", links)
-            if misspelled:
-                numbers = [units[:0] if np.isin(units, misspelled).any() else units for units in numbers]
-            offsets = pa.array(np.cumsum([0, *map(len, numbers)]), pa.int32())
-            units = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int32), *numbers])))
-            yield from part("text", pa.table({"units": units}), batch.column(0))
-            if known:
-                yield from part("count", holders(numbers, pa.concat_tables(known)))
-
-    parts = saved(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-                  .mapInArrow(split, f"key {key_type}, {PARTS_DDL}"), "token_parts")
+            if chunk.size >= CHUNK_BYTES:
+                chunk = Chunk(chunk.number + 1)
+            chunk.size += batch.column(1).nbytes
+            numbers = [list(map(chunk.__getitem__, units_of(text))) for text in strings(batch.column(1))]
+            if chunk.new:
+                units, pairs = chunk.align_new(*sides)
+                yield from part("unit", units)
+                yield from part("pair", pairs)
+            words, groups = chunk.units["groups"], []
+            for row, units in enumerate(numbers):
+                found = words[units] if units else ()
+                if None in found:
+                    numbers[row] = found = ()
+                groups.append(render(";".join(found)) if len(found) else "")
+            offsets = np.cumsum([0, *map(len, numbers)])
+            flat = np.fromiter(chain.from_iterable(numbers), np.int32, offsets[-1])
+            units = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
+            counted = {name: sums(chunk.units[name][flat], offsets) for name in TOTALS[:4]}
+            yield from part("text", pa.table({"units": units, "groups": pa.array(groups, pa.string()), **counted}), batch.column(0))
+            yield from part("count", chunk.holders(units))
+
+    parts = saved(docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
+        split, ", ".join(f"{name} {kind}" for name, kind in {"key": key_type, **PARTS}.items())), "token_parts")
     counts = parts.where("part = 'count'").groupBy("a", "b").agg(F.sum("n").alias("held"))
+    counts = saved(counts, "token_pairs")
     best = counts.groupBy("a").agg(F.max("held").alias("most"))
-    counts = saved(counts.join(best, "a").select("a", "b", "held", (F.col("held") == F.col("most")).alias("best")),
-                   "token_pairs")
-    sums = (parts.where("part = 'link'").select("chunk", "unit", "a", "b", "n").join(counts, ["a", "b"])
-            .groupBy("chunk", "unit").agg(F.sum("n").alias("n_links"), F.sum(F.when(F.col("best"), F.col("n")).otherwise(0))
-                                          .alias("n_best"), F.sum(F.col("n") * F.col("held")).alias("count_sum")))
-    units = (parts.where("part = 'unit'").select("chunk", "unit", "groups", "n_a", "n_b", "n_groups")
-             .join(sums, ["chunk", "unit"], "left").fillna(0, TOTALS))
-
-    def describe(units: pa.Table, texts: pa.Table) -> pa.Table:
-        units = units.sort_by("unit")
+    counted = counts.join(best, "a").select("a", "b", "held", (F.col("held") == F.col("most")).cast("long").alias("best"))
+    pairs = parts.where("part = 'pair'").select("chunk", "pair", "a", "b").join(counted, ["a", "b"])
+    known = parts.where("part = 'unit'").select("chunk", "unit", "links", "times").unionByName(
+        pairs.select("chunk", "pair", "held", "best"), allowMissingColumns=True)
+    texts = parts.where("part = 'text'").select(F.col("chunk").alias("in_chunk"), "key", "units", *TOTALS[:4], "groups")
+
+    def add_counts(known: pa.Table, texts: pa.Table) -> pa.Table:
+        pairs, units = known.filter(pc.is_valid(known["pair"])), known.filter(pc.is_valid(known["unit"])).sort_by("unit")
+        links, times = units["links"].combine_chunks(), units["times"].combine_chunks().flatten().to_numpy()
+        ends = np.cumsum([0, *pc.list_value_length(links).to_numpy()])
+        linked = links.flatten().to_numpy()
         lists = texts["units"].combine_chunks()
-        numbers, offsets = lists.flatten().to_numpy(), np.cumsum([0, *pc.list_value_length(lists).to_numpy()])
-        sums = {name: np.diff(np.concatenate([[0], np.cumsum(units[name].to_numpy()[numbers])])[offsets]) for name in TOTALS}
-        words, numbers = units["groups"].to_pylist(), numbers.tolist()
-        groups = (";".join(map(words.__getitem__, numbers[a:b])) for a, b in zip(offsets, offsets[1:]))
-        return pa.table({"key": texts["key"], **sums, "groups": pa.array(groups, pa.string())})
-
-    texts = parts.where("part = 'text'").select(F.col("chunk").alias("in_chunk"), "key", "units")
-    return (units.groupBy("chunk").cogroup(texts.groupBy("in_chunk"))
-            .applyInArrow(describe, f"key {key_type}, {', '.join(f'{name} long' for name in TOTALS)}, groups string")
+        offsets, numbers = np.cumsum([0, *pc.list_value_length(lists).to_numpy()]), lists.flatten().to_numpy()
+        added = {}
+        for name, column in (("n_best", "best"), ("count_sum", "held")):
+            of_pair = np.zeros(linked.max(initial=0) + 1, np.int64)  # a pair that only misspelled texts hold has no count
+            of_pair[pairs["pair"].to_numpy()] = pairs[column].to_numpy()
+            added[name] = sums(sums(of_pair[linked] * times, ends)[numbers], offsets)
+        return pa.table({"key": texts["key"], **{name: texts[name] for name in TOTALS[:4]}, **added, "groups": texts["groups"]})
+
+    return (known.groupBy("chunk").cogroup(texts.groupBy("in_chunk"))
+            .applyInArrow(add_counts, f"key {key_type}, {', '.join(f'{name} long' for name in TOTALS)}, groups string")
             .withColumnRenamed("key", key))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,6 +108,6 @@ def align_tokenizers(spark: SparkSession, folder: str, tokenizer_dir: str | None
     """
     files = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     found = alignment.align_tokens(read(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"),
-                                   os.path.join(files, "piece_bpe_32k.model"))
-    groups = F.when(F.col("groups") == "", "").otherwise(digest(F.col("groups")))
-    return found.select("doc_id", *alignment.TOTALS, groups.alias("groups_sha256"))
+                                   os.path.join(files, "piece_bpe_32k.model"),
+                                   render=lambda groups: hashlib.sha256(groups.encode()).hexdigest())
+    return found.withColumnRenamed("groups", "groups_sha256")
