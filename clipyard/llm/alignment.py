@@ -168,7 +168,7 @@ class Chunk(dict):
         return number
 
     def align_new(self, *tokenizers) -> tuple[pa.Table, pa.Table]:
-        """Align the units not seen before; their links, and the pairs of ids not seen before, with their numbers."""
+        """Align the units not seen before; one row of their links, and the pairs of ids not seen before, with their numbers."""
         first = len(self) - len(self.new)
         described, links = align(self.new, *tokenizers)
         self.units = {name: np.concatenate([known, described[name]]) for name, known in self.units.items()}
@@ -181,8 +181,8 @@ class Chunk(dict):
         lists = pa.ListArray.from_arrays(offsets, numbers)
         self.links = pa.concat_arrays([self.links, lists])
         self.new = []
-        return pa.table({"unit": pa.array(range(first, len(self)), pa.int32()), "links": lists,
-                         "times": pa.ListArray.from_arrays(offsets, links["n"].combine_chunks())}), pairs
+        return pa.table({"unit": [first], **{name: pa.array([column]) for name, column in (
+            ("sizes", np.diff(offsets)), ("links", numbers.to_numpy()), ("times", links["n"].to_numpy()))}}), pairs
 
     def holders(self, units: pa.ListArray) -> pa.Table:
         """How many of the documents, given as lists of units, hold each linked pair."""
@@ -205,8 +205,8 @@ def slices(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
 
 #: What the first pass writes: texts as lists of units, units with their links, pairs of ids, and documents per pair.
 PARTS = {"part": "string", "chunk": "long", "units": "array<int>", "n_a": "long", "n_b": "long", "n_groups": "long",
-         "n_links": "long", "groups": "string", "unit": "int", "links": "array<int>", "times": "array<long>", "pair": "int",
-         "a": "int", "b": "int", "n": "long"}
+         "n_links": "long", "groups": "string", "unit": "int", "sizes": "array<int>", "links": "array<int>",
+         "times": "array<long>", "pair": "int", "a": "int", "b": "int", "n": "long"}
 TOTALS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -240,7 +240,7 @@ def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str, key: str = "doc
             return pa.table([pa.nulls(n, key_arrow) if keys is None else keys, *columns],
                             ["key", *PARTS]).to_batches(max_chunksize=1 << 16)
 
-        for batch in (part for batch in batches for part in slices(batch, CHUNK_BYTES // 4)):
+        for batch in (part for batch in batches for part in slices(batch, CHUNK_BYTES // 16)):
             key_arrow = batch.column(0).type
             if chunk.size >= CHUNK_BYTES:
                 chunk = Chunk(chunk.number + 1)
@@ -270,15 +270,14 @@ def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str, key: str = "doc
     best = counts.groupBy("a").agg(F.max("held").alias("most"))
     counted = counts.join(best, "a").select("a", "b", "held", (F.col("held") == F.col("most")).cast("long").alias("best"))
     pairs = parts.where("part = 'pair'").select("chunk", "pair", "a", "b").join(counted, ["a", "b"])
-    known = parts.where("part = 'unit'").select("chunk", "unit", "links", "times").unionByName(
+    known = parts.where("part = 'unit'").select("chunk", "unit", "sizes", "links", "times").unionByName(
         pairs.select("chunk", "pair", "held", "best"), allowMissingColumns=True)
     texts = parts.where("part = 'text'").select(F.col("chunk").alias("in_chunk"), "key", "units", *TOTALS[:4], "groups")
 
     def add_counts(known: pa.Table, texts: pa.Table) -> pa.Table:
         pairs, units = known.filter(pc.is_valid(known["pair"])), known.filter(pc.is_valid(known["unit"])).sort_by("unit")
-        links, times = units["links"].combine_chunks(), units["times"].combine_chunks().flatten().to_numpy()
-        ends = np.cumsum([0, *pc.list_value_length(links).to_numpy()])
-        linked = links.flatten().to_numpy()
+        sizes, linked, times = (units[name].combine_chunks().flatten().to_numpy() for name in ("sizes", "links", "times"))
+        ends = np.concatenate([[0], np.cumsum(sizes)])
         lists = texts["units"].combine_chunks()
         offsets, numbers = np.cumsum([0, *pc.list_value_length(lists).to_numpy()]), lists.flatten().to_numpy()
         added = {}
