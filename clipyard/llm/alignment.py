@@ -7,6 +7,7 @@ cut into units there and every distinct unit is tokenized and aligned once per c
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -27,7 +28,7 @@ from clipyard.llm.components import saved
 from clipyard.llm.text import strings
 
 #: Bytes of text that share one numbering of units.
-CHUNK_BYTES = 1 << 25
+CHUNK_BYTES = 1 << 24
 SPACE = "▁"
 #: A space starts a unit, unless it follows other white space or ends the text.
 UNIT_START = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
@@ -73,7 +74,8 @@ class PieceTokenizer:
 
 @cache
 def tokenizers(spec: str, model: bytes) -> tuple[ByteTokenizer, PieceTokenizer]:
-    """Both tokenizers, loaded once per Python worker."""
+    """Both tokenizers, loaded once per Python worker, which has one core to itself."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return ByteTokenizer(spec), PieceTokenizer(model)
 
 
@@ -244,6 +246,7 @@ def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str, key: str = "doc
             key_arrow = batch.column(0).type
             if chunk.size >= CHUNK_BYTES:
                 chunk = Chunk(chunk.number + 1)
+                pa.default_memory_pool().release_unused()
             chunk.size += batch.column(1).nbytes
             numbers = [list(map(chunk.__getitem__, units_of(text))) for text in strings(batch.column(1))]
             if chunk.new:
