@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.llm import alignment, decontaminate, mixing, pii, repeats, secrets, simhash, topk, toxicity, url_filters, warc
+from clipyard.llm import (alignment, decontaminate, jaccard, mixing, pii, repeats, secrets, simhash, topk, toxicity,
+                          url_filters, warc)
 from clipyard.llm.text import count_kind, spans_text
 from clipyard.session import ship_package
 from clipyard.sources.tables import table_path
@@ -101,6 +102,11 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of 3-word shingles of every document, and the smallest document it is linked to by a similarity of 90%."""
+    return jaccard.similar_components(read(spark, folder, "documents"), size=3, percent=90)
+
+
 def align_tokenizers(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of a byte-level BPE and of a SentencePiece tokenizer go together in every document.
 
