@@ -196,7 +196,9 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     usable = sets.where("key is not null and set is not null")
     firsts = saved(usable.groupBy("set").agg(F.min("key").alias("first"), F.first("n").alias("n")), "distinct_sets")
 
-    signed = usable.join(firsts.select("set", F.col("first").alias("key")), ["set", "key"], "left_semi").select(
+    # sets and clusters grow with the corpus, so their joins shuffle at every size
+    one_each = firsts.select("set", F.col("first").alias("key")).hint("shuffle_hash")
+    signed = usable.join(one_each, ["set", "key"], "left_semi").select(
         "set", F.explode("signatures").alias("signature"))
     before = F.lag("set").over(Window.partitionBy("signature").orderBy("set"))
     met = signed.select("set", before.alias("before")).where("before <> set").distinct()
@@ -226,7 +228,7 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     texts = members.join(blocks, "component").select("component", F.when(F.col("blocks") > 2, F.col("blocks")).otherwise(1)
                                                      .alias("blocks"), "set", F.col("first").alias("key"))
     own, other = F.pmod(F.xxhash64("set"), F.col("blocks")), F.explode(F.expr("sequence(0L, blocks - 1)"))
-    placed = (texts.join(rows, "key").select("component", "blocks", "set", "text")
+    placed = (rows.join(texts.hint("shuffle_hash"), "key").select("component", "blocks", "set", "text")
               .mapInArrow(collect_sets, "component long, blocks long, set long, ngrams array<long>")
               .select("component", "blocks", "set", "ngrams", own.alias("own"), other.alias("other"))
               .where("blocks = 1 or own <> other")
