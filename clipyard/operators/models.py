@@ -69,6 +69,13 @@ def _outputs(model, inputs: list) -> tuple[list, list]:
     return [o[0] for o in outputs], [e[0] for e in errors]
 
 
+def vectors_of(model: Callable, inputs: list, dim: int = 0) -> tuple[list, list]:
+    """Vector and error per input: an input that raises, or whose output has another length than ``dim``, fails alone."""
+    outputs, raised = _outputs(model, inputs)
+    vectors, errors = _vectors_or_errors(outputs, len(inputs), dim)
+    return vectors, [a or b for a, b in zip(raised, errors)]
+
+
 def apply_model(df: DataFrame, input_col: str, spec: ModelSpec, output_col: str = "vector",
                 batch_size: int = 32, normalize: bool = False) -> DataFrame:
     """Add ``output_col`` (array<float>) and ``error`` by running ``spec`` over ``input_col``.
@@ -87,10 +94,7 @@ def apply_model(df: DataFrame, input_col: str, spec: ModelSpec, output_col: str
         for pdf in batches:
             for start in range(0, len(pdf), batch_size):
                 part = pdf.iloc[start:start + batch_size].copy()
-                inputs = part[input_col].tolist()
-                outputs, raised = _outputs(model, inputs)
-                vecs, errs = _vectors_or_errors(outputs, len(part), spec.dim)
-                errs = [a or b for a, b in zip(raised, errs)]
+                vecs, errs = vectors_of(model, part[input_col].tolist(), spec.dim)
                 if normalize:
                     fixed = []
                     for j, v in enumerate(vecs):
@@ -169,5 +173,15 @@ def random_projection_model(dim_in: int = 512, dim_out: int = 512, seed: int = 7
     return encode
 
 
+def colour_histogram_model() -> Callable[[list], np.ndarray]:
+    """How many pixels of an RGB picture fall into each of 8 x 8 x 8 colours: an image model without weights."""
+    def encode(pictures: list) -> np.ndarray:
+        return np.array([np.bincount((picture >> 5).reshape(-1, 3).astype(np.int64) @ (64, 8, 1), minlength=512)
+                         for picture in pictures], dtype=np.float32)
+
+    return encode
+
+
 TEXT_STAND_IN = ModelSpec("hashing-text-384", lambda: hashing_text_model(384), 384)
 FRAME_STAND_IN = ModelSpec("projection-512", lambda: random_projection_model(512, 512), 512)
+COLOUR_STAND_IN = ModelSpec("colours-512", colour_histogram_model, 512)

@@ -115,6 +115,23 @@ def isolate_failures(videos: DataFrame, media: DataFrame, frame_features: DataFr
     return joined.select("video_id", reason.alias("reason"))
 
 
+def embedding_failures(videos: DataFrame, features: DataFrame, unusable: DataFrame) -> DataFrame:
+    """Reason of each frame-pending video after its media were decoded and embedded, or ``ok``.
+
+    ``features`` are frame rows with an ``error``; one failed frame or zero vector fails the video.
+    ``unusable`` lists files that could not be sampled, with a ``reason``.
+    """
+    pending = videos.where(F.col("frames_processed_at").isNull()).select("video_id")
+    zero = F.col("error").isNull() & (sum_of_squares(F.col("features")) == 0)
+    seen = features.groupBy("video_id").agg(F.min("error").alias("error"), F.count(F.when(zero, 1)).alias("n_zero"))
+    files = unusable.groupBy("video_id").agg(F.min("reason").alias("unusable"))
+    reason = (F.when(F.col("error").isNotNull(), F.col("error"))
+              .when(F.col("n_zero") > 0, "zero_vector")
+              .when(F.col("n_zero").isNull(), F.coalesce("unusable", F.lit("no_media")))
+              .otherwise("ok"))
+    return pending.join(seen, "video_id", "left").join(files, "video_id", "left").select("video_id", reason.alias("reason"))
+
+
 def lost_frames(videos: DataFrame, points: DataFrame, media: DataFrame) -> DataFrame:
     """Videos marked as processed that have no frame point, with the marker and whether their mp4 is still stored."""
     lost = (videos.where(F.col("frames_processed_at").isNotNull()).join(points.select("video_id"), "video_id", "left_anti")

@@ -28,9 +28,10 @@ from clipyard.operators import models as ml
 from clipyard.operators import transcripts as tr
 from clipyard.operators import worklists as wl
 from clipyard.operators.common import exists_flag
-from clipyard.plans.media import apply_expiry, delete_below, store_media, transcribe_with_model
+from clipyard.plans.media import apply_expiry, delete_below, embed_media, store_media, transcribe_with_model
 from clipyard.plans.storage import (run_root, write_keyed_version, write_observed, write_points, write_version,
                                     write_versions)
+from clipyard.sources import avi
 from clipyard.sources import channels as ch
 from clipyard.sources import videos as vi
 from clipyard.sources.tables import Tables
@@ -167,24 +168,36 @@ def extract_transcripts_run(t: Tables, root: str | None = None, existing: DataFr
 
 def extract_frames_run(t: Tables, root: str | None = None, videos: DataFrame | None = None,
                        as_of: dt.datetime = wl.AS_OF, expire: bool = False, collection: DataFrame | None = None,
-                       delete: Callable[[str], None] | None = None) -> FlowResult:
+                       delete: Callable[[str], None] | None = None, image_model: ml.ModelSpec | None = None,
+                       decoder: Callable = avi.read_frames, contents: DataFrame | None = None) -> FlowResult:
     """Run the frame flow; ``videos`` overrides the stored video table (for repeated runs).
 
     ``collection`` holds the stored frame points (empty when omitted); it is returned with this
     run's points, for the next run. With ``expire`` the media of finished videos are planned for
     deletion, and with a ``delete(uri)`` callable also deleted and taken out of the manifest.
 
-    ``frame_features`` stands in for decoder plus image-model output (see
-    :mod:`clipyard.plans.media` for the decoding job).
+    With ``image_model`` the stored media of pending videos are decoded and embedded in one stage (see
+    :func:`clipyard.plans.media.embed_media`), from their URIs or from ``contents``, a table of ``path, content``.
+    Otherwise the ``frame_features`` table stands in for the output of decoder and model.
     """
     spark = t.spark
     videos = videos if videos is not None else t.video_store
+    source = t.frame_features if image_model is None else contents
     out = FlowResult(run_root(spark, "extract_frames_run", root,
-                              [df for df in (videos, t.media_files, t.frame_features, collection) if df is not None],
-                              as_of=as_of, expire=expire))
-    reasons = write_version(wl.isolate_failures(videos, t.media_files, t.frame_features), f"{out.root}/frame_status")
+                              [df for df in (videos, t.media_files, source, collection) if df is not None],
+                              as_of=as_of, expire=expire, **({"image_model": image_model.name} if image_model else {})))
+    if image_model is None:
+        features = t.frame_features
+        reasons = wl.isolate_failures(videos, t.media_files, features)
+    else:
+        pending = videos.where(F.col("frames_processed_at").isNull())
+        embedded, unusable = embed_media(t.media_files, pending, image_model, decoder, contents=contents)
+        embedded = write_version(embedded, f"{out.root}/frame_features")
+        features = embedded.where(F.col("error").isNull()).drop("error")
+        reasons = wl.embedding_failures(videos, embedded, unusable)
+    reasons = write_version(reasons, f"{out.root}/frame_status")
     ok = reasons.where(F.col("reason") == "ok").select("video_id")
-    frames = t.frame_features.join(ok, "video_id", "left_semi")
+    frames = features.join(ok, "video_id", "left_semi")
     points, _ = merge.frame_points(frames, videos)
     out.tables["video_frames"], out.counts["frame_points"] = write_points(
         collection, points, [F.col("frame_index").desc()], f"{out.root}/video_frames", schemas.FRAME_POINTS)
@@ -201,6 +214,17 @@ def extract_frames_run(t: Tables, root: str | None = None, videos: DataFrame | N
     return out
 
 
+def reindex_frames_run(t: Tables, image_model: ml.ModelSpec, root: str | None = None, as_of: dt.datetime = wl.AS_OF,
+                       decoder: Callable = avi.read_frames, contents: DataFrame | None = None) -> FlowResult:
+    """Build the frame collection anew from all stored media, as after a change of image model.
+
+    The new collection holds this model's points only, so it replaces the old one as a whole once the run has
+    finished. Videos without points, whose old ones are gone, count as pending again.
+    """
+    videos = t.video_store.withColumn("frames_processed_at", F.lit(None).cast("timestamp"))
+    return extract_frames_run(t, root, videos, as_of, image_model=image_model, decoder=decoder, contents=contents)
+
+
 def daily_cycle_run(t: Tables, stored: dict[str, DataFrame], root: str, store: str,
                     as_of: dt.datetime = wl.AS_OF) -> dict[str, DataFrame]:
     """Run ingest, transcripts and frames one after another, with expiry, and return the state for the next cycle.

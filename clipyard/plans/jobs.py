@@ -543,6 +543,12 @@ def extract_frames(spark: SparkSession, folder: str, root: str | None = None) ->
     return decoded.where(F.col("error").isNull()).drop("error")
 
 
+def reindex_media_frames(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The frame collection built anew from the stored media of all videos, with the colour-histogram model."""
+    t = Tables(spark, folder)
+    return flows.reindex_frames_run(t, ml.COLOUR_STAND_IN, root, contents=t.media_bytes).tables["video_frames"]
+
+
 def daily_cycle_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Where every video stands after two cycles of ingest, transcripts and frames at 2024-02-01, with expiry."""
     t = Tables(spark, folder)
