@@ -19,7 +19,7 @@ from clipyard.functions.ids import point_id as point_id_col
 from clipyard.operators import transcripts as tr
 from clipyard.functions.dates import parse_iso_utc, parse_upload_date
 from clipyard.operators import frames as fr
-from clipyard.operators import merge, reports, routing
+from clipyard.operators import index, merge, reports, routing
 from clipyard.operators import models as ml
 from clipyard.operators import vectors as vx
 from clipyard.operators import themes
@@ -356,6 +356,23 @@ def similarity_search_approx(spark: SparkSession, folder: str) -> DataFrame:
     return vx.similarity_search(t.search_requests, t.frame_features, t.video_store, approximate=True)
 
 
+def frame_index_update(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Frame search requests answered from a saved index, built on the processed videos and then given all others' frames."""
+    t = Tables(spark, folder)
+    path = f"{run_root(spark, 'frame_index_update', root)}/index"
+    points = vx.frame_points_for_search(t.frame_features, t.video_store)
+    processed = t.video_store.where(F.col("frames_processed_at").isNotNull()).select("video_id")
+    index.build_index(vx.frame_candidates(points.join(processed, "video_id", "left_semi")), path)
+    index.add_points(vx.frame_candidates(points.join(processed, "video_id", "left_anti")), path)
+    return vx.frame_matches(index.search_index(vx.frame_queries(t.search_requests), path))
+
+
+def creator_shortlist(spark: SparkSession, folder: str) -> DataFrame:
+    """Channels whose footage matches each frame search request best, with the virality of their best match."""
+    t = Tables(spark, folder)
+    return vx.creator_shortlist(t.search_requests, t.frame_features, t.video_store, t.channel_store, virality_score(spark, folder))
+
+
 def similarity_search_filtered_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Share of the exact top k that the approximate search finds, for every frame search request."""
     return reports.search_recall(Tables(spark, folder).search_requests, similarity_search(spark, folder),
