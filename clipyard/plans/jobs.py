@@ -268,6 +268,14 @@ def upsert_videos(spark: SparkSession, folder: str, root: str | None = None) ->
                           run_root(spark, "upsert_videos", root))["videos"]
 
 
+def ingest_video_documents(t: Tables, lines: DataFrame, root: str | None = None) -> DataFrame:
+    """The video table of ``t`` brought up to date from JSON text in ``value``; broken documents are kept as ``broken``."""
+    documents, broken = vi.read_video_documents(lines)
+    landed = Tables(t.spark, t.folder, {**t.tables, "video_infos": documents})
+    return write_versions({"videos": merge.upsert_videos(t.video_store, video_batch(landed)), "broken": broken},
+                          run_root(t.spark, "ingest_video_documents", root))["videos"]
+
+
 def insert_transcripts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Transcript rows inserted into an empty table: first result per stored video; the others are ``rejects``."""
     t = Tables(spark, folder)

@@ -165,3 +165,24 @@ def test_expiry_with_a_delete_callable_updates_the_manifest(spark):
     kept, outcome = mj.apply_expiry(plan, manifest, delete=os.remove)
     assert [r.video_id for r in kept.collect()] == ["w"]
     assert outcome.first().deleted is True and not os.path.exists(path)
+
+
+def test_manifest_rebuilt_from_listed_files(spark):
+    root = tempfile.mkdtemp(prefix="listing-test-")
+    # made up for the test: a readable file, an empty one, one without a header, and one right below the store
+    files = {"videos/_a.mp4": _avi(_pictures(4), 25), "videos/-b.x.mp4": b"", "videos/deep/c.webm": b"noise", "d.mp4": b"x"}
+    for name, data in files.items():
+        os.makedirs(os.path.dirname(f"{root}/store/{name}"), exist_ok=True)
+        with open(f"{root}/store/{name}", "wb") as fh:
+            fh.write(data)
+    now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    old = _manifest(spark, [("_a", "mp4", "s3://kept/videos/_a.mp4", 9, now, 1.0, 1), ("e", "mp4", "s3://kept/videos/e.mp4", 9, now, 1.0, 1)])
+    found = mj.rebuild_manifest(old, {"s3://kept": f"{root}/store"}, f"{root}/tables")
+    assert {r.uri.removeprefix("s3://kept/"): tuple(r)[1:] for r in found.collect()} == {
+        "videos/_a.mp4": ("_a", "mp4", "listed", len(files["videos/_a.mp4"]), 25.0, 4),
+        "videos/-b.x.mp4": ("-b.x", "mp4", "unlisted", 0, None, None),
+        "videos/deep/c.webm": ("c", "webm", "unlisted", 5, None, None),
+        "d.mp4": ("d", "mp4", "unlisted", 1, None, None),
+        "videos/e.mp4": ("e", "mp4", "missing", None, None, None)}
+    written = spark.read.parquet(f"{root}/tables/manifest")
+    assert written.schema == schemas.MEDIA_FILES and written.count() == 4

@@ -10,6 +10,7 @@ from clipyard.operators import reports
 from clipyard.operators import themes
 from clipyard.operators import transcripts as tr
 from clipyard.plans import jobs
+from clipyard.sources import videos as vi
 from clipyard.sources.tables import arrivals
 
 DAY = dt.datetime(2024, 1, 1)
@@ -108,3 +109,15 @@ def test_video_themes_are_settled(spark):
 
 def test_arrivals_names_one_table_only():
     assert arrivals("/data/", "videos") == "/data/{videos}.parquet"
+
+
+def test_json_documents_are_read_and_broken_ones_kept(spark):
+    # made up for the test: whole documents, one cut short, and text that is no document
+    lines = ['{"id":"a","title":" \\"q\\"\\n\u00e9 ","view_count":"12","like_count":"many","tags":["x"],"fetched_at":"2024-01-02T03:04:05.000006Z"}',
+             '{"id":"b","view_count":7}', '{"id":"c","title":"t"', "", "null", "[1]", None]
+    documents, broken = vi.read_video_documents(spark.createDataFrame([(x,) for x in lines], "value string"))
+    rows = {r.id: r for r in documents.collect()}
+    assert documents.schema == schemas.VIDEO_INFOS and set(rows) == {"a", "b"}
+    assert (rows["a"].title, rows["a"].view_count, rows["a"].like_count, rows["a"].tags) == (' "q"\n\u00e9 ', 12, None, ["x"])
+    assert rows["a"].fetched_at == dt.datetime(2024, 1, 2, 3, 4, 5, 6) and rows["b"].view_count == 7
+    assert sorted((r.document for r in broken.collect()), key=str) == sorted(lines[2:], key=str)
