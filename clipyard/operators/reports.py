@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipyard.operators import worklists as wl
-from clipyard.operators.common import exists_flag
+from clipyard.operators.common import exists_flag, latest_per_key
 from clipyard.operators.ranking import exact_medians_within, percent_ranks_within
 from clipyard.sources import channels as ch
 from clipyard.sources import videos as vi
@@ -57,6 +57,24 @@ def pending_work_summary(videos: DataFrame, transcriptions: DataFrame) -> DataFr
         F.count(F.when(~no_t & ~no_f, 1)).alias("done_both"))
 
 
+def listed_handle_status(handles: DataFrame, responses: DataFrame, videos: DataFrame, transcriptions: DataFrame) -> DataFrame:
+    """How far each line of the handle list got: ``valid``, ``rejected`` or ``no_response``, its channel and that channel's videos.
+
+    A response belongs to the line whose ``seq`` it carries; the latest valid one names the channel. ``n_done``
+    counts videos with frames and a transcript.
+    """
+    named = latest_per_key(ch.flatten_channel_responses(responses), ["seq"], [F.desc("ingested_at"), F.asc("id")]).select(
+        "seq", F.col("id").alias("channel_id"))
+    done = exists_flag(videos.select("video_id", "channel_id", "frames_processed_at"), wl.transcript_keys(transcriptions),
+                       "video_id", "has_transcript").groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("n_videos"),
+        F.count(F.when(F.col("has_transcript") & F.col("frames_processed_at").isNotNull(), 1)).alias("n_done"))
+    status = (F.when(F.col("channel_id").isNotNull(), "valid").when(F.col("answered"), "rejected").otherwise("no_response"))
+    return (exists_flag(handles.select("seq", "channel_handle"), responses, "seq", "answered")
+            .join(named, "seq", "left").join(done, "channel_id", "left").fillna(0, ["n_videos", "n_done"])
+            .select("seq", "channel_handle", status.alias("status"), "channel_id", "n_videos", "n_done"))
+
+
 def reconcile_media_manifest(videos: DataFrame, media: DataFrame) -> DataFrame:
     """Disagreements between stored video rows and the media manifest, one row per problem."""
     stored = videos.select("video_id", F.col("storage_uri").alias("uri"))

@@ -86,6 +86,7 @@ def download_videos_run(t: Tables, root: str | None = None, as_of: dt.datetime =
     flat = ch.flatten_channel_responses(responses)
     out.rejects.update(write_versions({
         "channel_responses": ch.channel_rejects(responses),
+        "handles_without_response": t.channel_handles.join(responses.select("seq"), "seq", "left_anti"),
         "video_infos": vi.video_rejects(t.video_infos),
         "channel_duplicates": merge.batch_duplicates(flat, "id", merge.channel_batch_order()),
         "video_duplicates": merge.batch_duplicates(t.video_infos.withColumnRenamed("id", "video_id"), "video_id",

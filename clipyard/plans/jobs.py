@@ -438,6 +438,12 @@ def pending_work_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.pending_work_summary(t.video_store, t.transcriptions)
 
 
+def listed_handle_status(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each line of the handle list got in the ingest."""
+    t = Tables(spark, folder)
+    return reports.listed_handle_status(t.channel_handles, t.channel_responses, t.video_store, t.transcriptions)
+
+
 def reconcile_media_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Disagreements between stored video rows and the media manifest."""
     t = Tables(spark, folder)

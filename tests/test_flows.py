@@ -131,6 +131,9 @@ def test_download_run_stores_media_for_fetched_videos(spark, odd_dir):
         return stored.where("error IS NULL").drop("error")
 
     run = flows.download_videos_run(t, f"{root}/run", fetch_media=fetch)
+    answered = {r.seq for r in t.channel_responses.collect()}
+    unanswered = spark.read.parquet(f"{root}/run/rejects/handles_without_response")
+    assert {r.seq for r in unanswered.collect()} == {r.seq for r in t.channel_handles.collect()} - answered
     fetched = {r.video_id for r in run.tables["routes"].where("action = 'fetch_media'").collect()}
     written = {r.video_id: r.storage_uri for r in run.tables["videos"].where(F.col("video_id").isin(list(fetched) or ["-"]))
                .collect()}
