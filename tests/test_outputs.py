@@ -121,3 +121,12 @@ def test_json_documents_are_read_and_broken_ones_kept(spark):
     assert (rows["a"].title, rows["a"].view_count, rows["a"].like_count, rows["a"].tags) == (' "q"\n\u00e9 ', 12, None, ["x"])
     assert rows["a"].fetched_at == dt.datetime(2024, 1, 2, 3, 4, 5, 6) and rows["b"].view_count == 7
     assert sorted((r.document for r in broken.collect()), key=str) == sorted(lines[2:], key=str)
+
+
+def test_equal_videos_are_split_over_empty_themes(spark):
+    rows = [(f"v{i:02}", 0, 0.0, [float(i % 5 == d) for d in range(5)]) for i in range(30)]
+    found = themes.video_themes(spark.createDataFrame(rows, schemas.FRAME_FEATURES), 20, dim=5).collect()
+    assert len(found) == len({r.video_id for r in found}) == 30 and {r.cluster for r in found} == set(range(20))
+    assert all(abs(r.similarity - 1) < 1e-9 for r in found)
+    for cluster in range(20):
+        assert len({int(r.video_id[1:]) % 5 for r in found if r.cluster == cluster}) == 1
