@@ -46,31 +46,54 @@ class FactorizationMachine:
         return out
 
 
-def select_terms(rows: np.ndarray, buckets: np.ndarray, label: np.ndarray, most: int) -> np.ndarray:
-    """The ``most`` buckets whose presence depends most on the label (chi-square), in ascending order."""
-    n, positive = len(label), label.sum()
-    present = np.bincount(buckets)
-    names = np.flatnonzero(present)
-    both = np.bincount(buckets[label[rows] > 0], minlength=len(present))[names]
-    present = present[names]
-    expected = present * positive / n
-    spread = expected * (1 - positive / n) * (1 - present / n) + 1e-9
-    score = np.where(present >= min(3, n), (both - expected) ** 2 / spread, 0.0)
-    return np.sort(names[np.argsort(-score, kind="stable")[:most]])
-
-
-def fit(rows: np.ndarray, buckets: np.ndarray, label: np.ndarray, most_terms: int = 512, rank: int = 4,
-        epochs: int = 100, rate: float = 0.03, decay: float = 3e-4, seed: int = 7) -> FactorizationMachine:
+def depends_alone(rows: np.ndarray, column: np.ndarray, m: int, label: np.ndarray, least: float) -> np.ndarray:
+    """Which of ``m`` terms depend on the label by themselves, by a chi-square of at least ``least``."""
+    n, share = len(label), label.mean()
+    present = np.bincount(column, minlength=m)
+    expected = present * share
+    spread = expected * (1 - share) * (1 - present / n) + 1e-9
+    chi_square = (np.bincount(column, label[rows], m) - expected) ** 2 / spread
+    return (present >= min(3, n)) & (chi_square >= least)
+
+
+def depends_in_pairs(rows: np.ndarray, column: np.ndarray, m: int, label: np.ndarray, least: float, rank: int,
+                     seed: int, steps: int = 12) -> np.ndarray:
+    """Which of ``m`` terms depend on the label together with another term, even if neither does alone.
+
+    A pair's dependence is the sum over the texts that hold both terms, positive for one label and negative
+    for the other. The matrix of all pairs is never built: power iteration finds its ``rank`` strongest
+    directions, and a term stands out if its part in one of them is at least ``least`` (of a unit vector).
+    """
+    n = len(label)
+    weight = np.where(label > 0, 0.5 / label.sum(), -0.5 / (n - label.sum())) / np.maximum(np.bincount(rows, minlength=n), 1)
+    directions = np.random.default_rng(seed).normal(size=(m, min(rank, m)))
+    for _ in range(steps):
+        directions = np.linalg.qr(directions)[0]
+        for f, direction in enumerate(directions.T.copy()):
+            value = direction[column]
+            others = np.bincount(rows, value, n)[rows] - value
+            directions[:, f] = np.bincount(column, others * weight[rows], m)
+    return (np.abs(np.linalg.qr(directions)[0]) >= least).any(1)
+
+
+def fit(rows: np.ndarray, buckets: np.ndarray, label: np.ndarray, alone: float = 8.0, in_pairs: float = 0.2,
+        rank: int = 4, epochs: int = 100, rate: float = 0.03, decay: float = 3e-4, seed: int = 7) -> FactorizationMachine:
     """Fit on texts given as (row, bucket) pairs by full-batch Adam on the logistic loss.
 
+    All terms are tested for dependence on the label, alone and in pairs. However many pass, all of
+    them enter the model; the others would only add noise to long texts.
+
     Both labels weigh the same in the loss, however rare one is, so that rare toxic texts are not missed.
     """
     if len(label) == 0 or label.min() == label.max():
         share = float(np.clip(label.mean() if len(label) else 0.0, 1e-3, 1 - 1e-3))
         return FactorizationMachine(np.zeros(0, np.int64), np.zeros(0), np.zeros((0, rank)), np.log(share / (1 - share)))
-    terms = select_terms(rows, buckets, label, most_terms)
-    kept = np.isin(buckets, terms)
-    rows, column, n, m = rows[kept], np.searchsorted(terms, buckets[kept]), len(label), len(terms)
+    terms, column = np.unique(buckets, return_inverse=True)
+    useful = (depends_alone(rows, column, len(terms), label, alone)
+              | depends_in_pairs(rows, column, len(terms), label, in_pairs, rank, seed))
+    kept = useful[column]
+    rows, column, terms = rows[kept], (np.cumsum(useful) - 1)[column[kept]], terms[useful]
+    n, m = len(label), len(terms)
     importance = np.where(label > 0, 0.5 / label.sum(), 0.5 / (n - label.sum()))
     params = np.concatenate([[0.0], np.zeros(m), np.random.default_rng(seed).normal(0, 0.01, m * rank)])
     first, second = np.zeros_like(params), np.zeros_like(params)
