@@ -30,7 +30,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-NUMBER = re.compile(r"[0-9](?:[\x20().-]{0,2}[0-9])+")
+#: Groups of digits that are tokens of their own, never digits out of a longer token such as a key.
+NUMBER = re.compile(r"(?<!\w)[0-9]++(?!\w)(?:[\x20().-]{1,2}[0-9]++(?!\w))*")
 MARKS = "._%+-"
 TOKEN = re.compile(r"[\w.%+-]+")
 PART = re.compile(r"[^\W_]++(?:[._%+-][^\W_]++)*")
@@ -129,6 +130,7 @@ class Field:
 
     shapes: dict[str, np.ndarray]
     other: np.ndarray
+    number: np.ndarray
     chain: np.ndarray
     tie: np.ndarray
 
@@ -138,12 +140,14 @@ def label(mention: Mention) -> int:
     return KINDS.index(mention.kind) + 1 if mention.kind else 0
 
 
-def fit(counts: Iterable[tuple[str, int, int | None, int]], agreement: float) -> Field:
+def fit(counts: Iterable[tuple[str, int, int | None, int]], agreement: float, loose: float = 0.01) -> Field:
     """Piecewise estimate from how often a shape has a label and is followed by a mention with the next label.
 
     ``counts`` has rows of shape, label, next label (None at a document's end) and their number.
     Patterns give the labels, and shapes leave out what the patterns look for. ``agreement`` is how
-    many times likelier equal labels are for tied mentions.
+    many times likelier equal labels are for tied mentions. A number that no pattern takes is private
+    with the chance ``loose`` whatever its length, so only a tie to a full mention can make it so:
+    cards and phones written in full say nothing about other numbers with as many digits.
     """
     n = len(KINDS) + 1
     by_shape: dict[str, np.ndarray] = {}
@@ -161,7 +165,8 @@ def fit(counts: Iterable[tuple[str, int, int | None, int]], agreement: float) ->
 
     joint = steps / steps.sum()
     chain = np.log(joint / np.outer(joint.sum(1), joint.sum(0)))
-    return Field({name: log_share(c) for name, c in by_shape.items()}, np.log(share), chain,
+    number = np.log([1 - loose, *[loose / len(KINDS)] * len(KINDS)])
+    return Field({name: log_share(c) for name, c in by_shape.items()}, np.log(share), number, chain,
                  np.log(agreement) * np.eye(n))
 
 
@@ -209,7 +214,7 @@ def label_mentions(documents: list[list[Mention]], field: Field) -> list[list[tu
     nodes = [m for document in documents for m in document]
     if not nodes:
         return [[] for _ in documents]
-    unary = np.stack([field.shapes.get(shape(m.key), field.other) for m in nodes])
+    unary = np.stack([field.number if m.key.isdigit() else field.shapes.get(shape(m.key), field.other) for m in nodes])
     known = np.array([label(m) for m in nodes])
     unary[known > 0] = -50.0
     unary[np.arange(len(nodes)), known] = np.where(known > 0, 0.0, unary[:, 0])
@@ -224,7 +229,7 @@ def label_mentions(documents: list[list[Mention]], field: Field) -> list[list[tu
     return [[(MENTION, m.start, m.end) for m in document if next(private)] for document in documents]
 
 
-def train(docs: DataFrame, text: str = "text", agreement: float = 1000.0) -> Field:
+def train(docs: DataFrame, text: str = "text", agreement: float = 10_000.0) -> Field:
     """Fit the field on all texts; only the number of each shape with its labels reaches the driver."""
     kind = pa.list_(pa.struct([("shape", pa.string()), ("label", pa.int32()), ("following", pa.int32())]))
 

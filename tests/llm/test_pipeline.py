@@ -76,6 +76,17 @@ def test_labels_are_learned_from_all_texts_in_any_order(spark):
         assert all([s.kind for s in r.spans] == ["email"] for r in found)
 
 
+def test_numbers_are_private_only_with_a_full_counterpart(spark):
+    # made-up numbers: valid cards, one that fails the card test, digits inside a key, and a phone named again
+    texts = [f"card 4111111111111111 order 41111111111111{i:02d} key a{i}f5550123456b7e" for i in range(12, 40)]
+    texts.append("call +1 415 555 0123, later 415 555 0123 2nd floor, code 7654321")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == pii.MENTION]
+             for r in pii.find_personal_data(docs).collect()}
+    assert found.pop(len(texts) - 1) == ["415 555 0123"]
+    assert not any(found.values())
+
+
 def test_names_are_found_again_in_any_case_and_without_marks(spark):
     texts = ["maria1985@x.com, john.smith@x.com and a__b@x.com: ask maria1985... or John.Smith. Not maria1986, A__B is.",
              "Write to sales@shop.com or a@shop.com. " + "A sales team has a plan for a year of sales and a party. " * 5,
