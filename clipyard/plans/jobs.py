@@ -30,6 +30,7 @@ from clipyard.sources import playlists as pl
 from clipyard.sources import videos as vi
 from clipyard.plans import catalog, flows
 from clipyard.plans import media as mj
+from clipyard.plans.split import SplitTable
 from clipyard.plans.storage import run_root, write_points, write_version, write_versions
 from clipyard.session import scratch_path
 from clipyard.sources.tables import Tables, arrivals, table_path
@@ -268,6 +269,18 @@ def upsert_videos(spark: SparkSession, folder: str, root: str | None = None) ->
                           run_root(spark, "upsert_videos", root))["videos"]
 
 
+def upsert_videos_in_parts(spark: SparkSession, folder: str, root: str | None = None, parts: int = 64) -> DataFrame:
+    """Like :func:`upsert_videos`, on a table split by video id of which only the parts with landed videos are written anew.
+
+    With a ``root`` the split table lasts: it starts as the stored videos and later runs go on from there.
+    """
+    t = Tables(spark, folder)
+    table = SplitTable(root or scratch_path(spark, "split_videos"), merge.schemas.VIDEOS, "video_id", parts)
+    table.update(t.video_store, lambda _, stored: stored, version=1)
+    landed = write_version(video_batch(t), scratch_path(spark, "landed_videos"))
+    return table.update(landed, merge.upsert_videos)
+
+
 def ingest_video_documents(t: Tables, lines: DataFrame, root: str | None = None) -> DataFrame:
     """The video table of ``t`` brought up to date from JSON text in ``value``; broken documents are kept as ``broken``."""
     documents, broken = vi.read_video_documents(lines)

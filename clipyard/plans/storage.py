@@ -73,6 +73,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def finished_writes(spark: SparkSession, folder: str, prefix: str) -> list[tuple[int, str]]:
+    """Finished writes to ``folder/<prefix><number>``, as ``(number, path)`` in ascending order."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append((int(name[len(prefix):].split(".")[0]), status.getPath().toString()))
+    return sorted(out)
+
+
 def write_observed(df: DataFrame, path: str, schema: StructType | None = None, **metrics) -> tuple[DataFrame, dict]:
     """:func:`write_version` that also returns metrics observed while writing.
 

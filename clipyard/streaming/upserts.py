@@ -30,33 +30,17 @@ from clipyard import schemas
 from clipyard.operators import merge
 from clipyard.operators import worklists as wl
 from clipyard.operators.common import latest_per_key
-from clipyard.plans.storage import _exists, write_version
+from clipyard.plans.storage import _exists, finished_writes, write_version
 from clipyard.sources import channels as ch
 from clipyard.sources import videos as vi
 
 
-def _finished_batches(spark: SparkSession, log: str) -> list[tuple[int, str]]:
-    """Batch folders of a log that hold a finished write, as ``(batch_id, path)``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(log)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append((int(name.split("=", 1)[1].split(".")[0]), status.getPath().toString()))
-    return sorted(out)
-
-
 def read_log(spark: SparkSession, log: str, schema: StructType, below: int | None = None) -> DataFrame:
     """All finished batches of a log (optionally only those before ``below``), with ``batch_id``.
 
     One scan over the finished batch folders; the batch id comes from each file's folder.
     """
-    paths = [p for b, p in _finished_batches(spark, log) if below is None or b < below]
+    paths = [p for b, p in finished_writes(spark, log, "batch=") if below is None or b < below]
     if not paths:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
     return (spark.read.schema(schema).parquet(*paths)
