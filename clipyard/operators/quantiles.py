@@ -1,110 +1,97 @@
-"""Exact quantiles of a numeric column at any scale, by histogram refinement.
-
-Sorting all values, or an exact ``percentile`` whose buffer maps every distinct value to
-its count, would put the whole column through one task. Instead each pass counts values
-per bin of the current search interval with a grouped aggregate (combined map-side, at
-most ``bins`` rows per target rank reach the driver), keeps only the bin that holds each
-target rank, and narrows the interval to that bin's observed min and max. Once a bin holds
-few enough values, its value counts are gathered and the rank is read off exactly. Float
-values are discrete, so the interval always collapses within a few passes.
-
-Quantile ``q`` of ``n`` values is the value at 0-based position ``q * (n - 1)`` of the
-sorted values, interpolated linearly between its two neighbours.
+"""Exact quantiles of a numeric column, or of all components of a vector column, from mergeable histograms.
+
+A sort of all values, or a row per vector component, would shuffle the whole column. Here the values are
+read as numbers whose order is that of their bits, and found 16 bits at a time: every task counts how often
+each of the 65,536 next digits follows the digits known so far, and only these counts are added up. A column
+of floats takes two passes, any other four, whatever the number or spread of the values.
+
+Quantile ``q`` of ``n`` values is the value at 0-based position ``q * (n - 1)`` of the sorted values,
+interpolated linearly between its two neighbours.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
-BINS = 1024
-FINAL_VALUES = 50_000
+from clipyard.session import ship_package
 
+DIGIT = 16
 
-def _kth_values(df: DataFrame, col: str, ranks: list[int], lo: float, hi: float) -> dict[int, float]:
-    """Values at the given 0-based ranks of ``col`` (which lies within [lo, hi]).
 
-    Every pass serves all unresolved ranks with one grouped aggregate over
-    ``(rank, bin)``; a row is counted for each rank whose interval holds it.
-    """
-    state = {r: (lo, hi, 0) for r in ranks}  # rank -> (interval lo, interval hi, values below lo)
-    result: dict[int, float] = {}
-    x = F.col(col)
-    while len(result) < len(ranks):
-        open_ranks = [r for r in ranks if r not in result]
-        for r in open_ranks:
-            if state[r][0] == state[r][1]:
-                result[r] = state[r][0]
-        open_ranks = [r for r in ranks if r not in result]
-        if not open_ranks:
-            break
-        tags = F.array(*[F.when((x >= F.lit(state[r][0])) & (x <= F.lit(state[r][1])), F.lit(r)) for r in open_ranks])
-        tagged = df.select(x, F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("r"))
-        lo_c = F.lit(0.0)
-        width_c = F.lit(1.0)
-        for r in open_ranks:
-            lo_c = F.when(F.col("r") == r, F.lit(state[r][0])).otherwise(lo_c)
-            width_c = F.when(F.col("r") == r, F.lit((state[r][1] - state[r][0]) / BINS)).otherwise(width_c)
-        bin_ = F.least(F.floor((x - lo_c) / width_c), F.lit(BINS - 1)).cast("int")
-        hist = (tagged.groupBy("r", bin_.alias("bin"))
-                .agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("mn"), F.max(x).alias("mx"))
-                .collect())
-        finals: dict[tuple[float, float], list[tuple[int, int]]] = {}
-        for r in open_ranks:
-            rows = sorted((h for h in hist if h["r"] == r), key=lambda h: h["bin"])
-            seen = state[r][2]
-            for row in rows:
-                if seen + row["n"] > r:
-                    if row["mn"] == row["mx"]:
-                        result[r] = row["mn"]
-                    elif row["n"] <= FINAL_VALUES:
-                        finals.setdefault((row["mn"], row["mx"]), []).append((r, seen))
-                    else:
-                        state[r] = (row["mn"], row["mx"], seen)
-                    break
-                seen += row["n"]
-        if finals:
-            _resolve_final_bins(df, x, finals, result)
-    return result
-
-
-def _resolve_final_bins(df: DataFrame, x, finals: dict, result: dict) -> None:
-    """Read off ranks inside small bins: one grouped pass gathers every bin's value counts."""
-    bounds = list(finals)
-    tags = F.array(*[F.when((x >= F.lit(mn)) & (x <= F.lit(mx)), F.lit(i)) for i, (mn, mx) in enumerate(bounds)])
-    counts = (df.select(x.alias("v"), F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("bin"))
-              .groupBy("bin", "v").agg(F.count(F.lit(1)).alias("n")).collect())
-    for i, key in enumerate(bounds):
-        values = sorted((c["v"], c["n"]) for c in counts if c["bin"] == i)
-        for r, seen in finals[key]:
-            acc = seen
-            for v, n in values:
-                if acc + n > r:
-                    result[r] = v
-                    break
-                acc += n
+def ordered_bits(values: np.ndarray) -> np.ndarray:
+    """Unsigned integers in the order of the floating-point ``values``; both zeros are equal."""
+    unsigned = np.dtype(f"u{values.itemsize}").type
+    bits = (values + values.dtype.type(0)).view(unsigned)
+    sign = unsigned(1 << (8 * values.itemsize - 1))
+    return np.where(bits & sign, ~bits, bits | sign)
+
+
+def value_of(bits: int, size: int) -> float:
+    """The value with the given :func:`ordered_bits`, of a type with ``size`` bytes."""
+    sign = 1 << (8 * size - 1)
+    plain = bits ^ sign if bits & sign else ~bits & (2 * sign - 1)
+    return float(np.array(plain, f"u{size}").view(f"f{size}"))
+
+
+def _digit_counts(df: DataFrame, size: int, shift: int, known: list[int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each group of ``known`` leading digits, the digits that follow at ``shift`` in order, and their counts."""
+    top = shift + DIGIT == 8 * size
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {lead: np.zeros(1 << DIGIT, np.int64) for lead in known}
+        for batch in batches:
+            column = batch.column(0)
+            values = column.flatten() if pa.types.is_list(column.type) else column
+            bits = ordered_bits(values.drop_null().to_numpy(zero_copy_only=False)) >> shift
+            for lead, total in totals.items():
+                following = bits if top else bits[bits >> DIGIT == lead]
+                total += np.bincount((following & ((1 << DIGIT) - 1)).astype(np.int64), minlength=1 << DIGIT)
+        for lead, total in totals.items():
+            digits = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(digits), lead, np.int64)), pa.array(digits),
+                                              pa.array(total[digits])], ["lead", "digit", "n"])
+
+    counts = (df.mapInArrow(count, "lead long, digit long, n long").groupBy("lead", "digit")
+              .agg(F.sum("n").alias("n")).toArrow())
+    lead, digit, n = (counts[c].to_numpy() for c in ("lead", "digit", "n"))
+    order = np.lexsort((digit, lead))
+    return {k: (digit[order][lead[order] == k], n[order][lead[order] == k]) for k in known}
 
 
 def exact_quantiles(df: DataFrame, col: str, qs: list[float]) -> list[float | None]:
-    """Exact linear-interpolated quantiles ``qs`` of the non-null values of ``col``."""
-    x = F.col(col).cast("double")
-    values = df.select(x.alias(col)).where(F.col(col).isNotNull()).persist()
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    n = stats["n"]
+    """Exact linear-interpolated quantiles ``qs`` of the non-null values of ``col``, or of all its components.
+
+    Without any value every quantile is null. NaN sorts last.
+    """
+    ship_package(df.sparkSession)
+    kind = df.schema[col].dataType
+    element = kind.elementType if isinstance(kind, ArrayType) else kind
+    size = 4 if isinstance(element, FloatType) else 8
+    wanted = "float" if size == 4 else "double"
+    values = df.select(F.col(col).cast(f"array<{wanted}>" if isinstance(kind, ArrayType) else wanted).alias("x"))
+    shifts = range(8 * size - DIGIT, -1, -DIGIT)
+    counts = _digit_counts(values, size, shifts[0], [0])
+    n = int(counts[0][1].sum())
     if not n:
         return [None for _ in qs]
     positions = [q * (n - 1) for q in qs]
-    ranks = sorted({int(math.floor(p)) for p in positions} | {min(int(math.floor(p)) + 1, n - 1) for p in positions})
-    try:
-        kth = _kth_values(values, col, ranks, float(stats["lo"]), float(stats["hi"]))
-    finally:
-        values.unpersist()
+    found = {r: (0, r) for p in positions for r in (int(p), min(int(p) + 1, n - 1))}  # rank: leading digits, rank among them
+    for shift in shifts:
+        if shift != shifts[0]:
+            counts = _digit_counts(values, size, shift, sorted({lead for lead, _ in found.values()}))
+        for rank, (lead, within) in found.items():
+            digits, times = counts[lead]
+            up_to = np.cumsum(times)
+            at = int(np.searchsorted(up_to, within, side="right"))
+            found[rank] = (lead << DIGIT | int(digits[at]), within - int(up_to[at] - times[at]))
     out = []
     for p in positions:
-        r0 = int(math.floor(p))
-        r1 = min(r0 + 1, n - 1)
-        frac = p - r0
-        out.append(kth[r0] + (kth[r1] - kth[r0]) * frac)
+        low, high = (value_of(found[r][0], size) for r in (int(p), min(int(p) + 1, n - 1)))
+        out.append(low + (high - low) * (p - int(p)) if high != low else low)
     return out

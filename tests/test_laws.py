@@ -260,12 +260,24 @@ def test_exact_quantiles_match_numpy(spark, values, qs):
     assert got == pytest.approx(list(want), rel=1e-12, abs=1e-12)
 
 
-def test_exact_quantiles_refine_large_bins(spark, monkeypatch):
+def test_exact_quantiles_of_close_values(spark):
     from clipyard.operators import quantiles
 
-    monkeypatch.setattr(quantiles, "FINAL_VALUES", 5)
-    monkeypatch.setattr(quantiles, "BINS", 4)
     values = [i * 0.37 % 11 for i in range(500)] + [3.0] * 200
     df = spark.createDataFrame([(v,) for v in values], "x double")
     qs = [0.005, 0.3, 0.5, 0.995]
     assert quantiles.exact_quantiles(df, "x", qs) == pytest.approx(list(np.quantile(values, qs)), rel=1e-12)
+
+
+def test_exact_quantiles_of_vector_components(spark):
+    from clipyard.operators import quantiles
+
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(0, 0.05, (300, 8)).astype(np.float32)
+    vectors[:100] = 0.0  # a third of all components are equal
+    rows = [(v.tolist(),) for v in vectors] + [(None,), ([],), ([None, -0.0],)]
+    df = spark.createDataFrame(rows, "v array<float>").repartition(5)
+    qs = [0.0, 0.005, 0.4, 0.5, 0.995, 1.0]
+    values = np.append(vectors.ravel(), 0.0).astype(float)
+    assert quantiles.exact_quantiles(df, "v", qs) == pytest.approx(list(np.quantile(values, qs)), rel=1e-12, abs=1e-15)
+    assert quantiles.exact_quantiles(df.limit(0), "v", qs) == [None] * 6
