@@ -73,8 +73,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def finished_writes(spark: SparkSession, folder: str, prefix: str) -> list[tuple[int, str]]:
-    """Finished writes to ``folder/<prefix><number>``, as ``(number, path)`` in ascending order."""
+def finished_writes(spark: SparkSession, folder: str, prefix: str, above: int = -1) -> list[tuple[int, str]]:
+    """Finished writes to ``folder/<prefix><number>`` with a number over ``above``, as ``(number, path)`` in ascending order."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -83,8 +83,10 @@ def finished_writes(spark: SparkSession, folder: str, prefix: str) -> list[tuple
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append((int(name[len(prefix):].split(".")[0]), status.getPath().toString()))
+        if not name.startswith(prefix) or (number := int(name[len(prefix):].split(".")[0])) <= above:
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append((number, status.getPath().toString()))
     return sorted(out)
 
 

@@ -81,3 +81,25 @@ def test_channel_and_frame_streams(spark, odd_dir):
     _publish(_land(t.frame_features, f"{root}/ff", 3, "video_id"))
     up.frame_features_stream(f"{root}/ff", f"{root}/ff-state", t.video_store).run(spark)
     assert _same(up.current_frame_points(spark, f"{root}/ff-state"), jobs.upsert_frame_points(spark, odd_dir))
+
+
+def test_merged_logs_give_the_same_tables_after_a_stop(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    targets = _land(t.frame_features, f"{root}/ff", 5, "video_id")
+    job = up.frame_features_stream(f"{root}/ff", f"{root}/ff-state", t.video_store, max_files_per_trigger=1, merge_every=2)
+    _publish(targets[:3])
+    job.run(spark)
+    bases = sorted(glob.glob(f"{root}/ff-state/log/base=*"))
+    assert [os.path.basename(b) for b in bases] == ["base=0000000001"]
+    os.makedirs(f"{root}/ff-state/log/base=0000000003")  # what a merge leaves that was stopped before it finished
+    _publish(targets[3:])
+    job.run(spark)
+    assert os.path.exists(f"{root}/ff-state/log/base=0000000003.1/_SUCCESS")
+    read = up.read_log(spark, f"{root}/ff-state/log", up._POINT_LOG).inputFiles()
+    assert {os.path.basename(os.path.dirname(f)) for f in read} == {"base=0000000003.1", "batch=0000000004"}
+    assert _same(up.current_frame_points(spark, f"{root}/ff-state"), jobs.upsert_frame_points(spark, odd_dir))
+    _publish(_land(t.video_infos, f"{root}/vi", 4, "id"))
+    up.video_infos_stream(f"{root}/vi", f"{root}/vi-state", t.media_files, t.video_store, 1, merge_every=2).run(spark)
+    assert len(glob.glob(f"{root}/vi-state/log/base=*")) == 2
+    assert _same(up.current_videos(spark, f"{root}/vi-state", t.video_store), jobs.upsert_videos(spark, odd_dir))
