@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,10 +16,10 @@ from clipyard.llm.text import strings
 RECORD = ("warc_type", "record_id", "refers_to", "target_uri", "date", "content_type", "block_digest",
           "payload_digest", "block")
 
-#: A tag starts where a letter or one of ``/!?`` follows; any other ``<`` is text.
-TAG = re.compile(r"<(?=[A-Za-z/!?])(?:!--|[/!?]?([A-Za-z][A-Za-z0-9]*)?[^>]*>?)")
+#: A tag starts where a letter or one of ``/!?`` follows; any other ``<`` is text. A ``>`` in a quoted value does not end it.
+TAG = re.compile(r"""<(?=[A-Za-z/!?])(?:!--|[/!?]?([A-Za-z][A-Za-z0-9]*+)?(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+>?)""")
 CLOSE = {name: re.compile(f"</{name}[^>]*>?", re.IGNORECASE) for name in ("script", "style", "title", "template")}
-HREF = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""(?<=[\s"'/])([^\s"'>/=]++)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""")
 LINES = frozenset("address article aside blockquote br dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                   "header hr li main nav ol p pre section table td th tr ul".split())
 
@@ -40,8 +41,9 @@ def page_content(html: str) -> tuple[str, str, list[str]]:
             at = end.end() if end else len(html)
         elif name in LINES:
             parts.append("\n")
-        elif name == "a" and (href := HREF.search(tag[0])):
-            links.append(unescape(href[1] or href[2] or href[3] or ""))
+        elif name == "a":
+            targets = (a[2] or a[3] or a[4] or "" for a in ATTRIBUTE.finditer(tag[0]) if a[1].lower() == "href")
+            links += [unescape(target) for target in islice(targets, 1)]
     parts.append(html[at:])
     lines = (" ".join(line.split()) for line in unescape("".join(parts)).split("\n"))
     return title, "\n".join(line for line in lines if line), links

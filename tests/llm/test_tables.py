@@ -146,6 +146,18 @@ def test_page_content():
     assert warc.page_content("<script>x" * 50_000)[1] == ""
 
 
+@pytest.mark.parametrize(("html", "text", "links"), [
+    ('<div onclick="if(a>b){go()}">Hello</div>', "Hello", []),
+    ("<a title=\"a > b\" href='/x?a=1&amp;b=2'>go</a>", "go", ["/x?a=1&b=2"]),
+    ('<a data-href="/no" HREF = /yes>go</a>', "go", ["/yes"]),
+    ('<a title="see href=/no">go</a>', "go", []),
+    ('<a title="never closed>go</a> on', "go on", []),
+    ("<a " + "x" * 300_000 + " " * 300_000 + "href=/far>go</a>" + '<a b="' * 3, "go", ["/far"]),
+])
+def test_quoted_attribute_values(html, text, links):
+    assert warc.page_content(html)[1:] == (text, links)
+
+
 def test_warc_files_read_back_record_by_record(spark):
     pages = spark.createDataFrame([(1, "http://a.org/", PAGE, "x"), (2, None, None, "x"), (3, "http://b.org/", "", None),
                                    (1, "http://a.org/", PAGE, "x")], "page_id long, url string, html string, block string")
