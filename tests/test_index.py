@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipyard.operators import index as ix
+from clipyard.operators.ann import ivf_top_k
 from clipyard.operators.search import cosine_top_groups, cosine_top_k
 from clipyard.plans import jobs
 
@@ -95,3 +96,9 @@ def test_search_requests_answered_from_the_saved_index(spark, sf001):
     assert len(found) == len(exact) and len(found & exact.keys()) >= 0.9 * len(exact)
     added = {key for key, video in exact.items() if video in later}
     assert added and len(found & added) >= 0.9 * len(added)
+
+
+def test_approximate_search_leaves_lists_unvisited(tables):
+    points, queries = tables
+    one = queries.where("q_id = 'q0'")
+    assert _rows(ivf_top_k(one, points, n_lists=30, min_probes=1)) == _rows(cosine_top_k(one, points))
