@@ -102,3 +102,9 @@ def test_approximate_search_leaves_lists_unvisited(tables):
     points, queries = tables
     one = queries.where("q_id = 'q0'")
     assert _rows(ivf_top_k(one, points, n_lists=30, min_probes=1)) == _rows(cosine_top_k(one, points))
+
+
+def test_approximate_search_in_a_channel_without_points(tables):
+    points, queries = tables
+    absent = queries.where("q_id = 'q1'").withColumn("q_filter", F.lit("none"))
+    assert ivf_top_k(absent, points, n_lists=4).count() == 0
