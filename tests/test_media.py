@@ -93,6 +93,17 @@ def test_extract_frames_isolates_corrupt_and_short_files(spark):
     assert rejected.count() == 0
 
 
+def test_frame_grids_reach_the_decoder_as_plain_arrays(spark):
+    """An object per frame would take some 20 times the memory of its numbers."""
+    now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    long = _manifest(spark, [("long", "mp4", "/long", 1, now, 10.0, 100_000)])
+    files, _ = mj._frame_files(long, spark.createDataFrame([("long",)], "video_id string"), 3.0, None)
+    row = files.select("indices", "times").toPandas().iloc[0]
+    assert (row["indices"].dtype, row["times"].dtype) == (np.int32, np.float64)
+    assert row["indices"].tolist() == list(range(0, 100_000, 30))
+    assert row["times"].tolist() == [i / 10.0 for i in range(0, 100_000, 30)]
+
+
 def test_frame_run_over_media_fails_only_bad_videos(spark):
     frames = _pictures(100)
     whole = _avi(frames, 10)
