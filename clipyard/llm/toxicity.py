@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -21,6 +22,8 @@ from clipyard.llm.text import utf8, words
 #: Hash buckets of terms, and how many leading bytes of a word make further terms.
 BUCKETS = 1 << 22
 PREFIXES = (4, 5, 6)
+#: (text, term) pairs that training handles at once.
+PAIRS = 1 << 20
 
 
 def word_terms(word: bytes) -> list[int]:
@@ -46,13 +49,23 @@ class FactorizationMachine:
         return out
 
 
+def parts(rows: np.ndarray, n: int) -> list[tuple[slice, slice]]:
+    """Slices of the ``n`` texts, each with the slice of its pairs; about ``PAIRS`` pairs, and never part of a text."""
+    first = np.searchsorted(rows, np.arange(n + 1, dtype=rows.dtype))
+    cuts = np.unique([0, *np.searchsorted(first, np.arange(0, len(rows), PAIRS)), n])
+    return [(slice(a, b), slice(first[a], first[b])) for a, b in pairwise(cuts)]
+
+
 def depends_alone(rows: np.ndarray, column: np.ndarray, m: int, label: np.ndarray, least: float) -> np.ndarray:
     """Which of ``m`` terms depend on the label by themselves, by a chi-square of at least ``least``."""
     n, share = len(label), label.mean()
-    present = np.bincount(column, minlength=m)
+    present, positive = np.zeros(m, np.int64), np.zeros(m)
+    for _, pairs in parts(rows, n):
+        present += np.bincount(column[pairs], minlength=m)
+        np.add.at(positive, column[pairs], label[rows[pairs]])
     expected = present * share
     spread = expected * (1 - share) * (1 - present / n) + 1e-9
-    chi_square = (np.bincount(column, label[rows], m) - expected) ** 2 / spread
+    chi_square = (positive - expected) ** 2 / spread
     return (present >= min(3, n)) & (chi_square >= least)
 
 
@@ -65,48 +78,69 @@ def depends_in_pairs(rows: np.ndarray, column: np.ndarray, m: int, label: np.nda
     directions, and a term stands out if its part in one of them is at least ``least`` (of a unit vector).
     """
     n = len(label)
-    weight = np.where(label > 0, 0.5 / label.sum(), -0.5 / (n - label.sum())) / np.maximum(np.bincount(rows, minlength=n), 1)
+    split = parts(rows, n)
+    weight = np.where(label > 0, 0.5 / label.sum(), -0.5 / (n - label.sum()))
     directions = np.random.default_rng(seed).normal(size=(m, min(rank, m)))
     for _ in range(steps):
-        directions = np.linalg.qr(directions)[0]
-        for f, direction in enumerate(directions.T.copy()):
-            value = direction[column]
-            others = np.bincount(rows, value, n)[rows] - value
-            directions[:, f] = np.bincount(column, others * weight[rows], m)
+        before = np.linalg.qr(directions)[0].T.copy()
+        after = np.zeros_like(before)
+        for texts, pairs in split:
+            row, term, size = rows[pairs] - texts.start, column[pairs].astype(np.intp), texts.stop - texts.start
+            share = (weight[texts] / np.maximum(np.bincount(row, minlength=size), 1))[row]
+            for f, direction in enumerate(before):
+                value = direction[term]
+                others = np.bincount(row, value, size)[row] - value
+                np.add.at(after[f], term, others * share)
+        directions = after.T.copy()
     return (np.abs(np.linalg.qr(directions)[0]) >= least).any(1)
 
 
 def fit(rows: np.ndarray, buckets: np.ndarray, label: np.ndarray, alone: float = 8.0, in_pairs: float = 0.2,
         rank: int = 4, epochs: int = 100, rate: float = 0.03, decay: float = 3e-4, seed: int = 7) -> FactorizationMachine:
-    """Fit on texts given as (row, bucket) pairs by full-batch Adam on the logistic loss.
+    """Fit on texts given as (row, bucket) pairs, ordered by row, by full-batch Adam on the logistic loss.
 
     All terms are tested for dependence on the label, alone and in pairs. However many pass, all of
     them enter the model; the others would only add noise to long texts.
 
     Both labels weigh the same in the loss, however rare one is, so that rare toxic texts are not missed.
+
+    Every pass goes over the pairs part by part, so beside the pairs themselves it needs little memory.
     """
     if len(label) == 0 or label.min() == label.max():
         share = float(np.clip(label.mean() if len(label) else 0.0, 1e-3, 1 - 1e-3))
         return FactorizationMachine(np.zeros(0, np.int64), np.zeros(0), np.zeros((0, rank)), np.log(share / (1 - share)))
-    terms, column = np.unique(buckets, return_inverse=True)
+    n = len(label)
+    present = np.zeros(BUCKETS, bool)
+    column = np.empty(len(buckets), np.int32)
+    for _, pairs in parts(rows, n):
+        present[buckets[pairs]] = True
+    terms, place = np.flatnonzero(present), np.cumsum(present, dtype=np.int32)
+    place -= 1
+    for _, pairs in parts(rows, n):
+        column[pairs] = place[buckets[pairs]]
     useful = (depends_alone(rows, column, len(terms), label, alone)
               | depends_in_pairs(rows, column, len(terms), label, in_pairs, rank, seed))
-    kept = useful[column]
-    rows, column, terms = rows[kept], (np.cumsum(useful) - 1)[column[kept]], terms[useful]
-    n, m = len(label), len(terms)
+    kept = np.concatenate([useful[column[pairs]] for _, pairs in parts(rows, n)])
+    rows, column, terms = rows[kept], (np.cumsum(useful, dtype=np.int32) - 1)[column[kept]], terms[useful]
+    m, split = len(terms), parts(rows, n)
     importance = np.where(label > 0, 0.5 / label.sum(), 0.5 / (n - label.sum()))
     params = np.concatenate([[0.0], np.zeros(m), np.random.default_rng(seed).normal(0, 0.01, m * rank)])
     first, second = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, epochs + 1):
         weights, factors = params[1:m + 1], params[m + 1:].reshape(rank, m)
         model = FactorizationMachine(terms, weights, factors.T, params[0])
-        error = (1 / (1 + np.exp(-np.clip(model.logits(rows, column, n), -30, 30))) - label) * importance
-        slope = np.empty_like(params)
+        slope, error = np.zeros_like(params), np.empty(n)
+        by_factor = slope[m + 1:].reshape(rank, m)
+        for texts, pairs in split:
+            row, term, size = rows[pairs] - texts.start, column[pairs].astype(np.intp), texts.stop - texts.start
+            logits = np.clip(model.logits(row, term, size), -30, 30)
+            error[texts] = (1 / (1 + np.exp(-logits)) - label[texts]) * importance[texts]
+            share = error[texts][row]
+            np.add.at(slope[1:m + 1], term, share)
+            for f, factor in enumerate(factors):
+                others = np.bincount(row, factor[term], size)[row] - factor[term]
+                np.add.at(by_factor[f], term, share * others)
         slope[0] = error.sum()
-        slope[1:m + 1] = np.bincount(column, error[rows], m)
-        for f, factor in enumerate(factors):
-            others = np.bincount(rows, factor[column], n)[rows] - factor[column]
-            slope[m + 1 + f * m:m + 1 + (f + 1) * m] = np.bincount(column, error[rows] * others, m)
         slope[1:] += decay * params[1:]
         first = 0.9 * first + 0.1 * slope
         second = 0.999 * second + 0.001 * slope ** 2
@@ -132,10 +166,11 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     hashed = F.arrow_udf(terms_of, "array<int>")
     table = (docs.select(key, text).join(F.broadcast(sample), key)
              .select("target", hashed(text).alias("terms")).toArrow())
-    terms = table["terms"].combine_chunks() if table.num_rows else pa.array([], pa.list_(pa.int32()))
-    sizes = np.diff(terms.offsets.to_numpy()) if table.num_rows else np.zeros(0, np.int64)
-    return fit(np.repeat(np.arange(table.num_rows, dtype=np.int32), sizes), terms.flatten().to_numpy(),
-               table["target"].to_numpy().astype(float))
+    target = table["target"].to_numpy().astype(float)
+    terms = table["terms"].combine_chunks() if len(target) else pa.array([], pa.list_(pa.int32()))
+    del table  # the terms were copied
+    sizes = np.diff(terms.offsets.to_numpy()) if len(target) else np.zeros(0, np.int64)
+    return fit(np.repeat(np.arange(len(target), dtype=np.int32), sizes), terms.flatten().to_numpy(), target)
 
 
 def score(text: str | Column, model: FactorizationMachine) -> Column:
