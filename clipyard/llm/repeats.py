@@ -28,6 +28,8 @@ ANCHOR = 20
 BLOCK_BYTES = 1 << 22
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 NONE = np.iinfo(np.int64).max
+#: Bits of the table that tells which texts may have covered blocks; its size does not grow with the corpus.
+SLOTS = 1 << 24
 
 
 def sliding(values: np.ndarray, width: int, best) -> np.ndarray:
@@ -175,6 +177,15 @@ def _removed(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def maybe_listed(texts: DataFrame, listed: DataFrame) -> DataFrame:
+    """``texts`` with a column ``maybe``: true for every ``id`` of ``listed`` and, by chance, for a few others."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot % 64)
+    bits = listed.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return (texts.withColumn("word", F.shiftright(slot, 6)).join(F.broadcast(bits), "word", "left")
+            .select(*texts.columns, F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False)).alias("maybe")))
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
     """``key``, ``kept`` (bytes), ``spans`` and ``n_bytes`` for every row of ``docs``.
 
@@ -184,7 +195,6 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     name one text each; repeated rows get the same result. Rows with a null key are left whole, and
     nothing is removed on their account.
     """
-    # one exchange of the texts by key serves all joins
     texts = docs.select(F.coalesce(key, F.lit(-NONE)).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     named = texts.where(F.col("id") > -NONE).select("id", "text")
     owned_type = pa.schema([(name, pa.int64()) for name in ("anchor", "part", "start", "end", "owner")])
@@ -202,7 +212,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     first = cuts.groupBy("digest").agg(F.min("id").alias("first"))
     covered = saved(cuts.join(first, "digest").where("first < id").groupBy("id").agg(F.collect_list("at").alias("covered")),
                     "covered_blocks")
-    rest = texts.join(covered, "id", "left")
+    # texts without covered blocks are marked where they are read, and only the others exchanged
+    sifted = maybe_listed(texts, covered)
+    unmarked = (sifted.where("maybe").drop("maybe").join(covered, "id", "left")
+                .union(sifted.where("not maybe").select("id", "text", F.lit(None).cast(covered.schema["covered"].dataType))))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,11 +235,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                                    pa.array(np.concatenate([owner, np.full(tell.sum(), -NONE)])),
                                    pa.array(np.concatenate([shared, np.zeros(tell.sum(), bool)]))], schema=out)
 
-    marked = rest.mapInArrow(mark, "anchor long, id long, known boolean")
+    marked = unmarked.mapInArrow(mark, "anchor long, id long, known boolean")
     own = F.when(F.col("known"), F.col("id")).otherwise(F.lit(-NONE))
     shared = saved(marked.withColumn("n", F.count("*").over(Window.partitionBy("anchor", own)))
                    .where((F.col("known") | (F.col("n") > 1)) & (F.col("id") > -NONE))
                    .groupBy("id").agg(F.collect_list("anchor").alias("anchors")), "shared_anchors")
+    # one exchange of the texts by key serves all joins from here on
+    rest = texts.join(covered, "id", "left")
     candidates = rest.join(shared, "id").select("id", "text", "covered", "anchors")
 
     def surround(batches: Iterator[pa.RecordBatch], occurrences: bool) -> Iterator[pa.RecordBatch]:

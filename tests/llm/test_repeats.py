@@ -56,6 +56,14 @@ def test_removed_text_equals_brute_force(spark, monkeypatch, block):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_few_texts_without_covered_blocks_are_taken_for_covered(spark):
+    texts = spark.range(-5000, 5000).selectExpr("id", "cast(id as string) as text")
+    listed = texts.where("id % 10 = 0").select("id")
+    maybe = {r.id for r in repeats.maybe_listed(texts, listed).where("maybe").collect()}
+    assert set(range(-5000, 5000, 10)) <= maybe and len(maybe) < 1100
+    assert repeats.maybe_listed(texts, listed.limit(0)).where("not maybe").count() == 10_000
+
+
 @pytest.mark.parametrize("length", [10, 24, 50])
 def test_classes_are_equal_prefixes(length):
     rng = np.random.default_rng(length)
