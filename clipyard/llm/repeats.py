@@ -4,10 +4,11 @@ Texts are cut into blocks where their content says so, and a block equal to one
 is removed at once: whatever it could tell later documents, the earlier block does.
 
 In the rest, every string of ``length`` bytes holds an anchor, a short substring picked by its hash
-alone, so equal strings hold equal anchors. The surroundings of anchors that several documents have meet in one task,
-which sorts their suffixes and finds common prefixes on the Burrows-Wheeler transform: intervals of
-suffixes are extended backward breadth-first, so prefixes come by increasing length, and the search
-stops at ``length``. Suffixes still in one interval then start with the same string.
+alone, so equal strings hold equal anchors. The surroundings of an anchor are the strings it is picked
+in. Those of anchors that several documents have meet in one task, which sorts their suffixes and finds
+common prefixes on the Burrows-Wheeler transform: intervals of suffixes are extended backward
+breadth-first, so prefixes come by increasing length, and the search stops at ``length``. Suffixes still
+in one interval then start with the same string.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from clipyard.llm.components import saved
 
-#: Bytes of an anchor, and most bytes of surroundings indexed at once.
+#: Bytes of an anchor.
 ANCHOR = 20
-BLOCK_BYTES = 1 << 22
+#: Bytes of surroundings indexed at once, and of texts searched for anchors at once: few enough for a processor's cache.
+BLOCK_BYTES = 1 << 17
+CHUNK_BYTES = 1 << 17
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 NONE = np.iinfo(np.int64).max
 #: Bits of the table that tells which texts may have covered blocks; its size does not grow with the corpus.
@@ -41,21 +44,37 @@ def sliding(values: np.ndarray, width: int, best) -> np.ndarray:
     return best(values[:len(values) - (width - span)], values[width - span:]) if span < width else values
 
 
-def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of a text: the least hash of every ``length`` bytes, all of equal ones."""
-    if len(text) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+def anchors(text: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(stretch, hash, first, last)`` of the anchors of stretches that follow one another in ``text``.
+
+    ``ends`` says where the stretches end; each has ``length`` bytes or more. The anchor of a string of
+    ``length`` bytes is the leftmost least hash in it. The strings that share an anchor start at ``first`` and
+    up to ``last``, exclusive.
+    """
     eight = np.ndarray((len(text) - 7,), "<u8", text, 0, (1,))
     n = len(text) - ANCHOR + 1
     hashes = eight[:n] * ODD[0] ^ eight[8:n + 8] * ODD[1] ^ eight[ANCHOR - 8:] * ODD[2]
     hashes ^= hashes >> np.uint64(31)
     hashes *= ODD[3]
     hashes ^= hashes >> np.uint64(32)
+    hashes |= np.uint64(1)
     width = length - ANCHOR + 1
     edge = np.zeros(width - 1, np.uint64)
     least = sliding(hashes, width, np.minimum)
+    # strings that cross the end of a stretch have no anchor; no hash is zero
+    least[(ends[:-1, None] - np.arange(1, length)).ravel()] = 0
     place = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), width, np.maximum) == hashes)
-    return place, hashes[place].view(np.int64)
+    found, stretch = hashes[place], np.searchsorted(ends, place, "right")
+    # an anchor takes over where it enters with a smaller hash, or where the one before it leaves
+    first = np.zeros(len(place), np.int64)
+    first[1:] = np.where(found[1:] < found[:-1], place[1:] - width + 1, place[:-1] + 1)
+    head = np.flatnonzero(np.diff(stretch)) + 1
+    first[head] = ends[stretch[head] - 1]
+    last = np.append(first[1:], ends[-1] - length + 1)
+    last[head - 1] = ends[stretch[head - 1]] - length + 1
+    last = np.minimum.accumulate(last[::-1])[::-1]
+    used = first < last
+    return stretch[used], found[used].view(np.int64), first[used], last[used]
 
 
 def blocks(text: bytes, length: int) -> list[tuple[int, int]]:
@@ -76,6 +95,10 @@ def blocks(text: bytes, length: int) -> list[tuple[int, int]]:
 def open_slices(text: bytes, covered: pa.ListScalar, length: int) -> Iterator[tuple[int, bytes]]:
     """``(start, bytes)`` of the stretches of a text outside its ``covered`` blocks, given by their starts."""
     gone = set(covered.as_py() or ())
+    if not gone:
+        if len(text) >= length:
+            yield 0, text
+        return
     begin = None
     for start, end in blocks(text, length):
         if start in gone:
@@ -93,15 +116,19 @@ def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     padded = np.concatenate([text, text[:8]]) if len(text) >= 8 else np.resize(text, len(text) + 8)
     keys = np.ndarray((len(text),), ">u8", padded.tobytes(), 0, (1,)).astype(np.uint64)
     known = 8
+    # as many ranks as fit into 63 bits make the next key
+    joined = max(2, 63 // len(text).bit_length())
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         ordered = keys[order]
         rank = np.empty(len(text), np.int64)
         rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
         if known >= depth:
             return order, rank
-        keys = rank * len(text) + np.roll(rank, -known)
-        known *= 2
+        keys = rank
+        for i in range(1, joined):
+            keys = keys * len(text) + np.roll(rank, -i * known)
+        known *= joined
 
 
 def common_prefix_classes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,15 +154,30 @@ def common_prefix_classes(text: np.ndarray, length: int) -> tuple[np.ndarray, np
     return order, parted
 
 
-def surroundings(text: bytes, covered: pa.ListScalar, wanted: np.ndarray,
-                 length: int) -> Iterator[tuple[int, int, bytes]]:
-    """``(anchor, start, bytes)`` around each wanted anchor: all open strings of ``length`` bytes that hold it."""
-    for begin, part in open_slices(text, covered, length):
-        place, hashes = anchors(part, length)
-        kept = np.isin(hashes, wanted)
-        for at, anchor in zip(place[kept].tolist(), hashes[kept].tolist()):
-            start = max(0, at + ANCHOR - length)
-            yield anchor, begin + start, part[start:at + length]
+def open_anchors(texts: pa.Array, covered: pa.Array, length: int) -> Iterator[tuple]:
+    """``(row, anchor, start, joined, low, high)`` of all anchors outside covered blocks, for some texts at a time.
+
+    ``start`` is where the surroundings of an anchor begin in the text of its row: all open strings of ``length``
+    bytes it is picked in. Their bytes are ``joined[low:high]``.
+    """
+    def search() -> tuple:
+        joined, ends = b"".join(parts), np.cumsum([len(part) for part in parts])
+        stretch, hashes, low, last = anchors(joined, ends, length)
+        shift = np.array(begins) - np.append(0, ends[:-1])
+        return np.array(rows)[stretch], hashes, low + shift[stretch], joined, low, last + length - 1
+
+    rows, begins, parts, size = [], [], [], 0
+    for row, (value, gone) in enumerate(zip(texts, covered)):
+        for begin, part in open_slices(value.as_py() or b"", gone, length):
+            rows.append(row)
+            begins.append(begin)
+            parts.append(part)
+            size += len(part)
+        if size >= CHUNK_BYTES:
+            yield search()
+            rows, begins, parts, size = [], [], [], 0
+    if parts:
+        yield search()
 
 
 def digest(part: bytes) -> int:
@@ -220,13 +262,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             none = np.zeros(0, np.int64)
-            found = [np.unique(np.concatenate([none, *(anchors(part, length)[1] for _, part in
-                                                       open_slices(value.as_py() or b"", gone, length))]))
-                     if id_ > -NONE else none for id_, value, gone in zip(batch.column(0).to_pylist(), *batch.columns[1:])]
-            hashes = np.concatenate([none, *found])
-            owner = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
+            found = [(hashes, row) for row, hashes, *_ in open_anchors(*batch.columns[1:], length)]
+            hashes, row = (np.concatenate(column) for column in zip((none, none), *found))
             order = np.argsort(hashes, kind="stable")
-            hashes, owner = hashes[order], owner[order]
+            hashes, row = hashes[order], row[order]
+            owner = batch.column(0).to_numpy()[row]
+            once = owner > -NONE
+            once[1:] &= (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
+            hashes, owner = hashes[once], owner[once]
             head = np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(hashes)]
             shared = ~(head & np.concatenate([head[1:], [True]])[:len(hashes)])
             # an anchor that several of these documents have needs no answer, but tells the other tasks once
@@ -248,11 +291,17 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         for batch in batches:
             found: dict[tuple[int, bytes], tuple[int, int]] = {}
             rows = []
-            for id_, value, gone, wanted in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
-                for anchor, start, part in surroundings(value.as_py(), gone, wanted.values.to_numpy(), length):
-                    if occurrences:
-                        rows.append((anchor, digest(part), id_, start))
-                    else:
+            ids, (texts_, gone, wanted) = batch.column(0).to_numpy(), batch.columns[1:]
+            offsets, wanted = wanted.offsets.to_numpy(), wanted.values.to_numpy()
+            for row, hashes, start, joined, low, high in open_anchors(texts_, gone, length):
+                # an anchor that one of these texts shares is shared by all that have it
+                kept = np.isin(hashes, wanted[offsets[row[0]]:offsets[row[-1] + 1]])
+                parts = [joined[a:b] for a, b in zip(low[kept].tolist(), high[kept].tolist())]
+                names = hashes[kept].tolist(), ids[row[kept]].tolist()
+                if occurrences:
+                    rows += zip(names[0], map(digest, parts), names[1], start[kept].tolist())
+                else:
+                    for anchor, id_, part in zip(*names, parts):
                         first, last = found.get((anchor, part), (id_, id_))
                         found[anchor, part] = min(first, id_), max(last, id_)
             rows = rows if occurrences else [(*name, *ids) for name, ids in found.items()]
@@ -297,16 +346,22 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                                                         (F.col("at") + F.col("end")).alias("end"))).alias("spans")))
 
     def keep(value: pa.Array, covered: pa.Array, found: pa.Array) -> pa.Array:
-        rows = []
-        for text_, gone, own in zip(value, covered, found):
+        bounds, all_spans = found.offsets.to_pylist(), found.values
+        pairs = list(zip(all_spans.field("start").to_pylist(), all_spans.field("end").to_pylist()))
+        kept, spans, sizes = [], [], []
+        for text_, gone, low, high in zip(value, covered, bounds, bounds[1:]):
             whole, starts = text_.as_py() or b"", set(gone.as_py() or ())
-            removed = _removed([(a, b) for a, b in blocks(whole, length) if a in starts]
-                               + [(s["start"], s["end"]) for s in own.as_py() or ()])
+            own = [(a, b) for a, b in blocks(whole, length) if a in starts] if starts else []
+            removed = _removed(own + pairs[low:high])
             cuts = [0, *(at for span in removed for at in span), len(whole)]
-            rows.append({"kept": b"".join(whole[a:b] for a, b in zip(cuts[::2], cuts[1::2])),
-                         "spans": [{"start": a, "end": b} for a, b in removed], "n_bytes": len(whole)})
-        span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-        return pa.array(rows, pa.struct([("kept", pa.binary()), ("spans", pa.list_(span)), ("n_bytes", pa.int64())]))
+            kept.append(b"".join(whole[a:b] for a, b in zip(cuts[::2], cuts[1::2])))
+            spans.append(removed)
+            sizes.append(len(whole))
+        ends = pa.array(np.cumsum([0, *map(len, spans)]), pa.int32())
+        flat = [pa.array([span[i] for removed in spans for span in removed], pa.int64()) for i in (0, 1)]
+        return pa.StructArray.from_arrays(
+            [pa.array(kept, pa.binary()), pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(flat, ["start", "end"])),
+             pa.array(sizes, pa.int64())], ["kept", "spans", "n_bytes"])
 
     result = F.arrow_udf(keep, "struct<kept:binary,spans:array<struct<start:long,end:long>>,n_bytes:long>")
     return (rest.join(spans, "id", "left").select("id", result.asNondeterministic()("text", "covered", "spans").alias("result"))

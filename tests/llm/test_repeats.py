@@ -64,6 +64,19 @@ def test_few_texts_without_covered_blocks_are_taken_for_covered(spark):
     assert repeats.maybe_listed(texts, listed.limit(0)).where("not maybe").count() == 10_000
 
 
+def test_every_string_is_in_the_surroundings_of_one_anchor():
+    rng = np.random.default_rng(3)
+    parts = [rng.integers(97, 123, n).astype(np.uint8).tobytes() for n in (50, 51, 400, 90, 3000)]
+    parts += [parts[2][100:300], b"\0" * 200, b"ab" * 90, parts[4][:700]]
+    text, ends = b"".join(parts), np.cumsum([len(p) for p in parts])
+    stretch, hashes, first, last = repeats.anchors(text, ends, 50)
+    starts = [at for a, b in zip(first, last) for at in range(a, b)]
+    assert starts == [at for end, part in zip(ends, parts) for at in range(end - len(part), end - 49)]
+    assert all(ends[s] - len(parts[s]) <= a and b + 49 <= ends[s] for s, a, b in zip(stretch, first, last))
+    named = {(text[at:at + 50], h) for h, a, b in zip(hashes, first, last) for at in range(a, b)}
+    assert len(named) == len({string for string, _ in named})
+
+
 @pytest.mark.parametrize("length", [10, 24, 50])
 def test_classes_are_equal_prefixes(length):
     rng = np.random.default_rng(length)
